@@ -182,3 +182,68 @@ def with_run_start(
 
     res = _join_carry(inner, carry, part)
     return res.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry"))).drop("_local", "_carry", CHUNK)
+
+
+def running_totals(
+    df: DataFrame,
+    order: str,
+    cols: Sequence[str],
+    keys: Sequence[str] = (),
+    *,
+    buckets: int = 64,
+    prefix: str = "cum_",
+) -> DataFrame:
+    """Add ``cum_<c>``: the sum of ``c`` over rows of the same key with ``order`` at most this row's.
+
+    ``order`` must be unique within a key.  Rows are cut into ``buckets``
+    ranges of ``order`` taken from approximate quantiles (only the bucket
+    bounds reach the driver); bucket sums form a small table whose running
+    totals are added to the running sums inside each bucket, so no task
+    ever sees more than one bucket of one key.
+    """
+    keys, cols = list(keys), list(cols)
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = sorted(set(df.approxQuantile(order, probs, 0.001))) if buckets > 1 else []
+    bucket = F.lit(0)
+    for b in bounds:
+        bucket = bucket + F.when(F.col(order) > F.lit(b), 1).otherwise(0)
+    data = df.withColumn("_bk", bucket.cast("int"))
+    totals = data.groupBy(*keys, "_bk").agg(*[F.sum(c).alias("_t_" + c) for c in cols])
+    before = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    bases = totals.select(
+        *keys, "_bk", *[F.coalesce(F.sum("_t_" + c).over(before), F.lit(0)).alias("_b_" + c) for c in cols]
+    )
+    inside = Window.partitionBy(*keys, "_bk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    for c in cols:
+        data = data.withColumn("_r_" + c, F.sum(c).over(inside))
+    out = _join_carry(data, bases, keys + ["_bk"])
+    for c in cols:
+        out = out.withColumn(prefix + c, F.col("_b_" + c) + F.col("_r_" + c))
+    return out.drop("_bk", *["_r_" + c for c in cols], *["_b_" + c for c in cols])
+
+
+def with_running_max_before(
+    df: DataFrame,
+    col: str,
+    *,
+    keys: Sequence[str] = (),
+    order: Sequence[str] = settings.ARRIVAL_ORDER,
+    out: str = "prev_max",
+    chunk_seconds: int = settings.CHUNK_SECONDS,
+) -> DataFrame:
+    """Add ``out``: the largest ``col`` among all earlier rows of the key (null for the first).
+
+    With no keys the maximum runs over the whole table.  Each chunk takes
+    its local running maximum, and the maxima of earlier chunks come from a
+    one-row-per-chunk summary.
+    """
+    keys, order = list(keys), list(order)
+    data = df.withColumn(CHUNK, chunk_column(order[0], chunk_seconds))
+    part = keys + [CHUNK]
+    w = Window.partitionBy(*part).orderBy(*_order(order)).rowsBetween(Window.unboundedPreceding, -1)
+    inner = data.withColumn("_local", F.max(col).over(w))
+    maxima = data.groupBy(*part).agg(F.max(col).alias("_cmax"))
+    ws = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = maxima.select(*part, F.max("_cmax").over(ws).alias("_carry"))
+    res = _join_carry(inner, carry, part)
+    return res.withColumn(out, F.greatest("_local", "_carry")).drop("_local", "_carry", CHUNK)

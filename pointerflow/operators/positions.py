@@ -123,3 +123,25 @@ def encode_positions(rows: DataFrame, timestamp_ms: str = "timestamp") -> DataFr
     return rows.withColumn(
         "value", codec.encode_position_value(F.col(timestamp_ms), F.col("x"), F.col("y"))
     )
+
+
+def late_rows(decoded: DataFrame, delay_ms: int = 5_000, carried_max: F.Column | None = None,
+              chunk_seconds: int = 60) -> DataFrame:
+    """Rows a global event-time watermark of ``delay_ms`` would drop, in arrival order.
+
+    A row is late when its JSON timestamp is more than ``delay_ms`` below the
+    largest timestamp of any earlier row (of any stream).  ``carried_max``
+    is the largest timestamp seen before this data (from earlier
+    micro-batches).  ``lag_ms`` is that largest earlier timestamp minus the
+    row's timestamp.
+    """
+    from pointerflow.operators import ordering
+
+    timed = decoded.where(F.col("timestamp").isNotNull())
+    prev = ordering.with_running_max_before(timed, "timestamp", chunk_seconds=chunk_seconds)
+    if carried_max is not None:
+        prev = prev.withColumn("prev_max", F.greatest("prev_max", carried_max))
+    return (
+        prev.withColumn("lag_ms", F.col("prev_max") - F.col("timestamp"))
+        .where(F.col("lag_ms") > delay_ms)
+    )

@@ -9,6 +9,7 @@ every operator runs unchanged on a live topic and on a replayed dump.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,8 +58,8 @@ def read_topic_stream(
 
     From Kafka, ``starting_offsets`` is ``"earliest"``, ``"latest"`` or a
     JSON offset map, and ``max_per_trigger`` bounds offsets per micro-batch.
-    From a record folder, every file is read once, and ``max_per_trigger``
-    bounds files per micro-batch.
+    From a record folder (or a single record file), every file is read
+    once, and ``max_per_trigger`` bounds files per micro-batch.
     """
     if kafka is not None:
         reader = spark.readStream.format("kafka").options(**dict(kafka))
@@ -71,6 +72,10 @@ def read_topic_stream(
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
+    if os.path.isfile(path):
+        # A file stream watches a folder: watch the file's folder, for this file only.
+        folder, name = os.path.split(path)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
