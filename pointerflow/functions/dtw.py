@@ -4,10 +4,10 @@
 ``D[i][j] = |p_i - t_j| + min(D[i-1][j], D[i][j-1], D[i-1][j-1])`` with the
 Euclidean point distance; the score is ``D[n][m]`` (not divided by length).
 
-The recurrence is evaluated one cell at a time, but every step is a NumPy
-operation over all trajectories of an Arrow batch (and over all templates
-of the same length), so Python overhead is paid per cell, not per pair.
-Each cell performs exactly the textbook floating-point operations, so the
+The recurrence is evaluated one anti-diagonal at a time: every step is a
+NumPy operation over all cells of the diagonal and all trajectories of a
+block, so Python overhead is paid per diagonal, not per pair or cell.  Each
+cell performs exactly the textbook floating-point operations, so the
 scores are bit-for-bit those of a plain nested loop.
 """
 
@@ -37,36 +37,54 @@ def normalise(xs: np.ndarray, ys: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return px, py, extent
 
 
-def dtw_same_length(px: np.ndarray, py: np.ndarray, tx: np.ndarray, ty: np.ndarray) -> np.ndarray:
+def dtw_against(pxt: np.ndarray, pyt: np.ndarray, tx: np.ndarray, ty: np.ndarray) -> np.ndarray:
+    """Exact DTW of a batch of trajectories against one template, by anti-diagonals.
+
+    ``pxt``, ``pyt``: ``(n, batch)`` (point ``i`` of every trajectory in row
+    ``i``); ``tx``, ``ty``: ``(m,)``.  Cells on one anti-diagonal
+    ``i + j = d`` depend only on the two previous diagonals, so each
+    diagonal is one vector step over all its cells and all trajectories.
+    Diagonal ``d`` is stored by ``i``: ``A_d[i] = D[i][d - i]``.
+    """
+    n, batch = pxt.shape
+    m = len(tx)
+    before2 = np.full((n + 1, batch), np.inf)   # diagonal d - 2
+    before1 = np.full((n + 1, batch), np.inf)   # diagonal d - 1
+    cur = np.empty((n + 1, batch))
+    before2[0] = 0.0                            # D[0][0]
+    for d in range(2, n + m + 1):
+        lo, hi = max(1, d - m), min(n, d - 1)   # rows with a cell on this diagonal
+        # template points j - 1 = d - i - 1 for i = lo..hi, in that order
+        jx = tx[d - hi - 1: d - lo][::-1, None]
+        jy = ty[d - hi - 1: d - lo][::-1, None]
+        dx = pxt[lo - 1:hi] - jx
+        dy = pyt[lo - 1:hi] - jy
+        cost = np.sqrt(dx * dx + dy * dy)
+        best = np.minimum(before1[lo - 1:hi], before1[lo:hi + 1])   # D[i-1][j], D[i][j-1]
+        np.minimum(best, before2[lo - 1:hi], out=best)               # D[i-1][j-1]
+        np.add(cost, best, out=cur[lo:hi + 1])
+        cur[:lo] = np.inf
+        cur[hi + 1:] = np.inf
+        before2, before1, cur = before1, cur, before2
+    return before1[n].copy()
+
+
+def dtw_same_length(px: np.ndarray, py: np.ndarray, tx: np.ndarray, ty: np.ndarray,
+                    block: int = 1024) -> np.ndarray:
     """Exact DTW of each trajectory against each template of one common length.
 
-    ``px``, ``py``: ``(batch, n)``; ``tx``, ``ty``: ``(k, m)``.
-    Returns ``(batch, k)`` distances.
+    ``px``, ``py``: ``(batch, n)``; ``tx``, ``ty``: ``(k, m)``.  Returns
+    ``(batch, k)`` distances.  Trajectories are scored ``block`` at a time
+    so that the working arrays stay in cache.
     """
-    batch, n = px.shape
-    k, m = tx.shape
-    width = batch * k
-    # Lay the (template, trajectory) pairs along one axis of length k * batch.
-    pxw = np.tile(px.T, (1, k))                      # (n, k*batch)
-    pyw = np.tile(py.T, (1, k))
-    txw = np.repeat(tx, batch, axis=0).T             # (m, k*batch)
-    tyw = np.repeat(ty, batch, axis=0).T
-    prev = np.full((m + 1, width), np.inf)
-    prev[0] = 0.0
-    cur = np.empty((m + 1, width))
-    diag = np.empty((m, width))
-    tmp = np.empty(width)
-    for i in range(n):
-        dx = pxw[i] - txw
-        dy = pyw[i] - tyw
-        cost = np.sqrt(dx * dx + dy * dy)            # (m, k*batch)
-        np.minimum(prev[1:], prev[:-1], out=diag)    # min(D[i-1][j], D[i-1][j-1])
-        cur[0] = np.inf
-        for j in range(m):
-            np.minimum(diag[j], cur[j], out=tmp)
-            np.add(cost[j], tmp, out=cur[j + 1])
-        prev, cur = cur, prev
-    return prev[m].reshape(k, batch).T
+    batch = px.shape[0]
+    out = np.empty((batch, tx.shape[0]))
+    for s in range(0, batch, block):
+        pxt = np.ascontiguousarray(px[s:s + block].T)
+        pyt = np.ascontiguousarray(py[s:s + block].T)
+        for t in range(tx.shape[0]):
+            out[s:s + block, t] = dtw_against(pxt, pyt, tx[t], ty[t])
+    return out
 
 
 class TemplateSet:

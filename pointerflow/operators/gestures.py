@@ -111,7 +111,9 @@ def score_udf(templates: TemplateSet, size: int = settings.BUFFER_SIZE,
         return pd.DataFrame({"extent": pd.Series(extent).where(~np.isnan(extent), None),
                              "distances": dists})
 
-    return score
+    # Marked non-deterministic so the optimizer never copies the call into
+    # several expressions (a filter and a projection): each row is scored once.
+    return score.asNondeterministic()
 
 
 def with_scores(traj: DataFrame, templates: TemplateSet, *, size: int = settings.BUFFER_SIZE,

@@ -135,7 +135,9 @@ def publish_gestures_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gesture_episodes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive points detecting the same gesture, collapsed to one episode each."""
-    labelled = gestures.label_points(tables.valid_points(spark, data_dir), tpl.default_template_set())
+    labelled = tables.reuse(
+        gestures.label_points(tables.valid_points(spark, data_dir), tpl.default_template_set())
+    )
     prev = ordering.with_neighbour(labelled, ["stream"], ["detected"])
     starts = prev.withColumn(
         "_is_start", ~F.col("detected").eqNullSafe(F.col("prev_detected"))

@@ -50,11 +50,15 @@ def evaluate_detector_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_detection_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of every candidate threshold, with the best one marked."""
-    best = labels.best_per_stroke(_clean_strokes(spark, data_dir), _nearest_rows(spark, data_dir))
+    best = tables.reuse(
+        labels.best_per_stroke(_clean_strokes(spark, data_dir), _nearest_rows(spark, data_dir))
+    )
     return labels.threshold_scores(best)
 
 
 def per_gesture_thresholds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each template, the detection threshold that maximises its F1 on labelled strokes."""
-    best = labels.best_per_stroke(_clean_strokes(spark, data_dir), _nearest_rows(spark, data_dir))
+    best = tables.reuse(
+        labels.best_per_stroke(_clean_strokes(spark, data_dir), _nearest_rows(spark, data_dir))
+    )
     return labels.per_gesture_thresholds(best)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from pointerflow.operators import positions
@@ -20,9 +21,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files yield fewer partitions than that.
+
+    A large table already arrives in many partitions and is left alone; a
+    dump written as one row group would otherwise be decoded by one task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        # Hash on the record identity: no sort is needed, unlike round robin.
+        return df.repartition(target, "partition", "offset")
+    return df
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep an expensive intermediate that a plan reads more than once (memory, then disk).
+
+    Lost blocks are recomputed from lineage, so losing an executor costs
+    time, not results.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def position_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records of the position topic."""
-    return topic.read_topic(spark, table_path(data_dir, "pointer_messages"))
+    return spread(topic.read_topic(spark, table_path(data_dir, "pointer_messages")))
 
 
 def gesture_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,11 @@
 Every streaming job keeps its checkpoint and its output under one state
 root: ``spark.checkpoint.dir`` when the session sets it (on a cluster, a
 shared folder), else the SparkContext checkpoint directory, else the SQL
-warehouse.  Paths include a digest of the source location, so one job can
-follow several topics without mixing their progress.
+warehouse.  Below the root, paths name the package version (state written
+by an incompatible release is never resumed), a namespace (the session
+setting ``pointerflow.state.namespace``, ``default`` unless set, to keep
+separate deployments apart), the job, and a digest of the source location,
+so one job can follow several topics without mixing their progress.
 
 Two sink styles are used:
 
@@ -27,6 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pointerflow import __version__
+
 BATCH_COL = "batch"
 
 
@@ -41,10 +46,14 @@ def state_root(spark: SparkSession) -> str:
     return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "pointerflow-state")
 
 
+NAMESPACE_CONF = "pointerflow.state.namespace"
+
+
 def job_paths(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     """(checkpoint, output) folders of ``job`` reading ``source``."""
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    base = os.path.join(state_root(spark), job, digest)
+    namespace = spark.conf.get(NAMESPACE_CONF, "default")
+    base = os.path.join(state_root(spark), "pointerflow", __version__, namespace, job, digest)
     return os.path.join(base, "checkpoint"), os.path.join(base, "output")
 
 
