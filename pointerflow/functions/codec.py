@@ -60,7 +60,8 @@ def decode_gesture_value(value: Column | str = "value") -> Column:
 
 def is_json_object(value: Column | str = "value") -> Column:
     """True when the value is a well-formed UTF-8 JSON object (null value gives false)."""
-    return F.coalesce(F.json_object_keys(value_text(value)).isNotNull(), F.lit(False))
+    parsed = F.from_json(value_text(value), "map<string,string>", JSON_OPTIONS)
+    return F.coalesce(parsed.isNotNull(), F.lit(False))
 
 
 def _json_int(c: Column) -> Column:
