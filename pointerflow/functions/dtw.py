@@ -136,3 +136,138 @@ def dtw_pair(p: np.ndarray, t: np.ndarray) -> float:
             c = np.sqrt(dx * dx + dy * dy)
             d[i, j] = c + min(d[i - 1, j], d[i, j - 1], d[i - 1, j - 1])
     return float(d[n, m])
+
+
+def dtw_table(pxt: np.ndarray, pyt: np.ndarray, tx: np.ndarray, ty: np.ndarray,
+              allowed: np.ndarray | None = None) -> np.ndarray:
+    """The whole DTW table of a batch against one template, by anti-diagonals.
+
+    Returns ``A`` of shape ``(n + m + 1, n + 1, batch)`` with
+    ``A[d, i] = D[i][d - i]``.  ``allowed`` (``(batch, n, m)`` booleans)
+    restricts the warping path to a band: cells outside it cost infinity.
+    """
+    n, batch = pxt.shape
+    m = len(tx)
+    table = np.full((n + m + 1, n + 1, batch), np.inf)
+    table[0, 0] = 0.0
+    for d in range(2, n + m + 1):
+        lo, hi = max(1, d - m), min(n, d - 1)
+        jx = tx[d - hi - 1: d - lo][::-1, None]
+        jy = ty[d - hi - 1: d - lo][::-1, None]
+        dx = pxt[lo - 1:hi] - jx
+        dy = pyt[lo - 1:hi] - jy
+        cost = np.sqrt(dx * dx + dy * dy)
+        if allowed is not None:
+            rows = np.arange(lo - 1, hi)
+            cost = np.where(allowed[:, rows, d - rows - 2].T, cost, np.inf)
+        best = np.minimum(table[d - 1, lo - 1:hi], table[d - 1, lo:hi + 1])
+        np.minimum(best, table[d - 2, lo - 1:hi], out=best)
+        table[d, lo:hi + 1] = cost + best
+    return table
+
+
+def warping_paths(table: np.ndarray, n: int, m: int) -> tuple[np.ndarray, np.ndarray]:
+    """Optimal warping path of every row of a DTW table, traced back from ``(n, m)``.
+
+    Returns two ``(steps, batch)`` arrays of 0-based ``i`` and ``j`` along
+    each path, from the end; finished rows repeat ``(0, 0)``.  On equal
+    cost the diagonal step is preferred, then the step along ``i``.
+    """
+    batch = table.shape[2]
+    cols = np.arange(batch)
+    i = np.full(batch, n)
+    j = np.full(batch, m)
+    path_i, path_j = [i - 1], [j - 1]
+    while True:
+        active = (i > 1) | (j > 1)
+        if not active.any():
+            break
+        diag = np.where((i > 1) & (j > 1), table[i + j - 2, np.maximum(i - 1, 0), cols], np.inf)
+        up = np.where(i > 1, table[i + j - 1, np.maximum(i - 1, 0), cols], np.inf)
+        left = np.where(j > 1, table[i + j - 1, i, cols], np.inf)
+        take_diag = (diag <= up) & (diag <= left)
+        take_up = ~take_diag & (up <= left)
+        ni = np.where(take_diag | take_up, i - 1, i)
+        nj = np.where(take_diag | ~take_up, j - 1, j)
+        i = np.where(active, ni, i)
+        j = np.where(active, nj, j)
+        path_i.append(i - 1)
+        path_j.append(j - 1)
+    return np.array(path_i), np.array(path_j)
+
+
+def _halve(v: np.ndarray) -> np.ndarray:
+    """Average neighbouring pairs along axis 0 (an odd last element is kept as it is)."""
+    n = v.shape[0]
+    even = (v[0:n - 1:2] + v[1:n:2]) / 2.0
+    return np.concatenate([even, v[n - 1:n]]) if n % 2 else even
+
+
+def _band(pi: np.ndarray, pj: np.ndarray, n: int, m: int, radius: int) -> np.ndarray:
+    """Cells of the ``n`` x ``m`` table near a coarse path (``(steps, batch)`` indices at half size)."""
+    nc, mc = (n + 1) // 2, (m + 1) // 2
+    batch = pi.shape[1]
+    coarse = np.zeros((batch, nc, mc), dtype=bool)
+    cols = np.broadcast_to(np.arange(batch), pi.shape)
+    for di in range(-radius, radius + 1):
+        for dj in range(-radius, radius + 1):
+            coarse[cols, np.clip(pi + di, 0, nc - 1), np.clip(pj + dj, 0, mc - 1)] = True
+    return coarse[:, np.arange(n) // 2][:, :, np.arange(m) // 2]
+
+
+def _refined_band(pxt, pyt, tx, ty, radius):
+    """Band of allowed cells from the coarser level, or None when this level is solved exactly."""
+    n, m = pxt.shape[0], len(tx)
+    if n <= radius + 2 or m <= radius + 2:
+        return None
+    hx, hy, htx, hty = _halve(pxt), _halve(pyt), _halve(tx), _halve(ty)
+    band = _refined_band(hx, hy, htx, hty, radius)
+    pi, pj = warping_paths(dtw_table(hx, hy, htx, hty, band), hx.shape[0], len(htx))
+    return _band(pi, pj, n, m, radius)
+
+
+def coarse_to_fine_dtw(pxt: np.ndarray, pyt: np.ndarray, tx: np.ndarray, ty: np.ndarray,
+                       radius: int = 1) -> np.ndarray:
+    """Approximate DTW by refining a coarse warping path (an upper bound of the exact distance).
+
+    Both sequences are halved (averaging neighbouring points) until one
+    has at most ``radius + 2`` points.  The path found at a coarse level,
+    widened by ``radius`` cells and projected onto the next finer level,
+    bounds the search there, level by level back to full resolution.
+    ``pxt``, ``pyt``: ``(n, batch)``; ``tx``, ``ty``: ``(m,)``.
+    """
+    n, m = pxt.shape[0], len(tx)
+    band = _refined_band(pxt, pyt, tx, ty, radius)
+    return dtw_table(pxt, pyt, tx, ty, band)[n + m, n].copy()
+
+
+def align_to(pxt: np.ndarray, pyt: np.ndarray, tx: np.ndarray, ty: np.ndarray
+             ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Align each trajectory to one template along its optimal warping path.
+
+    Returns ``(sum_x, sum_y, count)``, each ``(batch, m)``: for every
+    template point, the sum of the trajectory points warped onto it and
+    their number.
+    """
+    n, m = pxt.shape[0], len(tx)
+    batch = pxt.shape[1]
+    pi, pj = warping_paths(dtw_table(pxt, pyt, tx, ty), n, m)
+    # keep each path cell once (finished rows repeat their first cell)
+    first = np.ones_like(pi, dtype=bool)
+    first[1:] = (pi[1:] != pi[:-1]) | (pj[1:] != pj[:-1])
+    cols = np.broadcast_to(np.arange(batch), pi.shape)
+    sum_x = np.zeros((batch, m))
+    sum_y = np.zeros((batch, m))
+    count = np.zeros((batch, m))
+    np.add.at(sum_x, (cols[first], pj[first]), pxt[pi[first], cols[first]])
+    np.add.at(sum_y, (cols[first], pj[first]), pyt[pi[first], cols[first]])
+    np.add.at(count, (cols[first], pj[first]), 1.0)
+    return sum_x, sum_y, count
+
+
+def resample(xs: np.ndarray, length: int) -> np.ndarray:
+    """Linear resampling of a sequence to ``length`` evenly spaced points."""
+    if len(xs) == 1:
+        return np.full(length, float(xs[0]))
+    pos = np.linspace(0, len(xs) - 1, length)
+    return np.interp(pos, np.arange(len(xs)), xs.astype(np.float64))

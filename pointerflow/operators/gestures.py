@@ -174,3 +174,44 @@ def gesture_events(detections: DataFrame) -> DataFrame:
     return detections.select(
         "stream", "partition", "offset", F.lit("gesture").alias("type"), "gesture", "timestamp"
     )
+
+
+def approx_score_udf(templates: TemplateSet, size: int = settings.BUFFER_SIZE, radius: int = 1,
+                     block: int = 256):
+    """A pandas UDF ``(xs, ys) -> array<double>`` of coarse-to-fine warping distances.
+
+    Same inputs and template order as :func:`score_udf`; each distance is
+    an upper bound of the exact one, found by refining a coarse path.
+    """
+    from pointerflow.functions.dtw import coarse_to_fine_dtw
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def approx(xs: pd.Series, ys: pd.Series) -> pd.Series:
+        out: list = [None] * len(xs)
+        xa, full = _stack(xs, size)
+        if len(xa):
+            ya, _ = _stack(ys, size)
+            px, py, _ = normalise(xa, ya)
+            rows = np.flatnonzero(full)
+            for s in range(0, len(rows), block):
+                pxt = np.ascontiguousarray(px[s:s + block].T)
+                pyt = np.ascontiguousarray(py[s:s + block].T)
+                res = np.stack([coarse_to_fine_dtw(pxt, pyt, p[:, 0], p[:, 1], radius)
+                                for p in templates.points], axis=1)
+                for r, d in zip(rows[s:s + block], res):
+                    out[r] = d
+        return pd.Series(out)
+
+    return approx.asNondeterministic()
+
+
+def approx_template_distances(traj: DataFrame, templates: TemplateSet, radius: int = 1) -> DataFrame:
+    """One row per trajectory and template with the coarse-to-fine warping ``distance``."""
+    names = F.array(*[F.lit(n) for n in templates.names])
+    fn = approx_score_udf(templates, radius=radius)
+    return (
+        traj.withColumn("_d", fn(F.col("xs"), F.col("ys")))
+        .select("*", F.posexplode("_d").alias("_pos", "distance"))
+        .withColumn("gesture", F.element_at(names, F.col("_pos") + 1))
+        .drop("_pos", "_d")
+    )

@@ -62,3 +62,10 @@ def per_gesture_thresholds_job(spark: SparkSession, data_dir: str) -> DataFrame:
         labels.best_per_stroke(_clean_strokes(spark, data_dir), _nearest_rows(spark, data_dir))
     )
     return labels.per_gesture_thresholds(best)
+
+
+def learn_templates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gesture templates learned from the hand-labelled strokes by DTW barycentre averaging."""
+    from pointerflow.operators import learning
+
+    return learning.learn_templates(_clean_strokes(spark, data_dir), tables.valid_points(spark, data_dir))
