@@ -74,13 +74,15 @@ def with_neighbour(
     part = keys + [CHUNK]
 
     w = Window.partitionBy(*part).orderBy(*_order(order, following))
-    inner = data.withColumn(_RN, F.row_number().over(w))
+    inner = data.withColumn(_RN, F.row_number().over(w)).withColumn(
+        "_edge_row", F.lead(F.lit(1)).over(w).isNull())
     for c in cols:
         inner = inner.withColumn(prefix + c, F.lag(c).over(w))
 
-    # Edge row of each chunk, by partial aggregation: one row per chunk.
-    edge_fn = F.min_by if following else F.max_by
-    edges = data.groupBy(*part).agg(edge_fn(F.struct(*cols), F.struct(*order)).alias("_edge"))
+    # Edge row of each chunk (its last row in the scan direction), marked by
+    # the same window, so the summary is a filter of rows already
+    # partitioned by chunk: the input is scanned and shuffled once.
+    edges = inner.where("_edge_row").select(*part, F.struct(*cols).alias("_edge"))
     ws = Window.partitionBy(*keys).orderBy(F.col(CHUNK).desc() if following else F.col(CHUNK))
     carry = edges.select(*part, F.lag("_edge").over(ws).alias("_carry"))
 
@@ -90,7 +92,7 @@ def with_neighbour(
             prefix + c,
             F.when(F.col(_RN) == 1, F.col("_carry").getField(c)).otherwise(F.col(prefix + c)),
         )
-    return out.drop(_RN, "_carry", CHUNK)
+    return out.drop(_RN, "_edge_row", "_carry", CHUNK)
 
 
 def with_recent(
@@ -116,7 +118,8 @@ def with_recent(
 
     w = Window.partitionBy(*part).orderBy(*_order(order))
     frame = w.rowsBetween(-k, 0)
-    inner = data.withColumn(_RN, F.row_number().over(w))
+    whole = Window.partitionBy(*part)
+    inner = data.withColumn(_RN, F.row_number().over(w)).withColumn("_size", F.count(F.lit(1)).over(whole))
     for c in cols:
         inner = inner.withColumn("_w_" + c, F.collect_list(c).over(frame))
 
@@ -124,15 +127,12 @@ def with_recent(
         out = inner
         for c in cols:
             out = out.withColumn(prefix + c, F.col("_w_" + c))
-        return out.drop(_RN, CHUNK, *["_w_" + c for c in cols])
+        return out.drop(_RN, "_size", CHUNK, *["_w_" + c for c in cols])
 
-    # The last k rows of every chunk.  The row_number filter is applied per
-    # task before the shuffle (window group limit), so at most k rows per
-    # chunk and task are exchanged.
-    wd = Window.partitionBy(*part).orderBy(*_order(order, descending=True))
+    # The last k rows of every chunk: a filter of the windowed rows, which
+    # are already partitioned by chunk, so the input is shuffled once.
     tails = (
-        data.withColumn("_rd", F.row_number().over(wd))
-        .where(F.col("_rd") <= k)
+        inner.where(F.col(_RN) > F.col("_size") - F.lit(k))
         .groupBy(*part)
         .agg(F.array_sort(F.collect_list(F.struct(*order, *cols))).alias("_tail"))
     )
@@ -151,7 +151,7 @@ def with_recent(
         joined = F.concat(carried, own)
         last_n = F.slice(joined, F.greatest(F.size(joined) - F.lit(n) + 1, F.lit(1)), n)
         out = out.withColumn(prefix + c, F.when(F.col(_RN) >= n, own).otherwise(last_n))
-    return out.drop(_RN, CHUNK, "_carry", *["_w_" + c for c in cols])
+    return out.drop(_RN, "_size", CHUNK, "_carry", *["_w_" + c for c in cols])
 
 
 def with_run_start(
@@ -173,15 +173,19 @@ def with_run_start(
     part = keys + [CHUNK]
     start_key = F.when(F.col(is_start), F.struct(*order))
 
-    w = Window.partitionBy(*part).orderBy(*_order(order)).rowsBetween(Window.unboundedPreceding, 0)
-    inner = data.withColumn("_local", F.last(start_key, ignorenulls=True).over(w))
+    ordered = Window.partitionBy(*part).orderBy(*_order(order))
+    w = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    inner = data.withColumn("_local", F.last(start_key, ignorenulls=True).over(w)).withColumn(
+        "_edge_row", F.lead(F.lit(1)).over(ordered).isNull())
 
-    last_starts = data.groupBy(*part).agg(F.max(start_key).alias("_last_start"))
+    # The last start of each chunk is the running value on its last row.
+    last_starts = inner.where("_edge_row").select(*part, F.col("_local").alias("_last_start"))
     ws = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = last_starts.select(*part, F.last("_last_start", ignorenulls=True).over(ws).alias("_carry"))
 
     res = _join_carry(inner, carry, part)
-    return res.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry"))).drop("_local", "_carry", CHUNK)
+    return res.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry"))).drop(
+        "_local", "_carry", "_edge_row", CHUNK)
 
 
 def running_totals(
@@ -240,10 +244,13 @@ def with_running_max_before(
     keys, order = list(keys), list(order)
     data = df.withColumn(CHUNK, chunk_column(order[0], chunk_seconds))
     part = keys + [CHUNK]
-    w = Window.partitionBy(*part).orderBy(*_order(order)).rowsBetween(Window.unboundedPreceding, -1)
-    inner = data.withColumn("_local", F.max(col).over(w))
-    maxima = data.groupBy(*part).agg(F.max(col).alias("_cmax"))
+    ordered = Window.partitionBy(*part).orderBy(*_order(order))
+    w = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    inner = data.withColumn("_local", F.max(col).over(w)).withColumn(
+        "_edge_row", F.lead(F.lit(1)).over(ordered).isNull())
+    # The chunk maximum is the running maximum on its last row.
+    maxima = inner.where("_edge_row").select(*part, F.greatest("_local", F.col(col)).alias("_cmax"))
     ws = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = maxima.select(*part, F.max("_cmax").over(ws).alias("_carry"))
     res = _join_carry(inner, carry, part)
-    return res.withColumn(out, F.greatest("_local", "_carry")).drop("_local", "_carry", CHUNK)
+    return res.withColumn(out, F.greatest("_local", "_carry")).drop("_local", "_carry", "_edge_row", CHUNK)

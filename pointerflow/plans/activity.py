@@ -123,7 +123,7 @@ SELECT stream, count(*) AS n_points, avg(x) AS avg_x, avg(y) AS avg_y FROM valid
 
 def path_length_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stream: points and distance travelled in arrival order."""
-    return paths.path_length(tables.valid_points(spark, data_dir))
+    return paths.path_length(tables.ordered_points(spark, data_dir))
 
 
 PATH_LENGTH_SQL = DECODED_POSITIONS_CTE + """
@@ -159,7 +159,7 @@ GROUP BY stream, b
 
 def step_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid point with its distance from the stream's previous valid point."""
-    return paths.step_distance(tables.valid_points(spark, data_dir)).select(
+    return paths.step_distance(tables.ordered_points(spark, data_dir)).select(
         "stream", "partition", "offset", "step"
     )
 
@@ -186,7 +186,7 @@ SELECT * FROM (
 
 def hourly_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC hour: active streams, valid points and distance moved."""
-    return stats.hourly_activity(tables.valid_points(spark, data_dir))
+    return stats.hourly_activity(tables.ordered_points(spark, data_dir))
 
 
 HOURLY_ACTIVITY_SQL = DECODED_POSITIONS_CTE + f"""
@@ -199,7 +199,7 @@ GROUP BY h
 
 def daily_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stream and UTC day: points sent and distance travelled."""
-    return stats.daily_distance(tables.valid_points(spark, data_dir))
+    return stats.daily_distance(tables.ordered_points(spark, data_dir))
 
 
 DAILY_DISTANCE_SQL = DECODED_POSITIONS_CTE + """
@@ -241,7 +241,7 @@ GROUP BY ALL
 
 def speed_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid point with time step, distance step and speed from the previous point."""
-    return paths.speed_profile(tables.valid_points(spark, data_dir)).select(
+    return paths.speed_profile(tables.ordered_points(spark, data_dir)).select(
         "stream", "partition", "offset", "dt_ms", "step", "speed"
     )
 
@@ -255,7 +255,7 @@ FROM stepped
 
 def sampling_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid points that follow their stream's previous point by more than one second."""
-    return paths.sampling_gaps(tables.valid_points(spark, data_dir)).select(
+    return paths.sampling_gaps(tables.ordered_points(spark, data_dir)).select(
         "stream", "partition", "offset", "prev_ts", "timestamp", "gap_ms"
     )
 
@@ -268,7 +268,7 @@ FROM stepped WHERE "timestamp" - prev_ts > 1000
 
 def idle_periods_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of at least 50 consecutive valid samples of a stream at one position."""
-    return paths.idle_periods(tables.valid_points(spark, data_dir))
+    return paths.idle_periods(tables.ordered_points(spark, data_dir))
 
 
 IDLE_PERIODS_SQL = DECODED_POSITIONS_CTE + """
@@ -302,7 +302,7 @@ GROUP BY stream
 
 def dwell_time_heatmap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stream and 120 px cell: time the pointer stayed there and points."""
-    return stats.dwell_time_heatmap(tables.valid_points(spark, data_dir))
+    return stats.dwell_time_heatmap(tables.ordered_points(spark, data_dir))
 
 
 DWELL_TIME_HEATMAP_SQL = DECODED_POSITIONS_CTE + """

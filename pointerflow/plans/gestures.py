@@ -16,13 +16,13 @@ _DETECTION_COLUMNS = ["stream", "partition", "offset", "timestamp", "gesture", "
 
 
 def _detections(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:
-    valid = tables.valid_points(spark, data_dir)
+    valid = tables.ordered_points(spark, data_dir)
     return gestures.detect(valid, tpl.default_template_set(), **kwargs)
 
 
 def sliding_trajectories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each valid point, the stream's last 50 valid points (once 50 exist)."""
-    valid = tables.valid_points(spark, data_dir)
+    valid = tables.ordered_points(spark, data_dir)
     return gestures.sliding_trajectories(valid).select(
         "stream", "partition", "offset", "timestamp", "xs", "ys"
     )
@@ -51,7 +51,7 @@ FROM sc
 
 def normalize_trajectories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each 50-point trajectory centred on its mean and scaled to a largest |coordinate| of 100."""
-    valid = tables.valid_points(spark, data_dir)
+    valid = tables.ordered_points(spark, data_dir)
     traj = gestures.sliding_trajectories(valid)
     return gestures.normalize_trajectories(traj).select("partition", "offset", "px", "py")
 
@@ -59,7 +59,7 @@ def normalize_trajectories_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def template_distances_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """DTW distance of every normalised trajectory to every default template."""
     tset = tpl.default_template_set()
-    traj = gestures.sliding_trajectories(tables.valid_points(spark, data_dir))
+    traj = gestures.sliding_trajectories(tables.ordered_points(spark, data_dir))
     scored = gestures.with_scores(traj, tset)
     return gestures.template_distances(scored, tset).select("partition", "offset", "gesture", "distance")
 
@@ -67,7 +67,7 @@ def template_distances_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_template_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every trajectory, the nearest default template and its distance."""
     tset = tpl.default_template_set()
-    traj = gestures.sliding_trajectories(tables.valid_points(spark, data_dir))
+    traj = gestures.sliding_trajectories(tables.ordered_points(spark, data_dir))
     scored = gestures.with_nearest(gestures.with_scores(traj, tset), tset)
     return scored.select("stream", "partition", "offset", "gesture", "distance")
 
@@ -90,7 +90,7 @@ def detect_gestures_min_extent_job(spark: SparkSession, data_dir: str) -> DataFr
 def detect_custom_gestures_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detection against the user template table instead of the defaults."""
     tset = tpl.template_set_from_table(tables.read_table(spark, data_dir, "shape_templates"))
-    valid = tables.valid_points(spark, data_dir)
+    valid = tables.ordered_points(spark, data_dir)
     return gestures.detect(valid, tset).select(*_DETECTION_COLUMNS)
 
 
@@ -136,7 +136,7 @@ def publish_gestures_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def gesture_episodes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive points detecting the same gesture, collapsed to one episode each."""
     labelled = tables.reuse(
-        gestures.label_points(tables.valid_points(spark, data_dir), tpl.default_template_set())
+        gestures.label_points(tables.ordered_points(spark, data_dir), tpl.default_template_set())
     )
     prev = ordering.with_neighbour(labelled, ["stream"], ["detected"])
     starts = prev.withColumn(
@@ -177,7 +177,7 @@ def gesture_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gestures_per_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stream and 5 s window: valid points and gestures recognised, by default template."""
-    labelled = gestures.label_points(tables.valid_points(spark, data_dir), tpl.default_template_set())
+    labelled = gestures.label_points(tables.ordered_points(spark, data_dir), tpl.default_template_set())
     start = timeconv.floor_millis("timestamp", settings.WINDOW_WIDTH_MS)
     counts = [
         F.count(F.when(F.col("detected") == name, 1)).alias(f"n_{name}")
@@ -234,7 +234,7 @@ def gesture_confidence_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for a close match that no other template comes near.
     """
     tset = tpl.default_template_set()
-    det = gestures.detect(tables.valid_points(spark, data_dir), tset)
+    det = gestures.detect(tables.ordered_points(spark, data_dir), tset)
     runner_up = F.element_at(F.array_sort("distances"), 2) if len(tset.names) > 1 else F.lit(None)
     bound = F.least(F.coalesce(runner_up, F.lit(settings.DETECTION_THRESHOLD)),
                     F.lit(settings.DETECTION_THRESHOLD))
@@ -258,7 +258,7 @@ def approx_template_distances_job(spark: SparkSession, data_dir: str) -> DataFra
     inspected per pair.
     """
     tset = tpl.default_template_set()
-    traj = tables.reuse(gestures.sliding_trajectories(tables.valid_points(spark, data_dir)))
+    traj = tables.reuse(gestures.sliding_trajectories(tables.ordered_points(spark, data_dir)))
     approx = gestures.approx_template_distances(traj, tset).select("stream", "partition", "offset",
                                                                    "gesture", "distance")
     exact = gestures.template_distances(gestures.with_scores(traj, tset), tset).select(

@@ -35,7 +35,7 @@ FROM per GROUP BY device_key, start_ms, end_ms
 
 def _nearest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     tset = tpl.default_template_set()
-    traj = gestures.sliding_trajectories(tables.valid_points(spark, data_dir))
+    traj = gestures.sliding_trajectories(tables.ordered_points(spark, data_dir))
     scored = gestures.with_nearest(gestures.with_scores(traj, tset), tset)
     names = F.array(*[F.lit(n) for n in tset.names])
     return scored.withColumn("priority", F.array_position(names, F.col("gesture")))
@@ -44,7 +44,7 @@ def _nearest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_detector_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion table: hand label against the detector's most frequent gesture in the stroke."""
     tset = tpl.default_template_set()
-    det = gestures.detect(tables.valid_points(spark, data_dir), tset)
+    det = gestures.detect(tables.ordered_points(spark, data_dir), tset)
     return labels.confusion(_clean_strokes(spark, data_dir), det, tset.names)
 
 
@@ -68,4 +68,4 @@ def learn_templates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gesture templates learned from the hand-labelled strokes by DTW barycentre averaging."""
     from pointerflow.operators import learning
 
-    return learning.learn_templates(_clean_strokes(spark, data_dir), tables.valid_points(spark, data_dir))
+    return learning.learn_templates(_clean_strokes(spark, data_dir), tables.ordered_points(spark, data_dir))

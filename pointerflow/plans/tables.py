@@ -21,19 +21,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files yield fewer partitions than that.
-
-    A large table already arrives in many partitions and is left alone; a
-    dump written as one row group would otherwise be decoded by one task.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        # Hash on the record identity: no sort is needed, unlike round robin.
-        return df.repartition(target, "partition", "offset")
-    return df
-
-
 def reuse(df: DataFrame) -> DataFrame:
     """Keep an expensive intermediate that a plan reads more than once (memory, then disk).
 
@@ -45,7 +32,7 @@ def reuse(df: DataFrame) -> DataFrame:
 
 def position_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records of the position topic."""
-    return spread(topic.read_topic(spark, table_path(data_dir, "pointer_messages")))
+    return topic.read_topic(spark, table_path(data_dir, "pointer_messages"))
 
 
 def gesture_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +48,14 @@ def decoded_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def valid_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded position records with timestamp, x and y all present."""
     return positions.valid_positions(decoded_positions(spark, data_dir))
+
+
+def ordered_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid positions for order-dependent jobs, kept for reuse.
+
+    Their plans read the points in two branches (the chunk windows and the
+    chunk carries); keeping the decoded, narrowed rows spares a second
+    scan and JSON decode of the topic.
+    """
+    cols = ["stream", "key", "partition", "offset", "arrival", "timestamp", "x", "y"]
+    return reuse(valid_points(spark, data_dir).select(*cols))
