@@ -107,3 +107,39 @@ def latest_points(valid: DataFrame, n: int = settings.LATEST_POINTS) -> DataFram
     """
     w = Window.partitionBy("stream").orderBy(*[F.col(c).desc() for c in positions.ORDER_KEY])
     return valid.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+
+
+def sessions(valid: DataFrame, max_gap_ms: int = 30_000,
+             chunk_seconds: int = settings.CHUNK_SECONDS) -> DataFrame:
+    """Activity sessions per stream: runs of points in arrival order without a long pause.
+
+    A new session starts at a stream's first point and wherever the event
+    time jumps forward by more than ``max_gap_ms`` from the previous point.
+    Per session: its first point, start and end event time, points and
+    distance travelled inside it.
+    """
+    steps = with_steps(valid, chunk_seconds)
+    starts = steps.withColumn(
+        "_is_start",
+        F.col("prev_timestamp").isNull() | (F.col("timestamp") - F.col("prev_timestamp") > max_gap_ms),
+    ).withColumn("_inner_step", F.when(~F.col("_is_start"), F.col("step")))
+    runs = ordering.with_run_start(starts, ["stream"], "_is_start", chunk_seconds=chunk_seconds)
+    order = F.struct(*positions.ORDER_KEY)
+    return (
+        runs.groupBy("stream", "run_start")
+        .agg(
+            F.min_by(F.struct("partition", "offset", "timestamp"), order).alias("_first"),
+            F.max_by("timestamp", order).alias("end_ts"),
+            F.count(F.lit(1)).alias("n_points"),
+            F.sum(F.coalesce("_inner_step", F.lit(0.0))).alias("distance"),
+        )
+        .select(
+            F.col("_first.partition").alias("first_partition"),
+            F.col("_first.offset").alias("first_offset"),
+            "stream",
+            F.col("_first.timestamp").alias("start_ts"),
+            "end_ts",
+            "n_points",
+            "distance",
+        )
+    )

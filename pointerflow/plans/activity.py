@@ -403,3 +403,26 @@ SELECT id, encode(device_key) AS key,
          || ', "y": ' || coalesce(CAST(y AS VARCHAR), 'null') || '}') AS value
 FROM cursor_positions
 """
+
+
+def pointer_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity sessions per stream, split where event time pauses for more than 30 s."""
+    return paths.sessions(tables.ordered_points(spark, data_dir))
+
+
+POINTER_SESSIONS_SQL = DECODED_POSITIONS_CTE + """
+, marked AS (
+  SELECT *, CASE WHEN prev_ts IS NULL OR "timestamp" - prev_ts > 30000 THEN 1 ELSE 0 END AS is_start
+  FROM stepped),
+numbered AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY stream ORDER BY arrival, "partition", "offset"
+                                ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM marked)
+SELECT arg_min("partition", (arrival, "partition", "offset")) AS first_partition,
+       arg_min("offset", (arrival, "partition", "offset")) AS first_offset, stream,
+       arg_min("timestamp", (arrival, "partition", "offset")) AS start_ts,
+       arg_max("timestamp", (arrival, "partition", "offset")) AS end_ts,
+       count(*) AS n_points,
+       coalesce(sum(CASE WHEN is_start = 0 THEN step END), 0.0) AS distance
+FROM numbered GROUP BY stream, session_no
+"""

@@ -150,15 +150,15 @@ def _run_update_log(spark: SparkSession, changes: DataFrame, checkpoint: str, ou
     return runtime.read_update_log(spark, output, keys, schema)
 
 
-def window_stats(spark: SparkSession, raw: DataFrame, checkpoint: str, output: str,
-                 width: str = settings.WINDOW_WIDTH, delay: str = settings.WATERMARK_DELAY) -> DataFrame:
-    """Per stream and event-time window: mean, min, max and count, updated every trigger.
+def window_stats_changes(raw: DataFrame, width: str = settings.WINDOW_WIDTH,
+                         delay: str = settings.WATERMARK_DELAY) -> DataFrame:
+    """Streaming window statistics per stream, to be written in update mode to any sink.
 
-    Rows more than ``delay`` behind the largest event time of earlier
-    micro-batches are dropped by the watermark, which also bounds the state.
+    Late rows behind the event-time watermark (``delay``) are dropped, and
+    the watermark also bounds the state.
     """
     timed = positions.with_event_time(decoded(raw)).where(F.col("timestamp").isNotNull())
-    agg = (
+    return (
         timed.withWatermark("event_time", delay)
         .groupBy("stream", F.window("event_time", width))
         .agg(
@@ -171,9 +171,28 @@ def window_stats(spark: SparkSession, raw: DataFrame, checkpoint: str, output: s
                 F.col("window.end").alias("window_end"),
                 "avg_x", "avg_y", "min_x", "min_y", "max_x", "max_y", "n_points")
     )
+
+
+def window_stats(spark: SparkSession, raw: DataFrame, checkpoint: str, output: str,
+                 width: str = settings.WINDOW_WIDTH, delay: str = settings.WATERMARK_DELAY) -> DataFrame:
+    """Per stream and event-time window: mean, min, max and count, updated every trigger.
+
+    Rows more than ``delay`` behind the largest event time of earlier
+    micro-batches are dropped by the watermark, which also bounds the state.
+    """
+    agg = window_stats_changes(raw, width, delay)
     return _run_update_log(spark, agg, checkpoint, output, ["stream", "window_start"], WINDOW_STATS_SCHEMA)
 
 
+def to_console(changes: DataFrame, rows: int = 5, checkpoint: str | None = None):
+    """Print the changed rows of an update-mode result every trigger, untruncated (for watching a job)."""
+    writer = (changes.writeStream.outputMode("update").format("console")
+              .option("truncate", "false").option("numRows", str(rows)))
+    if checkpoint is not None:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()
+
+
 HEATMAP_SCHEMA = T.StructType([
     T.StructField("stream", T.StringType()),
     T.StructField("cell_x", T.IntegerType()),
@@ -263,20 +282,15 @@ EVENT_SCHEMA = T.StructType([
 ])
 
 
-def gesture_event_sink(output: str, publish: str | None, templates: TemplateSet, size: int,
-                       threshold: float):
-    """foreachBatch function: score a micro-batch of full buffers, store and publish its events.
+def gesture_event_sink(output: str, publish: str | None):
+    """foreachBatch function: store a micro-batch's gesture events and publish them as topic records.
 
-    The batch is persisted first, so the stateful step that produced it
-    runs once per micro-batch.
+    Each batch overwrites its own folders, so a replayed batch never
+    duplicates events.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        bufs = batch.persist()
-        scored = gestures.with_nearest(gestures.with_scores(bufs, templates, size=size), templates)
-        events = scored.where(F.col("distance") < threshold).select(
-            "partition", "offset", "stream", F.lit("gesture").alias("type"), "gesture", "timestamp"
-        ).persist()
+        events = batch.persist()
         events.write.mode("overwrite").parquet(os.path.join(output, f"batch={batch_id}"))
         if publish is not None:
             records = events.select(
@@ -287,7 +301,6 @@ def gesture_event_sink(output: str, publish: str | None, templates: TemplateSet,
             )
             records.write.mode("overwrite").parquet(os.path.join(publish, f"batch={batch_id}"))
         events.unpersist()
-        bufs.unpersist()
 
     return write
 
@@ -295,20 +308,27 @@ def gesture_event_sink(output: str, publish: str | None, templates: TemplateSet,
 def detect_gestures(spark: SparkSession, raw: DataFrame, checkpoint: str, output: str,
                     templates: TemplateSet, *, publish: str | None = None,
                     size: int = settings.BUFFER_SIZE,
-                    threshold: float = settings.DETECTION_THRESHOLD) -> DataFrame:
+                    threshold: float = settings.DETECTION_THRESHOLD,
+                    idle_timeout_ms: int | None = None) -> DataFrame:
     """Recognise gestures as positions arrive and publish one event per detection.
 
     Each stream's last ``size - 1`` points are carried across micro-batches
-    and restarts in the state store; every micro-batch of full buffers is
-    then scored with the batch operators and its events are written to
-    ``output`` and, as gesture-topic records, to ``publish``.
+    and restarts in the state store.  Every new point's buffer is scored
+    against the templates inside the state function with the same exact
+    DTW kernel as the batch jobs; the events of each micro-batch are
+    written to ``output`` and, as gesture-topic records, to ``publish``.
+    By default a buffer lives as long as its stream; ``idle_timeout_ms``
+    clears the buffers of streams idle for that long (processing time),
+    which bounds the state but changes results after a pause.
     """
-    bufs = _valid_with_order(raw).groupBy("stream").applyInPandasWithState(
-        state.buffers(size), state.BUFFER_OUTPUT, state.BUFFER_STATE, "append", "NoTimeout"
+    timeout = "NoTimeout" if idle_timeout_ms is None else "ProcessingTimeTimeout"
+    events = _valid_with_order(raw).groupBy("stream").applyInPandasWithState(
+        state.detections(size, templates, threshold, idle_timeout_ms=idle_timeout_ms),
+        state.EVENT_OUTPUT, state.BUFFER_STATE, "append", timeout
     )
     runtime.run_available(
-        bufs.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-        .foreachBatch(gesture_event_sink(output, publish, templates, size, threshold))
+        events.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+        .foreachBatch(gesture_event_sink(output, publish))
     )
     return runtime.read_file_sink(spark, output, EVENT_SCHEMA)
 

@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import types as T
 
+from pointerflow.functions.dtw import TemplateSet, normalise
 from pointerflow.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -37,43 +38,63 @@ BUFFER_STATE = T.StructType([
     T.StructField("ys", T.ArrayType(T.IntegerType())),
 ])
 
-BUFFER_OUTPUT = T.StructType([
-    T.StructField("stream", T.StringType()),
+EVENT_OUTPUT = T.StructType([
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
+    T.StructField("stream", T.StringType()),
+    T.StructField("type", T.StringType()),
+    T.StructField("gesture", T.StringType()),
     T.StructField("timestamp", T.LongType()),
-    T.StructField("xs", T.ArrayType(T.IntegerType())),
-    T.StructField("ys", T.ArrayType(T.IntegerType())),
 ])
 
 
-def buffers(size: int):
-    """State function emitting, after every point, the stream's last ``size`` points once full.
+def detections(size: int, templates: TemplateSet, threshold: float, block: int = 4096,
+               idle_timeout_ms: int | None = None):
+    """State function emitting a gesture event after every point whose last ``size`` points match.
 
-    The state holds the last ``size - 1`` points; time gaps never reset it.
+    The state holds the stream's last ``size - 1`` points.  Buffers are
+    sliding-window views of the carried and new points (no copies), scored
+    ``block`` at a time with the exact DTW kernel; only events leave the
+    function.  With ``idle_timeout_ms`` (processing time), a stream that
+    sends nothing for that long starts again with an empty buffer.
     """
+    names = np.array(templates.names, dtype=object)
 
     def fn(key, pdfs, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
         pdf = _rows(pdfs)
         if pdf.empty:
             return
+        if idle_timeout_ms is not None:
+            state.setTimeoutDuration(idle_timeout_ms)
         old_x, old_y = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
         xs = np.concatenate([np.asarray(old_x, dtype=np.int64), pdf["x"].to_numpy(np.int64)])
         ys = np.concatenate([np.asarray(old_y, dtype=np.int64), pdf["y"].to_numpy(np.int64)])
-        state.update((xs[-(size - 1):].tolist() if size > 1 else [],
-                      ys[-(size - 1):].tolist() if size > 1 else []))
+        state.update((xs[-(size - 1):].tolist(), ys[-(size - 1):].tolist()))
         if len(xs) < size:
             return
         win_x = np.lib.stride_tricks.sliding_window_view(xs, size)
         win_y = np.lib.stride_tricks.sliding_window_view(ys, size)
         first = len(old_x) + 1 - size          # window index ending at the batch's first row
-        rows = np.arange(len(pdf))
-        idx = first + rows
-        ok = idx >= 0
-        out = pdf.loc[ok, ["stream", "partition", "offset", "timestamp"]].copy()
-        out["xs"] = [w.tolist() for w in win_x[idx[ok]]]
-        out["ys"] = [w.tolist() for w in win_y[idx[ok]]]
-        yield out
+        rows = np.flatnonzero(first + np.arange(len(pdf)) >= 0)
+        found_rows, found_names = [], []
+        for s in range(0, len(rows), block):
+            part = rows[s:s + block]
+            px, py, _ = normalise(win_x[first + part], win_y[first + part])
+            dist = templates.score(px, py)
+            best = dist.min(axis=1)
+            hit = best < threshold
+            found_rows.append(part[hit])
+            found_names.append(names[dist[hit].argmin(axis=1)])
+        hits = np.concatenate(found_rows)
+        if not len(hits):
+            return
+        out = pdf.iloc[hits][["partition", "offset", "stream", "timestamp"]].copy()
+        out.insert(3, "type", "gesture")
+        out.insert(4, "gesture", np.concatenate(found_names))
+        yield out[["partition", "offset", "stream", "type", "gesture", "timestamp"]]
 
     return fn
 

@@ -115,3 +115,15 @@ def test_window_watermark_drops_late_rows(spark):
     late = jobs.late_positions(spark, topic_io.read_topic_stream(spark, src, max_per_trigger=1),
                                os.path.join(base, "ckpt2"), os.path.join(base, "out2"))
     assert sorted((r["timestamp"] - BASE_MS, r["lag_ms"]) for r in late.collect()) == [(200, 20800)]
+
+
+def test_console_sink_processes_the_whole_topic(spark, split_dump):
+    src, _ = split_dump
+    query = jobs.to_console(jobs.window_stats_changes(topic_io.read_topic_stream(spark, src)),
+                            checkpoint=tempfile.mkdtemp(prefix="console-"))
+    try:
+        query.processAllAvailable()
+        seen = sum(p["numInputRows"] for p in query.recentProgress)
+    finally:
+        query.stop()
+    assert seen == pq.read_metadata(os.path.join(data_dir("sf0.001"), "pointer_messages.parquet")).num_rows
