@@ -60,7 +60,10 @@ def quarantine(messages: DataFrame) -> DataFrame:
 
     The reason is the first that applies: ``null_value``, ``not_json``,
     ``bad_timestamp``, ``bad_x``, ``bad_y``.  Valid rows are exactly those
-    of :func:`valid_positions`, so the two outputs partition the input.
+    of :func:`valid_positions`, so the two outputs partition the input;
+    rows with a reason can be appended to a quarantine table with
+    :func:`pointerflow.sources.stored.append_rows` while valid ones go on
+    to decoding.
     """
     j = F.col("_json")
     ok = j.timestamp.isNotNull() & j.x.isNotNull() & j.y.isNotNull()

@@ -76,11 +76,17 @@ QUALIFY row_number() OVER (PARTITION BY key, value ORDER BY arrival, "partition"
 
 
 def publish_positions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid positions re-encoded as producer-format messages keyed by the original key."""
+    """Valid positions re-encoded as producer-format messages and published as topic records.
+
+    The records are written as a new version of a folder of topic-shaped
+    records under the session's state root (``write_topic`` sends them to
+    Kafka instead); the published records are returned.
+    """
     valid = tables.valid_points(spark, data_dir)
-    return positions.encode_positions(valid.drop("value")).select(
+    records = positions.encode_positions(valid.drop("value")).select(
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), "key", "value"
     )
+    return tables.publish(spark, records, "publish_positions", tables.table_path(data_dir, "pointer_messages"))
 
 
 PUBLISH_POSITIONS_SQL = DECODED_POSITIONS_CTE + """

@@ -129,8 +129,14 @@ def gesture_message_records(events: DataFrame) -> DataFrame:
 
 
 def publish_gestures_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detected gestures encoded as gesture-topic messages, one per event."""
-    return gesture_message_records(_detections(spark, data_dir))
+    """Detected gestures encoded as gesture-topic messages, one per event, and published.
+
+    The records are written as a new version of a folder of topic-shaped
+    records under the session's state root; the published records are
+    returned.
+    """
+    records = gesture_message_records(_detections(spark, data_dir))
+    return tables.publish(spark, records, "publish_gestures", tables.table_path(data_dir, "pointer_messages"))
 
 
 def gesture_episodes_job(spark: SparkSession, data_dir: str) -> DataFrame:

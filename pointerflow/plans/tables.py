@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from pointerflow.operators import positions
-from pointerflow.sources import topic
+from pointerflow.sources import stored, topic
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -59,3 +59,13 @@ def ordered_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cols = ["stream", "key", "partition", "offset", "arrival", "timestamp", "x", "y"]
     return reuse(valid_points(spark, data_dir).select(*cols))
+
+
+def publish(spark: SparkSession, records: DataFrame, job: str, source: str) -> DataFrame:
+    """Write topic records as a new version of ``job``'s record folder and return what was written."""
+    from pointerflow.streaming import runtime
+
+    _, output = runtime.job_paths(spark, job, source)
+    folder = os.path.join(output, "topic")
+    version = stored.write_version(records, folder)
+    return spark.read.parquet(os.path.join(folder, f"{stored.VERSION_COL}={version}"))

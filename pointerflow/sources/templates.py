@@ -9,6 +9,8 @@ with the scoring function.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from pointerflow.functions.dtw import TemplateSet
 
 TEMPLATE_COLUMNS = "gesture string, priority int, i bigint, x double, y double"
 
+log = logging.getLogger(__name__)
+
 
 def circle_points() -> np.ndarray:
     """50 points on a circle of radius 100, angles evenly spaced from 0 to 2*pi inclusive."""
@@ -112,8 +116,12 @@ def template_set_from_table(
     """Load the usable templates of a table, ordered by priority then name (code point order).
 
     At most ``max_points`` rows are read; a larger table is refused
-    rather than shipped to every task.
+    rather than shipped to every task.  Unusable templates are reported
+    (logged with their defects) before they are left out.
     """
+    for bad in template_report(templates).where(~F.col("usable")).limit(1000).collect():
+        log.warning("template %r is unusable and ignored: %d null points, %d conflicting indices",
+                    bad["gesture"], bad["null_points"], bad["conflicting_i"])
     clean = usable_templates(templates)
     rows = (
         clean.orderBy("priority", "gesture", "i")

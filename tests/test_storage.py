@@ -63,3 +63,18 @@ def test_sequential_ids_follow_partition_and_offset_across_buckets(spark):
     got = sorted((r["partition"], r["offset"], r["id"])
                  for r in storage.sequential_ids(df, F.lit(100), bucket_size=1000).collect())
     assert [g[2] for g in got] == list(range(101, 109))
+
+
+def test_versioned_rewrites_keep_earlier_versions(spark, tmp_path):
+    from pointerflow.sources import stored as store
+
+    folder = str(tmp_path / "table")
+    first = spark.createDataFrame([(1, "a")], "id bigint, v string")
+    store.write_version(first, folder, version=1)
+    store.write_version(storage.dedupe_stored(_stored(spark)), str(tmp_path / "other"), version=1)
+    store.write_version(spark.createDataFrame([(2, "b")], "id bigint, v string"), folder, version=2)
+    assert [tuple(r) for r in store.read_latest(spark, folder).collect()] == [(2, "b")]
+    assert spark.read.parquet(folder + "/version=1").count() == 1
+    store.append_rows(first, str(tmp_path / "appended"))
+    store.append_rows(first, str(tmp_path / "appended"))
+    assert spark.read.parquet(str(tmp_path / "appended")).count() == 2
