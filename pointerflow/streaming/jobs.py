@@ -285,13 +285,13 @@ EVENT_SCHEMA = T.StructType([
 def gesture_event_sink(output: str, publish: str | None):
     """foreachBatch function: store a micro-batch's gesture events and publish them as topic records.
 
-    Each batch overwrites its own folders, so a replayed batch never
-    duplicates events.
+    Rows are appended with their batch id; a batch replayed after a
+    restart repeats identical rows, which readers drop.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         events = batch.persist()
-        events.write.mode("overwrite").parquet(os.path.join(output, f"batch={batch_id}"))
+        runtime.append_batch(events, output, batch_id)
         if publish is not None:
             records = events.select(
                 F.col("stream").cast("binary").alias("key"),
@@ -299,7 +299,7 @@ def gesture_event_sink(output: str, publish: str | None):
                 F.col("partition").alias("src_partition"),
                 F.col("offset").alias("src_offset"),
             )
-            records.write.mode("overwrite").parquet(os.path.join(publish, f"batch={batch_id}"))
+            runtime.append_batch(records, publish, batch_id)
         events.unpersist()
 
     return write
@@ -330,7 +330,7 @@ def detect_gestures(spark: SparkSession, raw: DataFrame, checkpoint: str, output
         events.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
         .foreachBatch(gesture_event_sink(output, publish))
     )
-    return runtime.read_file_sink(spark, output, EVENT_SCHEMA)
+    return runtime.read_batches(spark, output, EVENT_SCHEMA, ["partition", "offset"])
 
 
 def dedupe_positions(spark: SparkSession, raw: DataFrame, checkpoint: str, output: str,
@@ -394,16 +394,14 @@ def late_positions(spark: SparkSession, raw: DataFrame, checkpoint: str, output:
             carried = earlier.agg(F.max("max_ts")).scalar()
         batch = batch.persist()
         late = positions.late_rows(batch, delay_ms, carried_max=carried)
-        late.select(*LATE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-            os.path.join(late_dir, f"{runtime.BATCH_COL}={batch_id}"))
-        batch.agg(F.max("timestamp").alias("max_ts")).write.mode("overwrite").parquet(
-            os.path.join(max_dir, f"{runtime.BATCH_COL}={batch_id}"))
+        runtime.append_batch(late.select(*LATE_SCHEMA.fieldNames()), late_dir, batch_id)
+        runtime.append_batch(batch.agg(F.max("timestamp").alias("max_ts")), max_dir, batch_id)
         batch.unpersist()
 
     runtime.run_available(
         decoded(raw).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     )
-    return runtime.read_file_sink(spark, late_dir, LATE_SCHEMA)
+    return runtime.read_batches(spark, late_dir, LATE_SCHEMA, ["partition", "offset"])
 
 
 SNAPSHOT_SCHEMA = T.StructType([
@@ -435,19 +433,17 @@ def snapshots(spark: SparkSession, raw: DataFrame, checkpoint: str, output: str,
         summary = stats.position_summary(recent).join(
             paths.path_length(recent).select("stream", "distance"), "stream"
         ).withColumn("tick", F.lit(batch_id).cast("bigint"))
-        summary.select(*SNAPSHOT_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-            os.path.join(output, "summary", f"{runtime.BATCH_COL}={batch_id}"))
-        stats.heatmap(recent, ("stream",), cell).write.mode("overwrite").parquet(
-            os.path.join(output, "heatmap", f"{runtime.BATCH_COL}={batch_id}"))
+        runtime.append_batch(summary.select(*SNAPSHOT_SCHEMA.fieldNames()),
+                             os.path.join(output, "summary"), batch_id)
+        runtime.append_batch(stats.heatmap(recent, ("stream",), cell), os.path.join(output, "heatmap"), batch_id)
         pts = F.array_sort(F.collect_list(F.struct(*positions.ORDER_KEY, "x", "y")))
-        recent.groupBy("stream").agg(pts.alias("_p")).select(
-            "stream", F.col("_p.x").alias("xs"), F.col("_p.y").alias("ys")
-        ).write.mode("overwrite").parquet(
-            os.path.join(output, "trajectory", f"{runtime.BATCH_COL}={batch_id}"))
+        trajectories = recent.groupBy("stream").agg(pts.alias("_p")).select(
+            "stream", F.col("_p.x").alias("xs"), F.col("_p.y").alias("ys"))
+        runtime.append_batch(trajectories, os.path.join(output, "trajectory"), batch_id)
         recent.unpersist()
 
     writer = decoded(raw).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if interval is not None:
         return writer.trigger(processingTime=interval).start()
     runtime.run_available(writer)
-    return runtime.read_file_sink(spark, os.path.join(output, "summary"), SNAPSHOT_SCHEMA)
+    return runtime.read_batches(spark, os.path.join(output, "summary"), SNAPSHOT_SCHEMA, ["stream", "tick"])

@@ -14,9 +14,11 @@ Two sink styles are used:
 * append outputs go to Spark's file sink, which commits each micro-batch
   exactly once through its metadata log;
 * changing results (update mode) go to an *update log*: each micro-batch
-  overwrites its own folder ``batch=<id>``, so a replayed batch replaces
-  rather than duplicates, and readers take each key's row from the latest
-  batch that changed it.
+  appends its changed rows tagged with the batch id, and readers take each
+  key's rows from the latest batch that changed it.
+
+Nothing is overwritten or deleted.  A micro-batch replayed after a restart
+produces the same rows again; readers drop those exact repeats.
 """
 
 from __future__ import annotations
@@ -67,11 +69,17 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Append a micro-batch's rows to ``path``, tagged with the batch id (never overwriting)."""
+    rows.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).write.mode("append") \
+        .partitionBy(BATCH_COL).parquet(path)
+
+
 def update_log_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that writes each micro-batch's changed rows to ``path``."""
+    """A ``foreachBatch`` function that appends each micro-batch's changed rows to ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COL}={batch_id}"))
+        append_batch(batch, path, batch_id)
 
     return write
 
@@ -87,6 +95,7 @@ def read_update_log(spark: SparkSession, path: str, keys: Sequence[str],
     return (
         log.withColumn("_latest", F.max(BATCH_COL).over(w))
         .where(F.col(BATCH_COL) == F.col("_latest"))
+        .dropDuplicates()
         .drop("_latest", BATCH_COL)
     )
 
@@ -96,3 +105,8 @@ def read_file_sink(spark: SparkSession, path: str, schema: T.StructType) -> Data
     if not os.path.isdir(path) and "://" not in path:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Rows appended per micro-batch, one per key (repeats from replayed batches dropped)."""
+    return read_file_sink(spark, path, schema).dropDuplicates(keys)
