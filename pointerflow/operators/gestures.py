@@ -34,14 +34,14 @@ SCORE_TYPE = T.StructType([
 
 
 def with_buffers(valid: DataFrame, size: int = settings.BUFFER_SIZE,
-                 chunk_seconds: int = settings.CHUNK_SECONDS) -> DataFrame:
+                 chunk_seconds: int | None = None) -> DataFrame:
     """Add ``xs`` and ``ys``: the last ``size`` points of the stream up to each point."""
     rec = ordering.with_recent(valid, ["stream"], ["x", "y"], size, chunk_seconds=chunk_seconds)
     return rec.withColumnRenamed("recent_x", "xs").withColumnRenamed("recent_y", "ys")
 
 
 def sliding_trajectories(valid: DataFrame, size: int = settings.BUFFER_SIZE,
-                         chunk_seconds: int = settings.CHUNK_SECONDS) -> DataFrame:
+                         chunk_seconds: int | None = None) -> DataFrame:
     """One row per point that is at least the ``size``-th of its stream, with its full buffer."""
     return with_buffers(valid, size, chunk_seconds).where(F.size("xs") == size)
 
@@ -150,7 +150,7 @@ def template_distances(scored: DataFrame, templates: TemplateSet) -> DataFrame:
 
 def detect(valid: DataFrame, templates: TemplateSet, *, size: int = settings.BUFFER_SIZE,
            threshold: float = settings.DETECTION_THRESHOLD, normalize_templates: bool = False,
-           min_extent: float = 0.0, chunk_seconds: int = settings.CHUNK_SECONDS) -> DataFrame:
+           min_extent: float = 0.0, chunk_seconds: int | None = None) -> DataFrame:
     """Detections: points whose last ``size`` points match a template below ``threshold``."""
     traj = sliding_trajectories(valid, size, chunk_seconds)
     scored = with_scores(traj, templates, size=size, normalize_templates=normalize_templates,
@@ -160,7 +160,7 @@ def detect(valid: DataFrame, templates: TemplateSet, *, size: int = settings.BUF
 
 def label_points(valid: DataFrame, templates: TemplateSet, *, size: int = settings.BUFFER_SIZE,
                  threshold: float = settings.DETECTION_THRESHOLD,
-                 chunk_seconds: int = settings.CHUNK_SECONDS) -> DataFrame:
+                 chunk_seconds: int | None = None) -> DataFrame:
     """Every valid point with ``detected``: the gesture recognised there, or null."""
     bufs = with_buffers(valid, size, chunk_seconds)
     scored = with_nearest(with_scores(bufs, templates, size=size), templates)

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointerflow import settings
@@ -29,9 +29,26 @@ CHUNK = "_chunk"
 _RN = "_rn"
 
 
-def chunk_column(arrival: str = "arrival", chunk_seconds: int = settings.CHUNK_SECONDS) -> Column:
+CHUNK_CONF = "pointerflow.chunk.seconds"
+
+
+def chunk_width(chunk_seconds: int | None = None) -> int:
+    """Chunk width in seconds: the argument, else the session setting ``pointerflow.chunk.seconds``.
+
+    Without either, ``settings.CHUNK_SECONDS``.  Size it so that the busiest
+    stream's chunk fits in one task.
+    """
+    if chunk_seconds is not None:
+        return int(chunk_seconds)
+    session = SparkSession.getActiveSession()
+    if session is None:
+        return settings.CHUNK_SECONDS
+    return int(session.conf.get(CHUNK_CONF, str(settings.CHUNK_SECONDS)))
+
+
+def chunk_column(arrival: str = "arrival", chunk_seconds: int | None = None) -> Column:
     """Chunk number of a row: its record time divided into ``chunk_seconds`` slices."""
-    width_us = int(chunk_seconds) * 1_000_000
+    width_us = chunk_width(chunk_seconds) * 1_000_000
     return F.floor(F.unix_micros(F.col(arrival)) / F.lit(width_us)).cast("bigint")
 
 
@@ -60,7 +77,7 @@ def with_neighbour(
     order: Sequence[str] = settings.ARRIVAL_ORDER,
     following: bool = False,
     prefix: str | None = None,
-    chunk_seconds: int = settings.CHUNK_SECONDS,
+    chunk_seconds: int | None = None,
 ) -> DataFrame:
     """Add ``prev_<c>`` (or ``next_<c>``) columns from the neighbouring row of the same key.
 
@@ -103,7 +120,7 @@ def with_recent(
     *,
     order: Sequence[str] = settings.ARRIVAL_ORDER,
     prefix: str = "recent_",
-    chunk_seconds: int = settings.CHUNK_SECONDS,
+    chunk_seconds: int | None = None,
 ) -> DataFrame:
     """Add ``recent_<c>`` arrays: the values of the last ``n`` rows of the key up to this one.
 
@@ -161,7 +178,7 @@ def with_run_start(
     *,
     order: Sequence[str] = settings.ARRIVAL_ORDER,
     out: str = "run_start",
-    chunk_seconds: int = settings.CHUNK_SECONDS,
+    chunk_seconds: int | None = None,
 ) -> DataFrame:
     """Label runs: ``out`` is the order key (a struct of ``order``) of the run's first row.
 
@@ -233,7 +250,7 @@ def with_running_max_before(
     keys: Sequence[str] = (),
     order: Sequence[str] = settings.ARRIVAL_ORDER,
     out: str = "prev_max",
-    chunk_seconds: int = settings.CHUNK_SECONDS,
+    chunk_seconds: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the largest ``col`` among all earlier rows of the key (null for the first).
 

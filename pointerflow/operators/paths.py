@@ -15,12 +15,12 @@ from pointerflow.operators import ordering, positions
 from pointerflow.operators.stats import with_steps
 
 
-def step_distance(valid: DataFrame, chunk_seconds: int = settings.CHUNK_SECONDS) -> DataFrame:
+def step_distance(valid: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """Every valid point with ``step``: distance from the stream's previous point (null first)."""
     return with_steps(valid, chunk_seconds)
 
 
-def path_length(valid: DataFrame, chunk_seconds: int = settings.CHUNK_SECONDS) -> DataFrame:
+def path_length(valid: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """Per stream: points and distance travelled (sum of steps; 0 for a single point)."""
     return with_steps(valid, chunk_seconds).groupBy("stream").agg(
         F.count(F.lit(1)).alias("n_points"),
@@ -28,7 +28,7 @@ def path_length(valid: DataFrame, chunk_seconds: int = settings.CHUNK_SECONDS) -
     )
 
 
-def speed_profile(valid: DataFrame, chunk_seconds: int = settings.CHUNK_SECONDS) -> DataFrame:
+def speed_profile(valid: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """Every valid point with ``dt_ms``, ``step`` and ``speed`` (px/s) from the previous point.
 
     Speed is null when the event-time step is zero or negative.
@@ -41,7 +41,7 @@ def speed_profile(valid: DataFrame, chunk_seconds: int = settings.CHUNK_SECONDS)
 
 
 def sampling_gaps(valid: DataFrame, min_gap_ms: int = 1000,
-                  chunk_seconds: int = settings.CHUNK_SECONDS) -> DataFrame:
+                  chunk_seconds: int | None = None) -> DataFrame:
     """Points that follow the stream's previous point by more than ``min_gap_ms`` of event time."""
     prev = ordering.with_neighbour(valid, ["stream"], ["timestamp"], chunk_seconds=chunk_seconds)
     return (
@@ -52,7 +52,7 @@ def sampling_gaps(valid: DataFrame, min_gap_ms: int = 1000,
 
 
 def idle_periods(valid: DataFrame, min_points: int = 50,
-                 chunk_seconds: int = settings.CHUNK_SECONDS) -> DataFrame:
+                 chunk_seconds: int | None = None) -> DataFrame:
     """Runs of at least ``min_points`` consecutive points of a stream at the same position."""
     prev = ordering.with_neighbour(valid, ["stream"], ["x", "y"], chunk_seconds=chunk_seconds)
     starts = prev.withColumn(
@@ -110,7 +110,7 @@ def latest_points(valid: DataFrame, n: int = settings.LATEST_POINTS) -> DataFram
 
 
 def sessions(valid: DataFrame, max_gap_ms: int = 30_000,
-             chunk_seconds: int = settings.CHUNK_SECONDS) -> DataFrame:
+             chunk_seconds: int | None = None) -> DataFrame:
     """Activity sessions per stream: runs of points in arrival order without a long pause.
 
     A new session starts at a stream's first point and wherever the event

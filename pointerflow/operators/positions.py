@@ -129,7 +129,7 @@ def encode_positions(rows: DataFrame, timestamp_ms: str = "timestamp") -> DataFr
 
 
 def late_rows(decoded: DataFrame, delay_ms: int = 5_000, carried_max: F.Column | None = None,
-              chunk_seconds: int = 60) -> DataFrame:
+              chunk_seconds: int | None = None) -> DataFrame:
     """Rows a global event-time watermark of ``delay_ms`` would drop, in arrival order.
 
     A row is late when its JSON timestamp is more than ``delay_ms`` below the

@@ -90,7 +90,7 @@ def top_zones(valid: DataFrame, n: int = 3, cell: int = settings.CELL_PX) -> Dat
     )
 
 
-def with_steps(valid: DataFrame, chunk_seconds: int = settings.CHUNK_SECONDS) -> DataFrame:
+def with_steps(valid: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """Add ``prev_x``, ``prev_y``, ``prev_timestamp`` and ``step`` from the previous point of the stream."""
     prev = ordering.with_neighbour(
         valid, ["stream"], ["x", "y", "timestamp"], chunk_seconds=chunk_seconds
@@ -98,7 +98,7 @@ def with_steps(valid: DataFrame, chunk_seconds: int = settings.CHUNK_SECONDS) ->
     return prev.withColumn("step", geometry.euclidean("prev_x", "prev_y", "x", "y"))
 
 
-def hourly_activity(valid: DataFrame, chunk_seconds: int = settings.CHUNK_SECONDS) -> DataFrame:
+def hourly_activity(valid: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """Per UTC hour of event time: active streams, points and distance moved."""
     steps = with_steps(valid, chunk_seconds)
     hour = timeconv.floor_millis("timestamp", timeconv.MS_PER_HOUR)
@@ -114,7 +114,7 @@ def hourly_activity(valid: DataFrame, chunk_seconds: int = settings.CHUNK_SECOND
     )
 
 
-def daily_distance(valid: DataFrame, chunk_seconds: int = settings.CHUNK_SECONDS) -> DataFrame:
+def daily_distance(valid: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """Per stream and UTC day: points sent and distance travelled (steps may cross days)."""
     steps = with_steps(valid, chunk_seconds)
     return steps.groupBy("stream", timeconv.utc_date_from_millis("timestamp").alias("day")).agg(
@@ -153,7 +153,7 @@ def dwell_time_heatmap(
     valid: DataFrame,
     cell: int = settings.CELL_PX,
     max_gap_ms: int = 1000,
-    chunk_seconds: int = settings.CHUNK_SECONDS,
+    chunk_seconds: int | None = None,
 ) -> DataFrame:
     """Per stream and cell: time spent there (gaps up to ``max_gap_ms``) and points."""
     nxt = ordering.with_neighbour(valid, ["stream"], ["timestamp"], following=True,

@@ -24,7 +24,8 @@ LATEST_POINTS = 1000
 # stream into.  A stream is never processed by a single task: each chunk is
 # an independent window partition and only a small carry (the last points
 # of earlier chunks) crosses chunk boundaries.  Pick it so the busiest
-# stream's chunk fits comfortably in one task.
+# stream's chunk fits comfortably in one task; the session setting
+# ``pointerflow.chunk.seconds`` overrides it.
 CHUNK_SECONDS = 60
 
 # Upper bound on the number of template points held in each task.

@@ -94,3 +94,15 @@ def test_running_totals_match_cumulative_sums(spark):
     pdf = pdf.sort_values(["g", "t"])
     pdf["cum"] = pdf.groupby("g")["v"].cumsum()
     assert dict(zip(got["t"], got["cum_v"])) == dict(zip(pdf["t"], pdf["cum"]))
+
+
+def test_session_setting_changes_chunk_width_not_results(spark, rows):
+    df, _ = rows
+    base = ordering.with_neighbour(df, ["stream"], ["x"]).select("offset", "prev_x").collect()
+    spark.conf.set(ordering.CHUNK_CONF, "2")
+    try:
+        assert ordering.chunk_width() == 2
+        tuned = ordering.with_neighbour(df, ["stream"], ["x"]).select("offset", "prev_x").collect()
+    finally:
+        spark.conf.unset(ordering.CHUNK_CONF)
+    assert sorted(map(tuple, base)) == sorted(map(tuple, tuned))

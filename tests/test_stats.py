@@ -2,11 +2,11 @@ from pointerflow.operators import paths, positions, stats
 from tests.helpers import BASE_MS, position, topic
 
 # Four samples of one pointer: offsets 0, 100, 4999 and 5000 ms.
-F3 = [(0, 0, 0), (100, 3, 4), (4999, 6, 8), (5000, 6, 20)]
+FOUR_SAMPLES = [(0, 0, 0), (100, 3, 4), (4999, 6, 8), (5000, 6, 20)]
 
 
 def _valid(spark, extra=()):
-    rows = [("dev", position(BASE_MS + t, x, y), 0, i, BASE_MS + t) for i, (t, x, y) in enumerate(F3)]
+    rows = [("dev", position(BASE_MS + t, x, y), 0, i, BASE_MS + t) for i, (t, x, y) in enumerate(FOUR_SAMPLES)]
     rows += list(extra)
     return positions.valid_positions(positions.decode_positions(topic(spark, rows)))
 
