@@ -10,10 +10,14 @@ share of all rows.
 Instead each stream is cut into chunks of record time.  ``(stream, chunk)``
 is the window partition, so a busy stream is spread over many tasks.  The
 only information that crosses a chunk boundary is a small carry: the edge
-row of the previous chunk, or its last ``n - 1`` points.  Carries are built
-from a partial aggregate (one row per chunk), ordered per stream over chunk
-numbers only, and joined back on ``(stream, chunk)``; the big side is
-already partitioned that way by the window, so only the carry is shuffled.
+row of the previous chunk, or its last ``n - 1`` points.  The window marks
+each chunk's edge rows; carries are built from those (one row per chunk),
+ordered per stream over chunk numbers only, and joined back on
+``(stream, chunk)``.  The big side is already partitioned that way by the
+window, so only the carry is shuffled.
+
+The chunk width comes from the argument, the session setting
+``pointerflow.chunk.seconds``, or ``settings.CHUNK_SECONDS``.
 """
 
 from __future__ import annotations
@@ -27,8 +31,6 @@ from pointerflow import settings
 
 CHUNK = "_chunk"
 _RN = "_rn"
-
-
 CHUNK_CONF = "pointerflow.chunk.seconds"
 
 
