@@ -17,7 +17,10 @@ ordered per stream over chunk numbers only, and joined back on
 window, so only the carry is shuffled.
 
 The chunk width comes from the argument, the session setting
-``pointerflow.chunk.seconds``, or ``settings.CHUNK_SECONDS``.
+``pointerflow.chunk.seconds``, or ``settings.CHUNK_SECONDS``.  Streams that
+burst beyond ``settings.CHUNK_TARGET_ROWS`` rows in one such chunk get a
+proportionally finer width of their own (see :func:`chunk_widths`), so no
+chunk grows with the data.
 """
 
 from __future__ import annotations
@@ -32,6 +35,10 @@ from pointerflow import settings
 CHUNK = "_chunk"
 _RN = "_rn"
 CHUNK_CONF = "pointerflow.chunk.seconds"
+TARGET_CONF = "pointerflow.chunk.target_rows"
+
+# Largest number of bursting streams given their own chunk width.
+HOT_STREAMS = 1000
 
 
 def chunk_width(chunk_seconds: int | None = None) -> int:
@@ -54,6 +61,56 @@ def chunk_column(arrival: str = "arrival", chunk_seconds: int | None = None) ->
     return F.floor(F.unix_micros(F.col(arrival)) / F.lit(width_us)).cast("bigint")
 
 
+def target_rows() -> int:
+    """Most rows a chunk should hold: session setting ``pointerflow.chunk.target_rows`` or the default."""
+    session = SparkSession.getActiveSession()
+    default = str(settings.CHUNK_TARGET_ROWS)
+    return int(session.conf.get(TARGET_CONF, default)) if session is not None else int(default)
+
+
+def chunk_widths(df: DataFrame, keys: Sequence[str], arrival: str = "arrival",
+                 chunk_seconds: int | None = None) -> DataFrame:
+    """Finer chunk widths (``_width_us``) for the streams that burst, at most ``HOT_STREAMS`` rows.
+
+    Each stream's peak is its largest number of rows in one default-width
+    chunk, from a partial aggregate.  A stream whose peak exceeds the
+    target gets ``width * target / peak`` (at least a millisecond), so its
+    busiest chunk holds about the target number of rows.  The table is
+    capped at the ``HOT_STREAMS`` busiest streams, which bounds what is
+    broadcast; other streams keep the default width.
+    """
+    keys = list(keys)
+    base_us = chunk_width(chunk_seconds) * 1_000_000
+    target = target_rows()
+    per_chunk = df.groupBy(*keys, chunk_column(arrival, chunk_seconds).alias("_c")).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    peaks = per_chunk.groupBy(*keys).agg(F.max("_rows").alias("_peak")).where(F.col("_peak") > target)
+    finer = F.greatest(F.lit(1000), F.floor(F.lit(float(base_us)) * F.lit(float(target)) / F.col("_peak")))
+    return peaks.orderBy(F.col("_peak").desc()).limit(HOT_STREAMS).select(
+        *keys, finer.cast("bigint").alias("_width_us"))
+
+
+def with_chunks(df: DataFrame, keys: Sequence[str], arrival: str = "arrival",
+                chunk_seconds: int | None = None) -> DataFrame:
+    """Add ``_chunk``, the chunk number of every row, with finer chunks for bursting streams.
+
+    The helpers below compute it themselves, but reuse a ``_chunk`` column
+    that their input already has: adding it once to an input that several
+    helpers read saves repeating the burst check.
+    """
+    keys = list(keys)
+    base_us = chunk_width(chunk_seconds) * 1_000_000
+    widths = chunk_widths(df, keys, arrival, chunk_seconds)
+    if keys:
+        data = _join_carry(df, F.broadcast(widths), keys)
+        width = F.coalesce(F.col("_width_us"), F.lit(base_us))
+    else:
+        data = df
+        width = F.coalesce(widths.agg(F.min("_width_us")).scalar(), F.lit(base_us))
+    chunk = F.floor(F.unix_micros(F.col(arrival)) / width).cast("bigint")
+    return data.withColumn(CHUNK, chunk).drop("_width_us")
+
+
 def _order(order: Sequence[str], descending: bool = False) -> list[Column]:
     return [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in order]
 
@@ -89,7 +146,8 @@ def with_neighbour(
     """
     keys, cols, order = list(keys), list(cols), list(order)
     prefix = prefix if prefix is not None else ("next_" if following else "prev_")
-    data = df.withColumn(CHUNK, chunk_column(order[0], chunk_seconds))
+    given = CHUNK in df.columns
+    data = df if given else with_chunks(df, keys, order[0], chunk_seconds)
     part = keys + [CHUNK]
 
     w = Window.partitionBy(*part).orderBy(*_order(order, following))
@@ -111,7 +169,7 @@ def with_neighbour(
             prefix + c,
             F.when(F.col(_RN) == 1, F.col("_carry").getField(c)).otherwise(F.col(prefix + c)),
         )
-    return out.drop(_RN, "_edge_row", "_carry", CHUNK)
+    return out.drop(_RN, "_edge_row", "_carry", *([] if given else [CHUNK]))
 
 
 def with_recent(
@@ -132,7 +190,8 @@ def with_recent(
     """
     keys, cols, order = list(keys), list(cols), list(order)
     k = n - 1
-    data = df.withColumn(CHUNK, chunk_column(order[0], chunk_seconds))
+    given = CHUNK in df.columns
+    data = df if given else with_chunks(df, keys, order[0], chunk_seconds)
     part = keys + [CHUNK]
 
     w = Window.partitionBy(*part).orderBy(*_order(order))
@@ -146,7 +205,7 @@ def with_recent(
         out = inner
         for c in cols:
             out = out.withColumn(prefix + c, F.col("_w_" + c))
-        return out.drop(_RN, "_size", CHUNK, *["_w_" + c for c in cols])
+        return out.drop(_RN, "_size", *["_w_" + c for c in cols], *([] if given else [CHUNK]))
 
     # The last k rows of every chunk: a filter of the windowed rows, which
     # are already partitioned by chunk, so the input is shuffled once.
@@ -170,7 +229,7 @@ def with_recent(
         joined = F.concat(carried, own)
         last_n = F.slice(joined, F.greatest(F.size(joined) - F.lit(n) + 1, F.lit(1)), n)
         out = out.withColumn(prefix + c, F.when(F.col(_RN) >= n, own).otherwise(last_n))
-    return out.drop(_RN, "_size", CHUNK, "_carry", *["_w_" + c for c in cols])
+    return out.drop(_RN, "_size", "_carry", *["_w_" + c for c in cols], *([] if given else [CHUNK]))
 
 
 def with_run_start(
@@ -188,7 +247,8 @@ def with_run_start(
     run.  Rows before a key's first start get a null label.
     """
     keys, order = list(keys), list(order)
-    data = df.withColumn(CHUNK, chunk_column(order[0], chunk_seconds))
+    given = CHUNK in df.columns
+    data = df if given else with_chunks(df, keys, order[0], chunk_seconds)
     part = keys + [CHUNK]
     start_key = F.when(F.col(is_start), F.struct(*order))
 
@@ -204,7 +264,7 @@ def with_run_start(
 
     res = _join_carry(inner, carry, part)
     return res.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry"))).drop(
-        "_local", "_carry", "_edge_row", CHUNK)
+        "_local", "_carry", "_edge_row", *([] if given else [CHUNK]))
 
 
 def running_totals(
@@ -261,7 +321,8 @@ def with_running_max_before(
     one-row-per-chunk summary.
     """
     keys, order = list(keys), list(order)
-    data = df.withColumn(CHUNK, chunk_column(order[0], chunk_seconds))
+    given = CHUNK in df.columns
+    data = df if given else with_chunks(df, keys, order[0], chunk_seconds)
     part = keys + [CHUNK]
     ordered = Window.partitionBy(*part).orderBy(*_order(order))
     w = ordered.rowsBetween(Window.unboundedPreceding, -1)
@@ -272,4 +333,5 @@ def with_running_max_before(
     ws = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = maxima.select(*part, F.max("_cmax").over(ws).alias("_carry"))
     res = _join_carry(inner, carry, part)
-    return res.withColumn(out, F.greatest("_local", "_carry")).drop("_local", "_carry", "_edge_row", CHUNK)
+    return res.withColumn(out, F.greatest("_local", "_carry")).drop(
+        "_local", "_carry", "_edge_row", *([] if given else [CHUNK]))

@@ -7,7 +7,7 @@ import os
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from pointerflow.operators import positions
+from pointerflow.operators import ordering, positions
 from pointerflow.sources import stored, topic
 
 
@@ -51,14 +51,16 @@ def valid_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordered_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid positions for order-dependent jobs, kept for reuse.
+    """Valid positions for order-dependent jobs, with their chunk numbers, kept for reuse.
 
-    Their plans read the points in two branches (the chunk windows and the
-    chunk carries); keeping the decoded, narrowed rows spares a second
-    scan and JSON decode of the topic.
+    Their plans read the points in several branches (the chunk windows and
+    the chunk carries); keeping the decoded, narrowed rows spares repeated
+    scans and JSON decoding of the topic, and the chunk numbers (with the
+    burst check behind them) are computed once per job from the kept rows.
     """
     cols = ["stream", "key", "partition", "offset", "arrival", "timestamp", "x", "y"]
-    return reuse(valid_points(spark, data_dir).select(*cols))
+    points = reuse(valid_points(spark, data_dir).select(*cols))
+    return ordering.with_chunks(points, ["stream"])
 
 
 def publish(spark: SparkSession, records: DataFrame, job: str, source: str) -> DataFrame:

@@ -28,6 +28,10 @@ LATEST_POINTS = 1000
 # ``pointerflow.chunk.seconds`` overrides it.
 CHUNK_SECONDS = 60
 
+# Rows a chunk should hold at most; a stream that bursts beyond it in one
+# chunk is cut into finer chunks of its own.
+CHUNK_TARGET_ROWS = 200_000
+
 # Upper bound on the number of template points held in each task.
 MAX_TEMPLATE_POINTS = 100_000
 

@@ -15,6 +15,19 @@ from tests.helpers import BASE_MS, arrival
 ORDER = ["arrival", "partition", "offset"]
 
 
+@pytest.fixture(params=[None, "7"], ids=["default-chunks", "fine-chunks-for-bursts"], autouse=True)
+def chunk_target(request, spark):
+    """Run each test with the default chunk target and with one that gives busy streams fine chunks."""
+    if request.param is None:
+        yield None
+        return
+    spark.conf.set(ordering.TARGET_CONF, request.param)
+    try:
+        yield request.param
+    finally:
+        spark.conf.unset(ordering.TARGET_CONF)
+
+
 @pytest.fixture(scope="module")
 def rows(spark):
     rng = np.random.default_rng(7)
@@ -106,3 +119,12 @@ def test_session_setting_changes_chunk_width_not_results(spark, rows):
     finally:
         spark.conf.unset(ordering.CHUNK_CONF)
     assert sorted(map(tuple, base)) == sorted(map(tuple, tuned))
+
+
+def test_bursting_streams_get_finer_chunks(spark, rows, chunk_target):
+    df, _ = rows
+    widths = {r["stream"]: r["_width_us"] for r in ordering.chunk_widths(df, ["stream"], chunk_seconds=60).collect()}
+    if chunk_target is None:
+        assert widths == {}
+    else:
+        assert "hot" in widths and widths["hot"] < 60_000_000
