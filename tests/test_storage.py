@@ -78,3 +78,15 @@ def test_versioned_rewrites_keep_earlier_versions(spark, tmp_path):
     store.append_rows(first, str(tmp_path / "appended"))
     store.append_rows(first, str(tmp_path / "appended"))
     assert spark.read.parquet(str(tmp_path / "appended")).count() == 2
+
+
+def test_position_records_ids_and_time_fallback(spark):
+    raw = topic(spark, [("d", '{"x": 1, "y": 2}', 3, 7, 1772445600123),               # no time: arrival
+                        ("d", position(1772445600000, 5, 6), 3, 8, 1772445600200),
+                        (None, position(1772445600000, 5, 6), 4, 8, 1772445600200),
+                        ("d", '{"timestamp": 1, "x": 1}', 3, 9, 0)])                  # no y: left out
+    recs = positions.position_records(positions.decode_positions(raw)).collect()
+    assert len(recs) == 3 and len({r["id"] for r in recs}) == 3
+    by_src = {(r["src_partition"], r["src_offset"]): r for r in recs}
+    assert by_src[(3, 7)]["timestamp"] == dt.datetime(2026, 3, 2, 10, 0, 0, 123000)
+    assert by_src[(4, 8)]["device_key"] is None

@@ -127,3 +127,13 @@ def test_console_sink_processes_the_whole_topic(spark, split_dump):
     finally:
         query.stop()
     assert seen == pq.read_metadata(os.path.join(data_dir("sf0.001"), "pointer_messages.parquet")).num_rows
+
+
+def test_snapshot_ticks_cover_every_valid_point(spark, split_dump):
+    src, files = split_dump
+    base = tempfile.mkdtemp(prefix="ticks-")
+    ticks = jobs.snapshots(spark, topic_io.read_topic_stream(spark, src, max_per_trigger=1),
+                           os.path.join(base, "ckpt"), os.path.join(base, "out"))
+    got = ticks.toPandas()
+    assert got["tick"].nunique() == len(files)
+    assert int(got["n_points"].sum()) == _batch_valid(spark).count()
