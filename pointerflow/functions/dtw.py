@@ -44,7 +44,8 @@ def dtw_against(pxt: np.ndarray, pyt: np.ndarray, tx: np.ndarray, ty: np.ndarray
     ``i``); ``tx``, ``ty``: ``(m,)``.  Cells on one anti-diagonal
     ``i + j = d`` depend only on the two previous diagonals, so each
     diagonal is one vector step over all its cells and all trajectories.
-    Diagonal ``d`` is stored by ``i``: ``A_d[i] = D[i][d - i]``.
+    Diagonal ``d`` is stored by ``i``: ``A_d[i] = D[i][d - i]``.  Work
+    arrays are allocated once and reused for every diagonal.
     """
     n, batch = pxt.shape
     m = len(tx)
@@ -52,15 +53,24 @@ def dtw_against(pxt: np.ndarray, pyt: np.ndarray, tx: np.ndarray, ty: np.ndarray
     before1 = np.full((n + 1, batch), np.inf)   # diagonal d - 1
     cur = np.empty((n + 1, batch))
     before2[0] = 0.0                            # D[0][0]
+    width = min(n, m)
+    cost_buf = np.empty((width, batch))
+    dy_buf = np.empty((width, batch))
+    best_buf = np.empty((width, batch))
     for d in range(2, n + m + 1):
         lo, hi = max(1, d - m), min(n, d - 1)   # rows with a cell on this diagonal
+        k = hi - lo + 1
         # template points j - 1 = d - i - 1 for i = lo..hi, in that order
         jx = tx[d - hi - 1: d - lo][::-1, None]
         jy = ty[d - hi - 1: d - lo][::-1, None]
-        dx = pxt[lo - 1:hi] - jx
-        dy = pyt[lo - 1:hi] - jy
-        cost = np.sqrt(dx * dx + dy * dy)
-        best = np.minimum(before1[lo - 1:hi], before1[lo:hi + 1])   # D[i-1][j], D[i][j-1]
+        cost, dy, best = cost_buf[:k], dy_buf[:k], best_buf[:k]
+        np.subtract(pxt[lo - 1:hi], jx, out=cost)
+        np.multiply(cost, cost, out=cost)
+        np.subtract(pyt[lo - 1:hi], jy, out=dy)
+        np.multiply(dy, dy, out=dy)
+        np.add(cost, dy, out=cost)
+        np.sqrt(cost, out=cost)                                      # |p_i - t_j|
+        np.minimum(before1[lo - 1:hi], before1[lo:hi + 1], out=best)  # D[i-1][j], D[i][j-1]
         np.minimum(best, before2[lo - 1:hi], out=best)               # D[i-1][j-1]
         np.add(cost, best, out=cur[lo:hi + 1])
         cur[:lo] = np.inf
