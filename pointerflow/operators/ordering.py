@@ -1,5 +1,8 @@
 """Order-dependent building blocks that never put a whole stream in one task.
 
+Keys (such as the stream name) must not be null: a keyless record's stream
+is named after its partition.
+
 Several operators need a row's neighbours in arrival order: the previous
 point (distance, speed, gaps), the next point (dwell time), the last 50
 points (gesture buffers) or the start of the current run (idle periods,
@@ -116,16 +119,12 @@ def _order(order: Sequence[str], descending: bool = False) -> list[Column]:
 
 
 def _join_carry(data: DataFrame, carry: DataFrame, part: Sequence[str]) -> DataFrame:
-    """Left join of ``carry`` on ``part``, treating null keys as equal."""
-    renamed = carry
-    for c in part:
-        renamed = renamed.withColumnRenamed(c, "_k_" + c)
-    cond = None
-    for c in part:
-        term = data[c].eqNullSafe(renamed["_k_" + c])
-        cond = term if cond is None else cond & term
-    joined = data.join(renamed, cond, "left")
-    return joined.drop(*["_k_" + c for c in part])
+    """Left join of ``carry`` on the ``part`` columns (which must not be null).
+
+    A plain equi-join on the same columns the windows partition by, so the
+    big side keeps its partitioning and only the carry is shuffled.
+    """
+    return data.join(carry, list(part), "left")
 
 
 def with_neighbour(
