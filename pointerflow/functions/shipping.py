@@ -1,13 +1,11 @@
-"""Send the code of Python UDFs to executors by value.
-
-Functions that run inside pandas UDFs live in this package.  Registering
-their modules with cloudpickle makes Spark serialise that code together
-with the UDF, so executors do not need an installed copy of the package.
-"""
+"""Run the library's Python code on executors that have no copy of it."""
 
 from __future__ import annotations
 
 import sys
+import types
+from collections.abc import Callable, Hashable
+from typing import Any
 
 from pyspark import cloudpickle
 
@@ -16,3 +14,17 @@ def ship_by_value(*module_names: str) -> None:
     """Pickle the named (already imported) modules by value in UDF closures."""
     for name in module_names:
         cloudpickle.register_pickle_by_value(sys.modules[name])
+
+
+def per_process(key: Hashable, make: Callable[[], Any]) -> Any:
+    """``make()``, called once per Python process and ``key``.
+
+    Shipped code arrives anew with every task, so its own globals don't
+    outlive the task.  Costly values (a loaded vocabulary, a memo of known
+    words) are kept in a module of their own, which the reused worker
+    process keeps between tasks.
+    """
+    kept = sys.modules.setdefault("_pointerflow_kept", types.ModuleType("_pointerflow_kept")).__dict__
+    if key not in kept:
+        kept[key] = make()
+    return kept[key]
