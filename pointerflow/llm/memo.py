@@ -16,7 +16,7 @@ class Memo(dict):
     Keys over ``longest`` characters are rarely met again and aren't kept.
     """
 
-    def __init__(self, make: Callable[[str], Any], limit: int = 400_000, longest: int = 64):
+    def __init__(self, make: Callable[[str], Any], limit: int = 600_000, longest: int = 64):
         super().__init__()
         self._make, self._limit, self._longest = make, limit, longest
 

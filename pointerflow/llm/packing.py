@@ -27,30 +27,47 @@ from pointerflow.llm.memo import Memo
 
 CAPACITY = 4096
 PIECES = "array<struct<start: bigint, length: bigint, ids_crc32: bigint, doc_tokens: bigint>>"
-BLANKS = str.maketrans("\t\n\r", "   ")
 
 
-def load_word_encoder(path: str) -> Memo:
-    """Ids (32-bit, little-endian) of blank-free pieces of text, by the tokenizers library.
+class WordEncoder:
+    """Ids (32-bit, little-endian) of the words of a text, by the tokenizers library.
 
-    For vocabularies that drop white space, so that a text's ids are those
-    of its blank-separated parts, one after the other.
+    For vocabularies that lower the case and drop white space, so that a
+    text's ids are those of its blank-separated parts, one after the other.
     """
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    return Memo(lambda part: np.array(tokenizer.encode(part, add_special_tokens=False).ids, "<i4").tobytes())
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        self._words = Memo(self._encode)
+        self._parts = Memo(self._part)
+
+    def _encode(self, part: str) -> bytes:
+        return np.array(self._tokenizer.encode(part, add_special_tokens=False).ids, "<i4").tobytes()
+
+    def _part(self, part: str) -> bytes:
+        # Most new parts are known words in another case or before a full stop or comma.
+        word = part.rstrip(".,")
+        if word.isalpha() and max(word) <= "\u00ff":
+            end = part[len(word):]
+            return self._words[word.lower()] + (self._words[end] if end else b"")
+        return self._encode(part)
+
+    def encode(self, text: str) -> bytes:
+        parts = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+        return b"".join(map(self._parts.__getitem__, parts))
 
 
 def document_ids(text: Column, vocabulary_path: str, end_id: int) -> Column:
     """Token ids (``array<int>``) of each whole text, with ``end_id`` after it; null counts as empty."""
 
     def ids(texts: pa.Array) -> pa.Array:
-        parts = per_process(("word ids", vocabulary_path), lambda: load_word_encoder(vocabulary_path))
+        encoder = per_process(("word ids", vocabulary_path), lambda: WordEncoder(vocabulary_path))
         end = np.array([end_id], "<i4").tobytes()
-        rows = [b"".join(map(parts.__getitem__, (t.as_py() or "").translate(BLANKS).split(" "))) + end for t in texts]
+        rows = [encoder.encode(t.as_py() or "") + end for t in texts]
         offsets = np.concatenate([[0], np.cumsum([len(r) // 4 for r in rows])]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), "<i4")))
 
