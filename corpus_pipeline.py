@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointerflow.llm import jobs, language, quality
+from pointerflow.llm import jobs, language, quality, shingle_join
 from pointerflow.plans.tables import read_table
 from pointerflow.sources.shared import shared_folder
 
@@ -37,7 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near copies."""
-    groups = jobs.similar_groups(docs)
+    groups = shingle_join.similar_groups(docs)
     return docs.join(groups.where(F.col("doc_id") == F.col("component_id")), "doc_id", "left_semi")
 
 

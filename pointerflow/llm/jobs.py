@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointerflow.llm import byte_bpe, fingerprints, language, licences, packing, quality, token_counts, url_rules
+from pointerflow.llm import (
+    byte_bpe, embedding_links, fingerprints, language, licences, packing, quality, shingle_join, token_counts, url_rules,
+)
 from pointerflow.llm.sampling import held_out
 from pointerflow.plans.tables import read_table
 from pointerflow.sources.shared import keep
@@ -121,12 +123,10 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
-
-
-def similar_groups(documents: DataFrame) -> DataFrame:
-    raise NotImplementedError
+    """Links between embeddings of one label whose cosine is at least 0.93, and the groups they form."""
+    return embedding_links.link(read_table(spark, data_dir, "embeddings"), 0.93)
 
 
 def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Groups of documents that share at least three quarters of their five-word shingles."""
+    return shingle_join.similar_groups(read_table(spark, data_dir, "documents"))
