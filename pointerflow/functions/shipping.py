@@ -17,14 +17,17 @@ def ship_by_value(*module_names: str) -> None:
 
 
 def per_process(key: Hashable, make: Callable[[], Any]) -> Any:
-    """``make()``, called once per Python process and ``key``.
+    """``make()``, called once per Python process and ``key`` as long as no other key is asked for.
 
     Shipped code arrives anew with every task, so its own globals don't
     outlive the task.  Costly values (a loaded vocabulary, a memo of known
     words) are kept in a module of their own, which the reused worker
-    process keeps between tasks.
+    process keeps between tasks.  Only the last value is kept, so that the
+    steps of a long job don't add up in memory.
     """
     kept = sys.modules.setdefault("_pointerflow_kept", types.ModuleType("_pointerflow_kept")).__dict__
-    if key not in kept:
-        kept[key] = make()
-    return kept[key]
+    if kept.get("key") != key:
+        kept.pop("value", None)
+        kept["value"] = make()
+        kept["key"] = key
+    return kept["value"]
