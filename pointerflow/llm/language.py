@@ -1,7 +1,7 @@
 """Language identification by sparse logistic regression on character n-grams.
 
 A document is the TF-IDF vector of the two- and three-letter sequences of
-its words, hashed to a fixed number of features.  Document frequencies come
+its text, hashed to a fixed number of features.  Document frequencies come
 from all training documents.  The multinomial regression is fitted on a
 bounded sample of them by follow-the-regularised-leader with L1 and L2
 penalties, which leaves most weights at zero.  A temperature, fitted on
@@ -20,26 +20,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointerflow.functions.shipping import per_process, ship_by_value
-from pointerflow.llm.memo import Memo
+from pointerflow.functions.shipping import ship_by_value
 from pointerflow.llm.sampling import spread_per
 
-FEATURES = 1 << 14
+FEATURE_BITS = 14
+FEATURES = 1 << FEATURE_BITS
 UNKNOWN = "und"
 
 
-def word_features(word: str) -> bytes:
-    """Feature numbers (16-bit) of the letter sequences of a word, its edges marked by blanks."""
-    padded = f" {word} "
-    grams = (padded[i:i + n] for n in (2, 3) for i in range(len(padded) - n + 1))
-    return np.array([zlib.crc32(g.encode("utf-8", "replace")) % FEATURES for g in grams], np.uint16).tobytes()
-
-
 def term_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Features that occur in a whole text, and how often."""
-    words = per_process("letter sequences", lambda: Memo(word_features, limit=250_000))
-    found = np.frombuffer(b"".join(map(words.__getitem__, (text or "").lower().split())), np.uint16)
-    counts = np.bincount(found, minlength=FEATURES)
+    """Features that occur in a whole text, and how often: its hashed two- and three-letter sequences."""
+    letters = np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le", "replace"), np.uint32)
+    letters = np.maximum(letters, 32)  # line breaks and tabs count as blanks
+    pairs = letters[:-1] * np.uint32(0x9E3779B1) + letters[1:] * np.uint32(0x85EBCA77)
+    triples = pairs[:-1] * np.uint32(0xC2B2AE3D) + letters[2:] * np.uint32(0x27D4EB2F)
+    counts = np.bincount(np.concatenate([pairs, triples]) >> np.uint32(32 - FEATURE_BITS), minlength=FEATURES)
     present = np.flatnonzero(counts)
     return present, counts[present]
 

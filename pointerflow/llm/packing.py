@@ -14,7 +14,9 @@ but their length, so workers fill sequences independently of each other:
 
 from __future__ import annotations
 
+import struct
 import zlib
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -37,16 +39,22 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._words = Memo(self._encode)
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self._whole, self._bare = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        for tokenizer in (self._whole, self._bare):
+            tokenizer.no_padding()
+            tokenizer.no_truncation()
+        # Words in lower case need neither normalising nor splitting.
+        self._bare.normalizer = None
+        self._bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._words = Memo(lambda word: self._ids(self._bare, word))
         self._parts = Memo(self._part)
 
-    def _encode(self, part: str) -> bytes:
-        return np.array(self._tokenizer.encode(part, add_special_tokens=False).ids, "<i4").tobytes()
+    @staticmethod
+    def _ids(tokenizer: Any, text: str) -> bytes:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}i", *ids)
 
     def _part(self, part: str) -> bytes:
         # Most new parts are known words in another case or before a full stop or comma.
@@ -54,7 +62,7 @@ class WordEncoder:
         if word.isalpha() and max(word) <= "\u00ff":
             end = part[len(word):]
             return self._words[word.lower()] + (self._words[end] if end else b"")
-        return self._encode(part)
+        return self._ids(self._whole, part)
 
     def encode(self, text: str) -> bytes:
         parts = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")

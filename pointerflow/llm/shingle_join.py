@@ -97,6 +97,12 @@ def most_different(total: int) -> int:
     return (OF_ALL - COMMON) * total // (OF_ALL + COMMON)
 
 
+def are_similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """True if two sets have enough of their hashes in common."""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return OF_ALL * common >= COMMON * (len(a) + len(b) - common)
+
+
 def part_keys(hashes: np.ndarray) -> np.ndarray:
     """Keys that two similar but different sets have in common: band of sizes, part and its parity.
 
@@ -107,14 +113,16 @@ def part_keys(hashes: np.ndarray) -> np.ndarray:
     if size < OF_ALL // COMMON + 2:
         return np.array([], np.int64)  # so small a set is similar to equal ones only
     for band in {size.bit_length(), (size * OF_ALL // COMMON).bit_length()}:
+        # Small tables are filled several times, each time with other places for the hashes.
         parts = max(2, (1 << band) // 8)
-        for seed in range(max(1, MIN_PARTS // parts)):
-            mixed = mix(hashes + np.uint64(seed))
-            part = (mixed >> np.uint64(40)) % np.uint64(parts)
-            order = np.argsort(part)
-            part, starts = np.unique(part[order], return_index=True)
-            parity = np.bitwise_xor.reduceat(mixed[order], starts)
-            keys.append(mix(parity + part * np.uint64(64 * 64) + np.uint64(seed * 64 + band)))
+        tables = np.arange(max(1, MIN_PARTS // parts), dtype=np.uint64)[:, None]
+        mixed = mix(hashes + tables)
+        part = ((mixed >> np.uint64(40)) % np.uint64(parts) + tables * np.uint64(parts)).ravel()
+        order = np.argsort(part)
+        part = part[order]
+        starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
+        parity = np.bitwise_xor.reduceat(mixed.ravel()[order], starts)
+        keys.append(mix(parity + part[starts] * np.uint64(64) + np.uint64(band)))
     return np.concatenate(keys).view(np.int64)
 
 
@@ -205,9 +213,7 @@ def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
             text_a = text_a.as_py()
             if text_a != last or left is None:
                 last, left = text_a, shingles(text_a)
-            right = shingles(text_b.as_py())
-            common = len(np.intersect1d(left, right, assume_unique=True))
-            found.append(OF_ALL * common >= COMMON * (len(left) + len(right) - common))
+            found.append(are_similar(left, shingles(text_b.as_py())))
         return pa.array(found, pa.bool_())
 
     texts = [documents.select(F.col("doc_id").alias(side), F.col("text").alias("text_" + side)) for side in ("a", "b")]
@@ -215,37 +221,41 @@ def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
         .where(F.arrow_udf(similar, "boolean")("text_a", "text_b")).select("a", "b")
 
 
-def across_groups(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of different components among the ``members`` (key, id, component_id) of large groups.
-
-    Bit sketches are compared in blocks, so a group of any size is spread
-    over many tasks and only possible pairs leave them.
+def link_across(group: pd.DataFrame) -> pd.DataFrame:
+    """Links ``a, b`` that join different components of two blocks of texts, one for each two that meet."""
+    sets = [shingles(text) for text in group["text"]]
+    group = group.assign(size=[len(s) for s in sets], place=range(len(sets))).sort_values("size", ignore_index=True)
+    sets, sizes = [sets[i] for i in group["place"]], group["size"].to_numpy()
+    bits = [np.frombuffer(bit_sketch(s), np.uint64) for s in sets]
+    width = min(map(len, bits))
+    sketches = np.stack([np.bitwise_xor.reduce(b.reshape(-1, width), axis=0) for b in bits])
+    ids, parts, links = group["id"].to_numpy(), group["component_id"].to_numpy().copy(), []
+    for at in range(len(group) - 1):
+        end = np.searchsorted(sizes, sizes[at] * OF_ALL // COMMON, "right")
+        distance = np.bitwise_count(sketches[at + 1:end] ^ sketches[at]).sum(axis=1)
+        for other in at + 1 + np.flatnonzero(distance <= most_different(sizes[at + 1:end] + sizes[at])):
+            if parts[at] != parts[other] and are_similar(sets[at], sets[other]):
+                links.append((ids[at], ids[other]))
+                parts[parts == parts[other]] = parts[at]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def across_groups(members: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links between different components among the ``members`` (key, id, component_id) of large groups.
+
+    Texts are compared in blocks, so a group of any size is spread over
+    many tasks.
     """
     mixed = members.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), F.min("component_id").alias("low"), F.max("component_id").alias("high"),
-    ).where("low <> high").withColumn("blocks", F.ceil(F.col("n") / BLOCK))
-    cut = members.join(mixed.select("key", "blocks"), "key").join(sets.select("id", "size", "sketch"), "id") \
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    ).where("low <> high").select("key", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    texts = documents.select(F.col("doc_id").alias("id"), "text")
+    cut = members.join(mixed, "key").join(texts, "id").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
     # A block meets itself and every other one once.
     spread = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).select(
         "key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-        "id", "component_id", "size", "sketch")
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("size", ignore_index=True)
-        sizes, parts = group["size"].to_numpy(), group["component_id"].to_numpy()
-        width = min(map(len, group["sketch"]))
-        sketches = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width // 8), axis=0)
-                             for s in group["sketch"]])
-        found = []
-        for at in range(len(group) - 1):
-            end = np.searchsorted(sizes, sizes[at] * OF_ALL // COMMON, "right")
-            distance = np.bitwise_count(sketches[at + 1:end] ^ sketches[at]).sum(axis=1)
-            near = (distance <= most_different(sizes[at + 1:end] + sizes[at])) & (parts[at + 1:end] != parts[at])
-            found += [(group["id"][at], group["id"][at + 1 + i]) for i in np.flatnonzero(near)]
-        return pd.DataFrame([(min(p), max(p)) for p in found], columns=["a", "b"], dtype="int64")
-
-    return spread.groupBy("key", "i", "j").applyInPandas(compare, "a bigint, b bigint").distinct()
+        "id", "component_id", "text")
+    return spread.groupBy("key", "i", "j").applyInPandas(link_across, "a bigint, b bigint").distinct()
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
@@ -268,9 +278,9 @@ def similar_groups(documents: DataFrame) -> DataFrame:
 
     large = candidates.where("b is null").select("key", F.col("a").alias("id")).join(found, "id", "left") \
         .withColumn("component_id", F.coalesce("component_id", "id"))
-    further = keep(across_groups(large, sets).join(pairs, ["a", "b"], "left_anti"))
+    further = keep(across_groups(large, documents))
     if not further.isEmpty():
-        found = components(links.union(verified(further, documents)))
+        found = components(links.union(further))
 
     whole = copies.join(found, "id", "left").select("size", "digest", F.coalesce("component_id", "id").alias("found"))
     return described.select("doc_id", "size", "digest").join(whole, ["size", "digest"], "left").select(
