@@ -24,8 +24,16 @@ JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def value_text(value: Column | str = "value") -> Column:
-    """The message value bytes as UTF-8 text."""
-    return F.col(value).cast("string") if isinstance(value, str) else value.cast("string")
+    """The text of a value that is UTF-8 and exactly one JSON value, else null.
+
+    Spark's parsers ignore what follows the first value.  A flat object
+    that ends with its brace has nothing after it; other text must also
+    parse inside an array and inside an object, which trailing text breaks.
+    """
+    text = (F.col(value) if isinstance(value, str) else value).cast("string")
+    inside = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))) for a, b in (("[", "]"), ('{"v":', "}"))]
+    single = text.rlike(r"^\s*\{[^{}]*\}\s*$") | (inside[0].isNotNull() & inside[1].isNotNull())
+    return F.when(F.is_valid_utf8(text) & single, text)
 
 
 def decode_position_value(value: Column | str = "value") -> Column:

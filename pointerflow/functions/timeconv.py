@@ -16,30 +16,39 @@ MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
 
 
+# Times that a timestamp column can hold: the years 1 to 9999.
+MIN_MS, MAX_MS = -62_135_596_800_000, 253_402_300_799_999
+# Wall times without zone are counted from here, so no zone's clock changes matter.
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def _held(ms: Column) -> Column:
+    """Epoch milliseconds, or null where no timestamp can hold them."""
+    return F.when(ms.between(MIN_MS, MAX_MS), ms)
+
+
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def instant_from_millis(ms: Column | str) -> Column:
-    """Epoch milliseconds as a TIMESTAMP (an instant)."""
-    return F.timestamp_millis(_c(ms))
+    """Epoch milliseconds as a TIMESTAMP (an instant); null outside the years 1 to 9999."""
+    return F.timestamp_millis(_held(_c(ms)))
 
 
 def utc_ntz_from_millis(ms: Column | str) -> Column:
-    """Epoch milliseconds as a TIMESTAMP_NTZ holding UTC wall time."""
-    local = instant_from_millis(ms).cast("timestamp_ntz")
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)
+    """Epoch milliseconds as a TIMESTAMP_NTZ holding UTC wall time; null outside the years 1 to 9999."""
+    return F.timestamp_add("MILLISECOND", _held(_c(ms)), F.expr(EPOCH))
 
 
 def utc_ntz_from_instant(ts: Column | str) -> Column:
     """A TIMESTAMP (instant) as a TIMESTAMP_NTZ holding UTC wall time."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _c(ts).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(ts)), F.expr(EPOCH))
 
 
 def millis_from_utc_ntz(ntz: Column | str) -> Column:
     """A TIMESTAMP_NTZ read as UTC wall time, in epoch milliseconds (floor)."""
-    local = F.convert_timezone(F.lit("UTC"), F.current_timezone(), _c(ntz))
-    return F.unix_millis(local.cast("timestamp"))
+    return F.floor(F.timestamp_diff("MICROSECOND", F.expr(EPOCH), _c(ntz)) / F.lit(1000)).cast("bigint")
 
 
 def millis_from_instant(ts: Column | str) -> Column:
@@ -48,8 +57,8 @@ def millis_from_instant(ts: Column | str) -> Column:
 
 
 def floor_millis(ms: Column | str, unit_ms: int) -> Column:
-    """Epoch milliseconds rounded down to a multiple of ``unit_ms``."""
-    return (F.floor(_c(ms) / F.lit(unit_ms)) * F.lit(unit_ms)).cast("bigint")
+    """Epoch milliseconds rounded down to a multiple of ``unit_ms`` (null if that exceeds 64 bits)."""
+    return F.try_subtract(_c(ms), F.pmod(_c(ms), F.lit(unit_ms).cast("bigint")))
 
 
 def truncate_to_instant(ms: Column | str, unit_ms: int) -> Column:
@@ -58,8 +67,8 @@ def truncate_to_instant(ms: Column | str, unit_ms: int) -> Column:
 
 
 def utc_date_from_millis(ms: Column | str) -> Column:
-    """The UTC calendar date of epoch milliseconds."""
-    return F.date_from_unix_date(F.floor(_c(ms) / F.lit(MS_PER_DAY)).cast("int"))
+    """The UTC calendar date of epoch milliseconds; null outside the years 1 to 9999."""
+    return F.date_from_unix_date(F.floor(_held(_c(ms)) / F.lit(MS_PER_DAY)).cast("int"))
 
 
 def utc_date_from_ntz(ntz: Column | str) -> Column:

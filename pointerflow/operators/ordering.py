@@ -40,9 +40,6 @@ _RN = "_rn"
 CHUNK_CONF = "pointerflow.chunk.seconds"
 TARGET_CONF = "pointerflow.chunk.target_rows"
 
-# Largest number of bursting streams given their own chunk width.
-HOT_STREAMS = 1000
-
 
 def chunk_width(chunk_seconds: int | None = None) -> int:
     """Chunk width in seconds: the argument, else the session setting ``pointerflow.chunk.seconds``.
@@ -73,14 +70,13 @@ def target_rows() -> int:
 
 def chunk_widths(df: DataFrame, keys: Sequence[str], arrival: str = "arrival",
                  chunk_seconds: int | None = None) -> DataFrame:
-    """Finer chunk widths (``_width_us``) for the streams that burst, at most ``HOT_STREAMS`` rows.
+    """Finer chunk widths (``_width_us``) for the streams that burst.
 
     Each stream's peak is its largest number of rows in one default-width
     chunk, from a partial aggregate.  A stream whose peak exceeds the
     target gets ``width * target / peak`` (at least a millisecond), so its
-    busiest chunk holds about the target number of rows.  The table is
-    capped at the ``HOT_STREAMS`` busiest streams, which bounds what is
-    broadcast; other streams keep the default width.
+    busiest chunk holds about the target number of rows.  Other streams
+    keep the default width.
     """
     keys = list(keys)
     base_us = chunk_width(chunk_seconds) * 1_000_000
@@ -89,8 +85,7 @@ def chunk_widths(df: DataFrame, keys: Sequence[str], arrival: str = "arrival",
         F.count(F.lit(1)).alias("_rows"))
     peaks = per_chunk.groupBy(*keys).agg(F.max("_rows").alias("_peak")).where(F.col("_peak") > target)
     finer = F.greatest(F.lit(1000), F.floor(F.lit(float(base_us)) * F.lit(float(target)) / F.col("_peak")))
-    return peaks.orderBy(F.col("_peak").desc()).limit(HOT_STREAMS).select(
-        *keys, finer.cast("bigint").alias("_width_us"))
+    return peaks.select(*keys, finer.cast("bigint").alias("_width_us"))
 
 
 def with_chunks(df: DataFrame, keys: Sequence[str], arrival: str = "arrival",
@@ -105,7 +100,7 @@ def with_chunks(df: DataFrame, keys: Sequence[str], arrival: str = "arrival",
     base_us = chunk_width(chunk_seconds) * 1_000_000
     widths = chunk_widths(df, keys, arrival, chunk_seconds)
     if keys:
-        data = _join_carry(df, F.broadcast(widths), keys)
+        data = _join_carry(df, widths, keys)
         width = F.coalesce(F.col("_width_us"), F.lit(base_us))
     else:
         data = df

@@ -256,17 +256,8 @@ def gesture_confidence_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-
 def approx_template_distances_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coarse-to-fine warping distance of every trajectory to every default template.
-
-    Also reports the exact distance, so the approximation error can be
-    inspected per pair.
-    """
-    tset = tpl.default_template_set()
-    traj = tables.reuse(gestures.sliding_trajectories(tables.ordered_points(spark, data_dir)))
-    approx = gestures.approx_template_distances(traj, tset).select("stream", "partition", "offset",
-                                                                   "gesture", "distance")
-    exact = gestures.template_distances(gestures.with_scores(traj, tset), tset).select(
-        "partition", "offset", "gesture", F.col("distance").alias("exact_distance"))
-    return approx.join(exact, ["partition", "offset", "gesture"])
+    """Coarse-to-fine warping distance of every trajectory to every default template."""
+    traj = gestures.sliding_trajectories(tables.ordered_points(spark, data_dir))
+    return gestures.approx_template_distances(traj, tpl.default_template_set()).select(
+        "stream", "partition", "offset", "gesture", "distance")

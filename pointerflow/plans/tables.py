@@ -51,15 +51,13 @@ def valid_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordered_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid positions for order-dependent jobs, with their chunk numbers, kept for reuse.
+    """Valid positions for order-dependent jobs, with their chunk numbers.
 
-    Their plans read the points in several branches (the chunk windows and
-    the chunk carries); keeping the decoded, narrowed rows spares repeated
-    scans and JSON decoding of the topic, and the chunk numbers (with the
-    burst check behind them) are computed once per job from the kept rows.
+    Nothing is cached: a later job on the same folder sees the records that
+    have arrived since.
     """
     cols = ["stream", "key", "partition", "offset", "arrival", "timestamp", "x", "y"]
-    points = reuse(valid_points(spark, data_dir).select(*cols))
+    points = valid_points(spark, data_dir).select(*cols)
     return ordering.with_chunks(points, ["stream"])
 
 

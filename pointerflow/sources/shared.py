@@ -26,6 +26,19 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if a file or folder is there, in whatever file system ``path`` names."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` is a single file, in whatever file system it names."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(location) and files.getFileStatus(location).isFile()
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder and go on from there.
 

@@ -29,24 +29,25 @@ def circle_points() -> np.ndarray:
     return np.column_stack((100 * np.cos(t), 100 * np.sin(t)))
 
 
+def trace(corners: list[tuple[float, float]], per_side: int) -> np.ndarray:
+    """Points evenly spaced along a line through ``corners``, ``per_side`` from each corner to the next.
+
+    The last corner only ends the last side and isn't a point itself.
+    """
+    ends = np.array(corners, float)
+    shares = np.arange(per_side)[:, None]
+    return np.concatenate([a + (b - a) * shares / per_side for a, b in zip(ends, ends[1:])])
+
+
 def square_points() -> np.ndarray:
     """A 100 px square traced clockwise in screen coordinates, 25 points per side, from (0, 0)."""
-    side, size = 25, 100.0
-    pts = []
-    pts += [[i * size / side, 0.0] for i in range(side)]            # top, left to right
-    pts += [[size, i * size / side] for i in range(side)]           # right, downwards
-    pts += [[size - i * size / side, size] for i in range(side)]    # bottom, right to left
-    pts += [[0.0, size - i * size / side] for i in range(side)]     # left, upwards
-    return np.array(pts)
+    return trace([(0, 0), (100, 0), (100, 100), (0, 100), (0, 0)], 25)
 
 
 def zigzag_points() -> np.ndarray:
-    """Four 100 px high teeth over 100 px: valley, peak, valley for each tooth (12 points)."""
-    size, teeth = 100.0, 4
-    pts = []
-    for i in range(teeth):
-        pts += [[i * size / teeth, 0.0], [(i + 0.5) * size / teeth, size], [(i + 1) * size / teeth, 0.0]]
-    return np.array(pts)
+    """Four teeth, 25 px wide and 100 px high, each drawn from valley over peak to valley (12 points)."""
+    tooth = np.array([(0, 0), (12.5, 100), (25, 0)])
+    return np.concatenate([tooth + (left, 0) for left in (0, 25, 50, 75)])
 
 
 # Default templates in priority order: circle 0, square 1, zigzag 2.

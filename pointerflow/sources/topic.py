@@ -15,6 +15,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from pointerflow.sources.shared import is_file
+
 TOPIC_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
@@ -72,7 +74,7 @@ def read_topic_stream(
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
-    if os.path.isfile(path):
+    if is_file(spark, path):
         # A file stream watches a folder: watch the file's folder, for this file only.
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)

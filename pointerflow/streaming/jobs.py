@@ -21,6 +21,7 @@ from pointerflow import settings
 from pointerflow.functions import codec, timeconv
 from pointerflow.functions.dtw import TemplateSet
 from pointerflow.operators import gestures, paths, positions, stats
+from pointerflow.sources.shared import path_exists
 from pointerflow.streaming import runtime, state
 
 DECODED_SCHEMA = T.StructType([
@@ -285,8 +286,7 @@ EVENT_SCHEMA = T.StructType([
 def gesture_event_sink(output: str, publish: str | None):
     """foreachBatch function: store a micro-batch's gesture events and publish them as topic records.
 
-    Rows are appended with their batch id; a batch replayed after a
-    restart repeats identical rows, which readers drop.
+    A batch replayed after a restart is neither stored nor published again.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -389,7 +389,7 @@ def late_positions(spark: SparkSession, raw: DataFrame, checkpoint: str, output:
         schema = T.StructType([T.StructField("max_ts", T.LongType()),
                                T.StructField(runtime.BATCH_COL, T.LongType())])
         carried = None
-        if os.path.isdir(max_dir) or "://" in max_dir:
+        if path_exists(sess, max_dir):
             earlier = sess.read.schema(schema).parquet(max_dir).where(F.col(runtime.BATCH_COL) < batch_id)
             carried = earlier.agg(F.max("max_ts")).scalar()
         batch = batch.persist()
@@ -415,21 +415,19 @@ SNAPSHOT_SCHEMA = T.StructType([
 
 
 def snapshots(spark: SparkSession, raw: DataFrame, checkpoint: str, output: str,
-              latest: int = settings.LATEST_POINTS, cell: int = settings.CELL_PX,
+              cell: int = settings.CELL_PX,
               interval: str | None = None) -> DataFrame:
     """Live dashboard figures: for each tick (micro-batch), per stream, the points that arrived since.
 
-    Every tick keeps each stream's newest ``latest`` points, then writes
-    the point count, mean position and distance travelled within the tick
-    (``summary``), the heatmap (``heatmap``) and the trajectory
-    (``trajectory``).  ``interval`` sets a processing-time trigger for a
+    Every tick writes the point count, mean position and distance travelled
+    within the tick (``summary``), the heatmap (``heatmap``) and the
+    trajectory (``trajectory``) of all its valid points.  ``interval`` sets a processing-time trigger for a
     long-running dashboard; without it, the data available now is
     processed and the job stops.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        valid = positions.valid_positions(batch)
-        recent = paths.latest_points(valid, latest).drop("rank").persist()
+        recent = positions.valid_positions(batch).persist()
         summary = stats.position_summary(recent).join(
             paths.path_length(recent).select("stream", "distance"), "stream"
         ).withColumn("tick", F.lit(batch_id).cast("bigint"))

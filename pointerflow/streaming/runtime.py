@@ -1,9 +1,8 @@
 """Running streaming jobs: state locations, triggers and idempotent sinks.
 
 Every streaming job keeps its checkpoint and its output under one state
-root: ``spark.checkpoint.dir`` when the session sets it (on a cluster, a
-shared folder), else the SparkContext checkpoint directory, else the SQL
-warehouse.  Below the root, paths name the package version (state written
+root, the folder that the driver and all executors share (see
+:mod:`pointerflow.sources.shared`).  Below the root, paths name the package version (state written
 by an incompatible release is never resumed), a namespace (the session
 setting ``pointerflow.state.namespace``, ``default`` unless set, to keep
 separate deployments apart), the job, and a digest of the source location,
@@ -17,8 +16,8 @@ Two sink styles are used:
   appends its changed rows tagged with the batch id, and readers take each
   key's rows from the latest batch that changed it.
 
-Nothing is overwritten or deleted.  A micro-batch replayed after a restart
-produces the same rows again; readers drop those exact repeats.
+Nothing is overwritten or deleted.  Each micro-batch has a folder of its
+own, and one replayed after a restart finds it written and adds nothing.
 """
 
 from __future__ import annotations
@@ -33,19 +32,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pointerflow import __version__
+from pointerflow.sources.shared import path_exists, shared_folder
 
 BATCH_COL = "batch"
 
 
 def state_root(spark: SparkSession) -> str:
     """Folder that holds checkpoints and outputs of streaming jobs."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    context_dir = spark.sparkContext.getCheckpointDir()
-    if context_dir:
-        return context_dir
-    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "pointerflow-state")
+    return shared_folder(spark)
 
 
 NAMESPACE_CONF = "pointerflow.state.namespace"
@@ -70,9 +64,10 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Append a micro-batch's rows to ``path``, tagged with the batch id (never overwriting)."""
-    rows.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).write.mode("append") \
-        .partitionBy(BATCH_COL).parquet(path)
+    """Write a micro-batch's rows to its folder in ``path``, unless an earlier attempt has done so."""
+    folder = f"{path}/{BATCH_COL}={batch_id}"
+    if not path_exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+        rows.write.mode("append").parquet(folder)
 
 
 def update_log_sink(path: str) -> Callable[[DataFrame, int], None]:
@@ -88,7 +83,7 @@ def read_update_log(spark: SparkSession, path: str, keys: Sequence[str],
                     schema: T.StructType) -> DataFrame:
     """Current result of an update log: for each key, the rows of the latest batch that wrote it."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
-    if not os.path.isdir(path) and "://" not in path:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     log = spark.read.schema(full).parquet(path)
     w = Window.partitionBy(*keys)
@@ -102,7 +97,7 @@ def read_update_log(spark: SparkSession, path: str, keys: Sequence[str],
 
 def read_file_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Committed output of a file sink (files of unfinished batches are ignored)."""
-    if not os.path.isdir(path) and "://" not in path:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 

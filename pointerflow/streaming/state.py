@@ -169,6 +169,8 @@ def latest_points(n: int):
         if state.exists:
             old = pd.DataFrame(dict(zip(_LATEST_COLS, [list(v) for v in state.get])))
             pdf = pd.concat([old, pdf[_LATEST_COLS]], ignore_index=True)
+        # A late file may bring points older than those kept.
+        pdf = pdf.sort_values(["arrival_us", "partition", "offset"])
         keep = pdf[_LATEST_COLS].tail(n).reset_index(drop=True)
         state.update(tuple(keep[c].tolist() for c in _LATEST_COLS))
         out = keep.iloc[::-1].reset_index(drop=True)
