@@ -56,7 +56,8 @@ class ByteCodec:
         self._automaton.make_automaton()
         self._word = regex.compile(WORDS)
         self._specials = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        self._encoded = Memo(self._encode_part)
+        self._words = Memo(self._encode_words)
+        self._parts = Memo(self._encode_part)
 
         texts = {i: token.encode("latin-1") for token, i in ids.items()}
         texts |= {i: name.encode("utf-8") for name, i in special.items()}
@@ -96,6 +97,13 @@ class ByteCodec:
 
     def _encode_part(self, part: str) -> bytes:
         """Ids, as 32-bit integers, of a piece of text that starts and ends with a word."""
+        # Most new parts are a known word before a full stop or comma.
+        word = part.rstrip(".,")
+        if len(word) < len(part) and word.lstrip(" ").isalpha() and max(word) <= "\u00ff":
+            return self._words[word] + self._words[part[len(word):]]
+        return self._words[part]
+
+    def _encode_words(self, part: str) -> bytes:
         tokens = (
             token for word in self._word.findall(part)
             for token in self.encode_word(word.encode("utf-8", "replace").decode("latin-1"))
@@ -110,8 +118,8 @@ class ByteCodec:
                 found.append(np.array([self._special[segment]], np.int32).tobytes())
             elif segment:
                 first, *rest = WORD_START.split(segment)
-                found.append(self._encoded[first])
-                found.extend(map(self._encoded.__getitem__, [" " + part for part in rest]))
+                found.append(self._parts[first])
+                found.extend(map(self._parts.__getitem__, [" " + part for part in rest]))
         return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:

@@ -7,7 +7,7 @@ import math
 from pointerflow.functions.shipping import ship_by_value
 
 # Pairs remembered at once; the memo is emptied when it is full.
-MAX_PAIRS = 300_000
+MAX_PAIRS = 800_000
 
 
 class MergeRules:
@@ -25,12 +25,16 @@ class MergeRules:
 
     def merged(self, text: str) -> list[str]:
         """Tokens of a short text by replaying the merges one by one."""
-        parts = list(text)
-        while len(parts) > 1:
-            rank, at = min((self._ranks.get(pair, math.inf), i) for i, pair in enumerate(zip(parts, parts[1:])))
-            if rank == math.inf:
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        parts, rank_of = list(text), self._ranks.get
+        ranks = [rank_of(pair, math.inf) for pair in zip(parts, parts[1:])]
+        while ranks and (lowest := min(ranks)) < math.inf:
+            at = ranks.index(lowest)
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            # Only the pairs with the new token have changed.
+            for i in (at - 1, at):
+                if 0 <= i < len(ranks):
+                    ranks[i] = rank_of((parts[i], parts[i + 1]), math.inf)
         return parts
 
     def compatible(self, left: str, right: str) -> bool:

@@ -97,16 +97,18 @@ def cut(ids: Column, capacity: int = CAPACITY) -> Column:
     """Pieces of each document with their start, length and the CRC-32 of their ids."""
 
     def pieces(documents: pa.Array) -> pa.Array:
-        rows = []
-        for document in documents:
-            values, start, found = np.asarray(document.values, "<i4"), 0, []
-            for length in cut_lengths(len(values), capacity):
-                crc = zlib.crc32(values[start:start + length].tobytes())
-                found.append({"start": start, "length": length, "ids_crc32": crc, "doc_tokens": len(values)})
-                start += length
-            rows.append(found)
-        fields = [(name, pa.int64()) for name in ("start", "length", "ids_crc32", "doc_tokens")]
-        return pa.array(rows, pa.list_(pa.struct(fields)))
+        values, at = memoryview(documents.flatten().to_numpy(zero_copy_only=False).astype("<i4")), 0
+        rows, ends = [], [0]
+        for tokens in documents.value_lengths().fill_null(0).to_pylist():
+            start = 0
+            for length in cut_lengths(tokens, capacity):
+                rows.append((start, length, zlib.crc32(values[at:at + length]), tokens))
+                start, at = start + length, at + length
+            ends.append(len(rows))
+        columns = np.array(rows, np.int64).reshape(-1, 4).T
+        names = ["start", "length", "ids_crc32", "doc_tokens"]
+        found = pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)
 
     return F.arrow_udf(pieces, PIECES)(ids)
 
