@@ -47,7 +47,9 @@ def is_valid() -> F.Column:
 
 def valid_positions(decoded: DataFrame) -> DataFrame:
     """Decoded positions whose timestamp, x and y are all usable."""
-    return decoded.where(is_valid())
+    # A null value decodes to nulls; saying so lets the scan skip it.
+    present = F.col("value").isNotNull() if "value" in decoded.columns else F.lit(True)
+    return decoded.where(present & is_valid())
 
 
 def rejected_positions(decoded: DataFrame) -> DataFrame:
