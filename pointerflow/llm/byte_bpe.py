@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import re
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -48,15 +49,19 @@ class ByteCodec:
         import ahocorasick
         import regex
 
-        self._ids, self._special = ids, special
-        self._rules = MergeRules(ranks)
+        self._id_bytes = {token: np.array([i], np.int32).tobytes() for token, i in (ids | special).items()}
+        self._compatible = MergeRules(ranks).compatible
+        # The longest other token that each token begins with.
+        self._shorter = {
+            token: next((token[:n] for n in range(len(token) - 1, 0, -1) if token[:n] in ids), "") for token in ids
+        }
         self._automaton = ahocorasick.Automaton()
         for token in ids:
             self._automaton.add_word(token, token)
         self._automaton.make_automaton()
         self._word = regex.compile(WORDS)
         self._specials = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        self._words = Memo(self._encode_words)
+        self._words = Memo(self._encode_word)
         self._parts = Memo(self._encode_part)
 
         texts = {i: token.encode("latin-1") for token, i in ids.items()}
@@ -65,57 +70,54 @@ class ByteCodec:
         self._buffer = np.frombuffer(b"".join(tokens), np.uint8)
         self._offsets = np.concatenate([[0], np.cumsum([len(t) for t in tokens])]).astype(np.int64)
 
-    def _shorter(self, token: str) -> str:
-        """The longest token that begins ``token``, itself excluded; empty if there is none."""
-        return next((token[:n] for n in range(len(token) - 1, 0, -1) if token[:n] in self._ids), "")
-
     def encode_word(self, word: str) -> list[str]:
         """Tokens of one word, given as Latin-1 text of its bytes."""
-        longest = [""] * len(word)
-        for end, token in self._automaton.iter(word):
-            start = end + 1 - len(token)
-            if len(token) > len(longest[start]):
-                longest[start] = token
-        tokens: list[str] = []
-        at, given_up, token = 0, set(), longest[0]
+        longest, compatible = self._automaton.iter_long, self._compatible
+        tokens = [token for _, token in longest(word)]
+        pairs = zip(["", *tokens], tokens)
+        fitting = len(list(takewhile(compatible.__getitem__, pairs)))
+        if fitting == len(tokens):
+            return tokens
+        # Go on from the first token that doesn't fit the one before it.
+        token = tokens[fitting]
+        del tokens[fitting:]
+        at, given_up = sum(map(len, tokens)), set()
+        last = tokens[-1] if tokens else ""
         while at < len(word):
-            last = tokens[-1] if tokens else ""
-            while token and (at + len(token) in given_up or not self._rules.compatible(last, token)):
-                token = self._shorter(token)
+            while token and (at + len(token) in given_up or not compatible[last, token]):
+                token = self._shorter[token]
             if token:
                 tokens.append(token)
                 at += len(token)
-                token = longest[at] if at < len(word) else ""
+                last, token = token, next(longest(word, at))[1] if at < len(word) else ""
             elif tokens:
                 given_up.add(at)
                 token = tokens.pop()
                 at -= len(token)
-                token = self._shorter(token)
+                last, token = tokens[-1] if tokens else "", self._shorter[token]
             else:
                 raise ValueError(f"the vocabulary can't spell {word!r}")
         return tokens
 
+    def _encode_word(self, word: str) -> bytes:
+        tokens = self.encode_word(word.encode("utf-8", "replace").decode("latin-1"))
+        return b"".join(map(self._id_bytes.__getitem__, tokens))
+
     def _encode_part(self, part: str) -> bytes:
         """Ids, as 32-bit integers, of a piece of text that starts and ends with a word."""
-        # Most new parts are a known word before a full stop or comma.
+        # Most new parts are one word, alone or before a full stop or comma.
         word = part.rstrip(".,")
-        if len(word) < len(part) and word.lstrip(" ").isalpha() and max(word) <= "\u00ff":
-            return self._words[word] + self._words[part[len(word):]]
-        return self._words[part]
-
-    def _encode_words(self, part: str) -> bytes:
-        tokens = (
-            token for word in self._word.findall(part)
-            for token in self.encode_word(word.encode("utf-8", "replace").decode("latin-1"))
-        )
-        return np.array([self._ids[token] for token in tokens], np.int32).tobytes()
+        if word.lstrip(" ").isalpha() and max(word) <= "\u00ff":
+            end = part[len(word):]
+            return self._words[word] + self._words[end] if end else self._words[word]
+        return b"".join(map(self._words.__getitem__, self._word.findall(part)))
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text. The names of special tokens in it become these tokens."""
         found = []
         for i, segment in enumerate(self._specials.split(text) if self._specials else [text]):
             if i % 2:
-                found.append(np.array([self._special[segment]], np.int32).tobytes())
+                found.append(self._id_bytes[segment])
             elif segment:
                 first, *rest = WORD_START.split(segment)
                 found.append(self._parts[first])

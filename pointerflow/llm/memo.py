@@ -16,11 +16,11 @@ class Memo(dict):
     Keys over ``longest`` characters are rarely met again and aren't kept.
     """
 
-    def __init__(self, make: Callable[[str], Any], limit: int = 600_000, longest: int = 64):
+    def __init__(self, make: Callable[[Any], Any], limit: int = 600_000, longest: int = 64):
         super().__init__()
         self._make, self._limit, self._longest = make, limit, longest
 
-    def __missing__(self, key: str) -> Any:
+    def __missing__(self, key: Any) -> Any:
         value = self._make(key)
         if len(key) <= self._longest:
             if len(self) >= self._limit:

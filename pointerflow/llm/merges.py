@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from pointerflow.functions.shipping import ship_by_value
+from pointerflow.llm.memo import Memo
 
 # Pairs remembered at once; the memo is emptied when it is full.
 MAX_PAIRS = 800_000
@@ -16,12 +17,13 @@ class MergeRules:
     A row of tokens is the exact encoding of its text if each pair of
     neighbours is *compatible*: encoding the two tokens' text gives the two
     tokens again.  Encoders can therefore check pairs instead of replaying
-    merges.  The table of compatible pairs is filled as pairs are met.
+    merges.  The table ``compatible[left, right]`` is filled as pairs are met;
+    an empty ``left`` asks whether ``right`` can begin a text.
     """
 
     def __init__(self, ranks: dict[tuple[str, str], float]):
         self._ranks = ranks
-        self._compatible: dict[tuple[str, str], bool] = {}
+        self.compatible = Memo(self._stays, MAX_PAIRS)
 
     def merged(self, text: str) -> list[str]:
         """Tokens of a short text by replaying the merges one by one."""
@@ -37,15 +39,8 @@ class MergeRules:
                     ranks[i] = rank_of((parts[i], parts[i + 1]), math.inf)
         return parts
 
-    def compatible(self, left: str, right: str) -> bool:
-        """True if ``right`` can follow ``left`` (or begin a text, where ``left`` is empty)."""
-        pair = (left, right)
-        known = self._compatible.get(pair)
-        if known is None:
-            if len(self._compatible) >= MAX_PAIRS:
-                self._compatible.clear()
-            known = self._compatible[pair] = self.merged(left + right) == ([left, right] if left else [right])
-        return known
+    def _stays(self, pair: tuple[str, str]) -> bool:
+        return self.merged("".join(pair)) == [token for token in pair if token]
 
 
 ship_by_value(__name__)

@@ -64,7 +64,7 @@ class CountingTransducer:
         """
         for start in range(max(0, end - self._longest), end):
             token = word[start:end]
-            if token in self._pieces and self._rules.compatible(self._lasts[path[start]], token):
+            if token in self._pieces and self._rules.compatible[self._lasts[path[start]], token]:
                 return self._counts[path[start]] + 1, token
         # Characters without a token are spelled in UTF-8, a token for each byte.
         return self._counts[path[end - 1]] + len(word[end - 1].encode("utf-8", "replace")), word[end - 1]
