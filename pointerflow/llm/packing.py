@@ -14,9 +14,8 @@ but their length, so workers fill sequences independently of each other:
 
 from __future__ import annotations
 
-import struct
 import zlib
-from typing import Any
+from array import array
 
 import numpy as np
 import pandas as pd
@@ -25,10 +24,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointerflow.functions.shipping import per_process, ship_by_value
+from pointerflow.llm.byte_bpe import byte_of_symbol
 from pointerflow.llm.memo import Memo
 
 CAPACITY = 4096
 PIECES = "array<struct<start: bigint, length: bigint, ids_crc32: bigint, doc_tokens: bigint>>"
+# The symbol that stands for each byte in a byte-level vocabulary.
+SYMBOLS = {byte: symbol for symbol, byte in byte_of_symbol().items()}
 
 
 class WordEncoder:
@@ -39,30 +41,27 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer, pre_tokenizers
-
-        self._whole, self._bare = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        for tokenizer in (self._whole, self._bare):
-            tokenizer.no_padding()
-            tokenizer.no_truncation()
-        # Words in lower case need neither normalising nor splitting.
-        self._bare.normalizer = None
-        self._bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._words = Memo(lambda word: self._ids(self._bare, word))
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        self._merge = self._tokenizer.model.tokenize
+        self._words = Memo(self._word)
         self._parts = Memo(self._part)
 
-    @staticmethod
-    def _ids(tokenizer: Any, text: str) -> bytes:
-        ids = tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}i", *ids)
+    def _word(self, word: str) -> bytes:
+        """Ids of a word in lower-case letters, which needs neither normalising nor splitting."""
+        symbols = word if word.isascii() else word.encode().decode("latin-1").translate(SYMBOLS)
+        return array("i", [token.id for token in self._merge(symbols)]).tobytes()
 
     def _part(self, part: str) -> bytes:
         # Most new parts are known words in another case or before a full stop or comma.
         word = part.rstrip(".,")
         if word.isalpha() and max(word) <= "\u00ff":
-            end = part[len(word):]
-            return self._words[word.lower()] + (self._words[end] if end else b"")
-        return self._ids(self._whole, part)
+            ids, end = self._words[word.lower()], part[len(word):]
+            return ids + self._parts[end] if end else ids
+        return array("i", self._tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         parts = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
