@@ -7,7 +7,8 @@ but their length, so workers fill sequences independently of each other:
 
 1. pieces are dealt by length and a hash of their document, and each group
    fills as many sequences as it can;
-2. what is left of the groups, fewer than k pieces each, meets by length;
+2. what is left of the groups, fewer than k pieces each, meets in ever fewer
+   groups, so no task gets more than ``MERGED_GROUPS * k`` pieces of a length;
 3. what is left of the lengths, fewer than k pieces each whatever the size
    of the corpus, is packed together, largest pieces first.
 """
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import zlib
 from array import array
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,6 +30,8 @@ from pointerflow.llm.byte_bpe import byte_of_symbol
 from pointerflow.llm.memo import Memo
 
 CAPACITY = 4096
+# Groups whose leftover pieces meet in one group of the next step, about.
+MERGED_GROUPS = 32
 PIECES = "array<struct<start: bigint, length: bigint, ids_crc32: bigint, doc_tokens: bigint>>"
 # The symbol that stands for each byte in a byte-level vocabulary.
 SYMBOLS = {byte: symbol for symbol, byte in byte_of_symbol().items()}
@@ -147,18 +151,22 @@ def pack(pieces: DataFrame, groups: int, capacity: int = CAPACITY) -> DataFrame:
     place, and the offsets of a sequence have no gaps.
     """
     columns = pieces.columns
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
-    first = _filled(dealt, ["length", "_group"], capacity)
-    second = _filled(first.where(F.col("_bin").isNull()).withColumn("_group", F.lit(groups).cast("bigint")),
-                     ["length"], capacity)
-    rest = second.where(F.col("_bin").isNull()).select(*columns)
+    rest, full, groups_before = pieces, [], 0
+    while True:
+        dealt = rest.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
+        filled = _filled(dealt, ["length", "_group"], capacity)
+        full.append(filled.where(F.col("_bin").isNotNull()).withColumn("_group", F.col("_group") + groups_before))
+        rest = filled.where(F.col("_bin").isNull()).select(*columns)
+        groups_before += groups
+        if groups == 1:
+            break
+        groups = -(-groups // MERGED_GROUPS)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema) + ", _bin bigint, offset bigint"
     last = rest.groupBy(F.lit("rest").alias("_all")).applyInPandas(lambda p: pack_largest_first(p, capacity), schema)
 
-    full = first.where(F.col("_bin").isNotNull()).unionByName(second.where(F.col("_bin").isNotNull()))
     # One number for each (sequence of the group, group, length); the last step has length 0 to itself.
-    number = (F.col("_bin") * (groups + 1) + F.col("_group")) * (capacity + 1) + F.col("length")
-    return full.select(
+    number = (F.col("_bin") * groups_before + F.col("_group")) * (capacity + 1) + F.col("length")
+    return reduce(DataFrame.unionByName, full).select(
         *columns, number.alias("sequence_id"), (F.col("_slot") * F.col("length")).alias("offset"),
     ).unionByName(last.select(*columns, (F.col("_bin") * (capacity + 1)).alias("sequence_id"), "offset"))
 
