@@ -23,13 +23,21 @@ class MergeRules:
 
     def __init__(self, ranks: dict[tuple[str, str], float]):
         self._ranks = ranks
+        self._edges = Memo(self._replay, MAX_PAIRS)
         self.compatible = Memo(self._stays, MAX_PAIRS)
 
-    def merged(self, text: str) -> list[str]:
-        """Tokens of a short text by replaying the merges one by one."""
-        parts, rank_of = list(text), self._ranks.get
+    def _replay(self, token: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]]:
+        """What a token begins and ends with while its merges are replayed.
+
+        Each part comes with the highest rank merged before it grows.  Both
+        lists are empty if the merges don't give the token.
+        """
+        parts, rank_of = list(token), self._ranks.get
         ranks = [rank_of(pair, math.inf) for pair in zip(parts, parts[1:])]
+        firsts, lasts = {}, {}
         while ranks and (lowest := min(ranks)) < math.inf:
+            for edge, part in ((firsts, parts[0]), (lasts, parts[-1])):
+                edge[part] = max(edge.get(part, lowest), lowest)
             at = ranks.index(lowest)
             parts[at] += parts.pop(at + 1)
             del ranks[at]
@@ -37,10 +45,29 @@ class MergeRules:
             for i in (at - 1, at):
                 if 0 <= i < len(ranks):
                     ranks[i] = rank_of((parts[i], parts[i + 1]), math.inf)
-        return parts
+        if ranks:
+            return [], []
+        return [*firsts.items(), (token, math.inf)], [*lasts.items(), (token, math.inf)]
 
     def _stays(self, pair: tuple[str, str]) -> bool:
-        return self.merged("".join(pair)) == [token for token in pair if token]
+        """True if no merge ever joins the end of the left token to the beginning of the right one."""
+        left, right = pair
+        begins = iter(self._edges[right][0])
+        ends = iter(self._edges[left][1] if left else [("", math.inf)])
+        (end, end_grows), (begin, begin_grows) = next(ends, ("", None)), next(begins, ("", None))
+        if end_grows is None or begin_grows is None:
+            return False
+        while True:
+            across = self._ranks.get((end, begin), math.inf)
+            # Of equal ranks, the leftmost merges first.
+            if across < end_grows and across <= begin_grows:
+                return False
+            if end_grows <= begin_grows:
+                if end_grows == math.inf:
+                    return True
+                end, end_grows = next(ends)
+            else:
+                begin, begin_grows = next(begins)
 
 
 ship_by_value(__name__)
