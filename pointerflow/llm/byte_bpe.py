@@ -100,7 +100,7 @@ class ByteCodec:
         return tokens
 
     def _encode_word(self, word: str) -> bytes:
-        tokens = self.encode_word(word.encode("utf-8", "replace").decode("latin-1"))
+        tokens = self.encode_word(word if word.isascii() else word.encode("utf-8", "replace").decode("latin-1"))
         return b"".join(map(self._id_bytes.__getitem__, tokens))
 
     def _encode_part(self, part: str) -> bytes:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pointerflow.llm import (
     byte_bpe, fingerprints, language, licences, packing, quality, sampling, token_counts, url_rules,
 )
+from pointerflow.llm.merges import MergeRules
 
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
 ODD = [None, "", " ", " \n\t ", "a", "two  words\n\n here ", "ñandú 日本 😀😀\r\n", "<|endoftext|> <s> it's <|endoftext|>x",
@@ -159,3 +160,27 @@ def test_empty_tables(spark):
     assert fingerprints.with_next(empty, "doc_id", ["text"], 3).count() == 0
     pieces = empty.select("doc_id", F.inline(packing.cut(F.array().cast("array<int>"))))
     assert packing.pack(pieces, 2).count() == 0
+
+
+def test_pairs_stay_apart_just_if_replayed_merges_leave_them():
+    """Random rules, among them ones whose parts merge later than the whole."""
+    draw = random.Random(5)
+
+    def replay(ranks: dict, text: str) -> list[str]:
+        parts = list(text)
+        while known := [(ranks[pair], i) for i, pair in enumerate(zip(parts, parts[1:])) if pair in ranks]:
+            at = min(known)[1]
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+    for _ in range(60):
+        tokens, pairs = ["a", "b", "c"], []
+        for _ in range(12):
+            pairs.append((draw.choice(tokens), draw.choice(tokens)))
+            tokens.append("".join(pairs[-1]))
+        ranks = {pair: draw.randrange(20) for pair in pairs if len("".join(pair)) < 9}
+        rules = MergeRules(ranks)
+        for left in {"", *tokens}:
+            for right in set(tokens):
+                expected = [token for token in (left, right) if token]
+                assert rules.compatible[left, right] == (replay(ranks, left + right) == expected)
