@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointerflow import settings
-from pointerflow.functions import timeconv
+from pointerflow.functions import geometry, timeconv
 from pointerflow.operators import ordering, positions
 from pointerflow.operators.stats import with_steps
 
@@ -143,3 +143,37 @@ def sessions(valid: DataFrame, max_gap_ms: int = 30_000,
             "distance",
         )
     )
+
+
+# Width of the slices of event time that zone crossings are found in: 2**16 ms, about a minute.
+SLICE_BITS = 16
+
+
+def zone_flows(points: DataFrame, cell: int = settings.CELL_PX, longest_ms: int = 1000) -> DataFrame:
+    """How often pointers cross from one grid cell to another, and how many streams do.
+
+    A crossing is a point in another cell than the point before it in event
+    time, at most ``longest_ms`` older.  Each stream is cut into slices of
+    about a minute.  The points at the end of a slice also open the next
+    one, so every point meets the one before it without a window over the
+    whole stream.
+    """
+    number = F.shiftright("timestamp", SLICE_BITS)
+    late = F.col("timestamp").bitwiseAND((1 << SLICE_BITS) - 1) >= (1 << SLICE_BITS) - longest_ms
+    sliced = points.select(
+        "stream", "timestamp", "partition", "offset",
+        F.struct(geometry.cell_index("x", cell).alias("x"), geometry.cell_index("y", cell).alias("y")).alias("_to"),
+        F.explode(F.when(late, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))).alias("_ahead"),
+    ).withColumn("_slice", number + F.col("_ahead"))
+    order = Window.partitionBy("stream", "_slice").orderBy("timestamp", "partition", "offset")
+    crossings = (
+        sliced.withColumn("_from", F.lag("_to").over(order)).withColumn("_before", F.lag("timestamp").over(order))
+        .where((F.col("_ahead") == 0) & (F.col("_from") != F.col("_to")))
+        .where(F.col("timestamp") - F.col("_before") <= longest_ms)
+    )
+    return (
+        crossings.groupBy("_from", "_to", "stream").agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("_from", "_to").agg(F.sum("_n").alias("n_crossings"), F.count(F.lit(1)).alias("n_streams"))
+        .select(F.col("_from.x").alias("from_x"), F.col("_from.y").alias("from_y"),
+                F.col("_to.x").alias("to_x"), F.col("_to.y").alias("to_y"), "n_crossings", "n_streams")
+    )

@@ -188,6 +188,22 @@ def upsert(stored: DataFrame, valid: DataFrame) -> DataFrame:
     return existing.unionByName(numbered.select(*cols)).unionByName(legacy)
 
 
+def position_history(valid: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every distinct sample of topic and stored table, with the messages and stored rows that hold it.
+
+    A sample is a device in lower case (null for messages without a key), a
+    UTC time in milliseconds and a position.
+    """
+    sample = ["device", "ts_ms", "x", "y"]
+    sent = valid.select(F.lower(F.col("key").cast("string")).alias("device"), F.col("timestamp").alias("ts_ms"),
+                        "x", "y", F.lit(1).alias("_sent"))
+    kept = fix_legacy_times(stored).where(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
+        F.lower("device_key").alias("device"), timeconv.millis_from_utc_ntz("timestamp").alias("ts_ms"),
+        "x", "y", F.lit(0).alias("_sent"))
+    return sent.unionByName(kept).groupBy(*sample).agg(
+        F.sum("_sent").alias("n_messages"), F.sum(1 - F.col("_sent")).alias("n_stored"))
+
+
 def reconciliation(valid: DataFrame, partitions: DataFrame, stored: DataFrame) -> DataFrame:
     """Per topic partition: does the stored table hold exactly the valid messages up to its resume point?
 

@@ -47,10 +47,16 @@ SELECT stream, "partition", "offset", "timestamp" AS ts_ms,
 
 
 def quarantine_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every position message with the reason it is rejected (null when valid)."""
-    return positions.quarantine(tables.position_messages(spark, data_dir)).select(
+    """Every position message with the reason it is rejected (null when valid).
+
+    Rejected messages are also written to a quarantine table.
+    """
+    messages = positions.quarantine(tables.position_messages(spark, data_dir)).select(
         "partition", "offset", "key", "value", "reason"
     )
+    tables.publish(spark, messages.where(F.col("reason").isNotNull()), "quarantine_messages",
+                   tables.table_path(data_dir, "pointer_messages"), "quarantine")
+    return messages
 
 
 QUARANTINE_MESSAGES_SQL = DECODED_POSITIONS_CTE + """
@@ -432,3 +438,25 @@ SELECT arg_min("partition", (arrival, "partition", "offset")) AS first_partition
        coalesce(sum(CASE WHEN is_start = 0 THEN step END), 0.0) AS distance
 FROM numbered GROUP BY stream, session_no
 """
+
+
+def zone_flows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crossings between 120 px screen cells over all keyed streams, producer retries removed."""
+    keyed = tables.valid_points(spark, data_dir).where(F.col("key").isNotNull())
+    return paths.zone_flows(positions.dedupe_positions(keyed))
+
+
+ZONE_FLOWS_SQL = DECODED_POSITIONS_CTE + """
+, first_copies AS (
+  SELECT * FROM valid WHERE key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY key, value ORDER BY arrival, "partition", "offset") = 1),
+cells AS (
+  SELECT stream, "partition", "offset", "timestamp", CAST(floor(x / 120) AS INTEGER) AS to_x,
+         CAST(floor(y / 120) AS INTEGER) AS to_y FROM first_copies),
+moves AS (
+  SELECT *, lag(to_x) OVER w AS from_x, lag(to_y) OVER w AS from_y, lag("timestamp") OVER w AS before
+  FROM cells WINDOW w AS (PARTITION BY stream ORDER BY "timestamp", "partition", "offset"))
+SELECT from_x, from_y, to_x, to_y, count(*) AS n_crossings, count(DISTINCT stream) AS n_streams
+FROM moves WHERE "timestamp" - before <= 1000 AND (from_x <> to_x OR from_y <> to_y)
+GROUP BY ALL
+"""

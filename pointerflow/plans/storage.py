@@ -13,6 +13,10 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, "cursor_positions")
 
 
+def _write(spark: SparkSession, rows: DataFrame, data_dir: str, job: str, table: str = "cursor_positions") -> DataFrame:
+    return tables.publish(spark, rows, job, tables.table_path(data_dir, "cursor_positions"), table)
+
+
 # DuckDB: the stored table with legacy times corrected and copies removed.
 CLEANED_STORED_CTE = """
 WITH fixed AS (
@@ -28,8 +32,12 @@ cleaned AS (
 
 
 def fix_legacy_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored row with legacy UTC+01:00 wall times shifted back to UTC."""
-    return storage.fix_legacy_times(_stored(spark, data_dir)).select("id", "timestamp", "legacy")
+    """Every stored row with legacy UTC+01:00 wall times shifted back to UTC.
+
+    The whole corrected table is written as a new version.
+    """
+    corrected = storage.fix_legacy_times(_stored(spark, data_dir))
+    return _write(spark, corrected, data_dir, "fix_legacy_times").select("id", "timestamp", "legacy")
 
 
 FIX_LEGACY_TIMES_SQL = """
@@ -40,8 +48,8 @@ FROM cursor_positions
 
 
 def dedupe_stored_positions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table with at-least-once copies removed (smallest id kept)."""
-    return storage.dedupe_stored(_stored(spark, data_dir))
+    """The stored table with at-least-once copies removed (smallest id kept), written as a new version."""
+    return _write(spark, storage.dedupe_stored(_stored(spark, data_dir)), data_dir, "dedupe_stored_positions")
 
 
 DEDUPE_STORED_POSITIONS_SQL = """
@@ -86,13 +94,19 @@ def positions_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def resume_store_positions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows the storage job appends when it resumes after the stored table's last offsets."""
-    return storage.rows_to_resume(_stored(spark, data_dir), tables.valid_points(spark, data_dir))
+    """Rows the storage job appends when it resumes after the stored table's last offsets.
+
+    They are written as a part of their own beside the existing rows, which
+    aren't copied; a second run from the same table writes the same rows.
+    """
+    rows = storage.rows_to_resume(_stored(spark, data_dir), tables.valid_points(spark, data_dir))
+    return _write(spark, rows, data_dir, "resume_store_positions", "appended")
 
 
 def upsert_positions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table merged with the topic: one row per source message."""
-    return storage.upsert(_stored(spark, data_dir), tables.valid_points(spark, data_dir))
+    """The stored table merged with the topic, one row per source message, written as a new version."""
+    merged = storage.upsert(_stored(spark, data_dir), tables.valid_points(spark, data_dir))
+    return _write(spark, merged, data_dir, "upsert_positions")
 
 
 # DuckDB: per-partition resume points of the stored table.
@@ -152,3 +166,21 @@ UNION ALL
 SELECT (SELECT coalesce(max(id), 0) FROM s) + row_number() OVER (ORDER BY src_partition, src_offset),
        device_key, "timestamp", x, y, src_partition, src_offset FROM new
 """
+
+
+def position_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sample once, from topic and stored table together, written as a new version of a history table."""
+    history = storage.position_history(tables.valid_points(spark, data_dir), _stored(spark, data_dir))
+    return _write(spark, history, data_dir, "position_history", "history")
+
+
+POSITION_HISTORY_SQL = DECODED_POSITIONS_CTE + """
+, samples AS (
+  SELECT lower(decode(key)) AS device, "timestamp" AS ts_ms, x, y, 1 AS sent FROM valid
+  UNION ALL
+  SELECT lower(device_key), epoch_ms(CASE WHEN src_offset IS NULL THEN "timestamp" - INTERVAL 1 HOUR
+                                          ELSE "timestamp" END), x, y, 0
+  FROM cursor_positions WHERE x IS NOT NULL AND y IS NOT NULL)
+SELECT device, ts_ms, x, y, sum(sent)::BIGINT AS n_messages, sum(1 - sent)::BIGINT AS n_stored
+FROM samples GROUP BY ALL
+"""

@@ -19,10 +19,10 @@ from pointerflow.sources import topic
 from pointerflow.streaming import jobs, runtime
 
 
-def _positions(spark: SparkSession, data_dir: str, job: str):
+def _positions(spark: SparkSession, data_dir: str, job: str, starting_offsets: str = "earliest"):
     source = tables.table_path(data_dir, "pointer_messages")
     checkpoint, output = runtime.job_paths(spark, job, source)
-    return topic.read_topic_stream(spark, source), checkpoint, output
+    return topic.read_topic_stream(spark, source, starting_offsets=starting_offsets), checkpoint, output
 
 
 def _gestures(spark: SparkSession, data_dir: str, job: str):
@@ -31,9 +31,13 @@ def _gestures(spark: SparkSession, data_dir: str, job: str):
     return topic.read_topic_stream(spark, source), checkpoint, output
 
 
-def stream_source_job(spark: SparkSession, data_dir: str, reader: str = "default") -> DataFrame:
-    """Decoded position messages delivered to one reader, with the reader's own checkpoint."""
-    raw, checkpoint, output = _positions(spark, data_dir, f"stream_source/{reader}")
+def stream_source_job(spark: SparkSession, data_dir: str, reader: str = "default",
+                      starting_offsets: str = "earliest") -> DataFrame:
+    """Decoded position messages delivered to one reader, with the reader's own checkpoint.
+
+    ``starting_offsets`` says where a new reader begins (see :func:`pointerflow.sources.topic.read_topic_stream`).
+    """
+    raw, checkpoint, output = _positions(spark, data_dir, f"stream_source/{reader}", starting_offsets)
     return jobs.stream_source(spark, raw, checkpoint, output)
 
 
@@ -165,3 +169,29 @@ SELECT lower(regexp_replace(gesture, '^\\s+|\\s+$', '', 'g')) AS gesture,
        count(*) AS n_events, count(DISTINCT stream) AS n_streams
 FROM kept GROUP BY ALL
 """
+
+
+def tick_heatmaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heatmap of every stream for every second of record time, readable while the stream runs."""
+    raw, checkpoint, output = _positions(spark, data_dir, "tick_heatmaps")
+    return jobs.tick_heatmaps(spark, raw, checkpoint, output)
+
+
+TICK_HEATMAPS_SQL = DECODED_POSITIONS_CTE + """
+SELECT stream, date_trunc('second', arrival) AS tick_start, CAST(floor(x / 120) AS INTEGER) AS cell_x,
+       CAST(floor(y / 120) AS INTEGER) AS cell_y, count(*) AS n_points
+FROM valid GROUP BY ALL
+"""
+
+
+def tick_trajectories_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Path of every stream in every second of record time, to replay the movement."""
+    raw, checkpoint, output = _positions(spark, data_dir, "tick_trajectories")
+    return jobs.tick_trajectories(spark, raw, checkpoint, output)
+
+
+TICK_TRAJECTORIES_SQL = DECODED_POSITIONS_CTE + """
+SELECT stream, date_trunc('second', arrival) AS tick_start,
+       list(x ORDER BY arrival, "partition", "offset") AS xs, list(y ORDER BY arrival, "partition", "offset") AS ys
+FROM valid GROUP BY ALL
+"""

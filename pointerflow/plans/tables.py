@@ -61,11 +61,15 @@ def ordered_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordering.with_chunks(points, ["stream"])
 
 
-def publish(spark: SparkSession, records: DataFrame, job: str, source: str) -> DataFrame:
-    """Write topic records as a new version of ``job``'s record folder and return what was written."""
+def publish(spark: SparkSession, rows: DataFrame, job: str, source: str, table: str = "topic") -> DataFrame:
+    """Write ``rows`` as a new version of ``job``'s ``table`` and return what was written.
+
+    The table lies under the session's state root; the data folder that
+    ``rows`` come from is never changed.
+    """
     from pointerflow.streaming import runtime
 
     _, output = runtime.job_paths(spark, job, source)
-    folder = os.path.join(output, "topic")
-    version = stored.write_version(records, folder)
+    folder = os.path.join(output, table)
+    version = stored.write_version(rows, folder)
     return spark.read.parquet(os.path.join(folder, f"{stored.VERSION_COL}={version}"))

@@ -9,10 +9,12 @@ every operator runs unchanged on a live topic and on a replayed dump.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pointerflow.sources.shared import is_file
@@ -61,7 +63,8 @@ def read_topic_stream(
     From Kafka, ``starting_offsets`` is ``"earliest"``, ``"latest"`` or a
     JSON offset map, and ``max_per_trigger`` bounds offsets per micro-batch.
     From a record folder (or a single record file), every file is read
-    once, and ``max_per_trigger`` bounds files per micro-batch.
+    once, and ``max_per_trigger`` bounds files per micro-batch; an offset map
+    leaves out the records before it, and ``"latest"`` isn't supported.
     """
     if kafka is not None:
         reader = spark.readStream.format("kafka").options(**dict(kafka))
@@ -77,8 +80,28 @@ def read_topic_stream(
     if is_file(spark, path):
         # A file stream watches a folder: watch the file's folder, for this file only.
         folder, name = os.path.split(path)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+        records = reader.option("pathGlobFilter", name).parquet(folder)
+    else:
+        records = reader.parquet(path)
+    return records if starting_offsets == "earliest" else records.where(~before_offsets(starting_offsets))
+
+
+def before_offsets(starting_offsets: str) -> Column:
+    """True for records before a JSON offset map ``{"topic": {"partition": offset}}``.
+
+    A partition that the map doesn't name, or names with -2, is read from its beginning.
+    """
+    try:
+        starts = json.loads(starting_offsets)
+    except ValueError:
+        raise ValueError(f"a record folder can't be read from {starting_offsets!r}") from None
+    before = F.lit(False)
+    for name, partitions in starts.items():
+        for partition, offset in partitions.items():
+            if offset == -1:
+                raise ValueError("a record folder can't be read from its latest offset")
+            before |= (F.col("topic") == name) & (F.col("partition") == int(partition)) & (F.col("offset") < offset)
+    return before
 
 
 def write_topic(

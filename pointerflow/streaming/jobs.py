@@ -445,3 +445,59 @@ def snapshots(spark: SparkSession, raw: DataFrame, checkpoint: str, output: str,
         return writer.trigger(processingTime=interval).start()
     runtime.run_available(writer)
     return runtime.read_batches(spark, os.path.join(output, "summary"), SNAPSHOT_SCHEMA, ["stream", "tick"])
+
+
+TICK_CELL_SCHEMA = T.StructType([
+    T.StructField("stream", T.StringType()),
+    T.StructField("tick_start", T.TimestampType()),
+    T.StructField("cell_x", T.IntegerType()),
+    T.StructField("cell_y", T.IntegerType()),
+    T.StructField("n_points", T.LongType()),
+])
+
+
+def _ticked(raw: DataFrame) -> DataFrame:
+    """Valid positions with the second of record time that they belong to."""
+    return positions.valid_positions(decoded(raw)).withColumn("tick_start", F.date_trunc("second", "arrival"))
+
+
+def tick_heatmaps(spark: SparkSession, raw: DataFrame, checkpoint: str, output: str,
+                  cell: int = settings.CELL_PX) -> DataFrame:
+    """Valid points per stream, second of record time and grid cell, for every second so far.
+
+    Each micro-batch appends its own counts, and readers add them up, so the
+    job keeps no state and a second may be split over micro-batches.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        runtime.append_batch(stats.heatmap(batch, ("stream", "tick_start"), cell), output, batch_id)
+
+    runtime.run_available(_ticked(raw).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
+    counts = runtime.read_file_sink(spark, output, TICK_CELL_SCHEMA)
+    return counts.groupBy("stream", "tick_start", "cell_x", "cell_y").agg(F.sum("n_points").alias("n_points"))
+
+
+TICK_POINT_SCHEMA = T.StructType([
+    T.StructField("stream", T.StringType()),
+    T.StructField("tick_start", T.TimestampType()),
+    T.StructField("arrival", T.TimestampType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("x", T.IntegerType()),
+    T.StructField("y", T.IntegerType()),
+])
+
+
+def tick_trajectories(spark: SparkSession, raw: DataFrame, checkpoint: str, output: str) -> DataFrame:
+    """The path of every stream in every second of record time so far, as arrays in arrival order.
+
+    Points are appended as they arrive and put in order on reading, so late
+    files and restarts change nothing.
+    """
+    runtime.run_available(
+        _ticked(raw).select(*TICK_POINT_SCHEMA.fieldNames()).writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint).option("path", output).outputMode("append")
+    )
+    path = F.array_sort(F.collect_list(F.struct(*positions.ORDER_KEY, "x", "y")))
+    return runtime.read_file_sink(spark, output, TICK_POINT_SCHEMA).groupBy("stream", "tick_start") \
+        .agg(path.alias("_path")).select("stream", "tick_start", F.col("_path.x").alias("xs"), F.col("_path.y").alias("ys"))
