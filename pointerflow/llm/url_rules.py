@@ -58,11 +58,47 @@ def word_rule(verdict: str, word: str) -> Rule:
     return Rule(verdict, f"(?s)(?:.*[^A-Za-z0-9])?{re.escape(word)}(?![A-Za-z0-9])", (word,))
 
 
+def host_word_rule(verdict: str, word: str) -> Rule:
+    """Rule for URLs that have ``word`` as a whole token of their host."""
+    return Rule(verdict, f"(?:[^/]*[^A-Za-z0-9/])?{re.escape(word)}(?![A-Za-z0-9])", (word,))
+
+
 # Pages that hold forms, advertisements or private areas instead of text.
-GENERAL_RULES = tuple(word_rule(BLOCK, word) for word in (
+PAGE_WORDS = (
     "ads", "adserver", "banner", "cart", "checkout", "doubleclick", "login", "logout", "popup", "redirect",
     "register", "signin", "signup", "tracker", "tracking", "unsubscribe",
-))
+)
+# Words that tell an unwanted page wherever they stand, by category.
+UNWANTED_WORDS = {
+    "adult": (
+        "bdsm", "blowjob", "camgirl", "camgirls", "camsex", "creampie", "cumshot", "deepthroat", "gangbang", "hardcoresex",
+        "hentai", "milf", "milfs", "porn", "porno", "pornos", "pornstar", "pornstars", "sexcam", "sexcams", "sexchat",
+        "sexshop", "sextube", "sexvideo", "sexvideos", "xvideos", "xxx",
+    ),
+    "gambling": (
+        "casino", "casinos", "freebets", "freespins", "jackpots", "onlinecasino", "onlinecasinos", "sportsbetting",
+        "sportsbook", "sportsbooks", "sportwetten", "tragamonedas",
+    ),
+    "pharmacy": (
+        "cialis", "kamagra", "levitra", "onlinepharmacy", "phentermine", "tadalafil", "tramadol", "vardenafil", "viagra",
+    ),
+    "spam": (
+        "backlinks", "cheapmeds", "clickbait", "getrichquick", "linkfarm", "paydayloan", "paydayloans", "spamfarm",
+    ),
+}
+# Words that name the business of a site in its host, but are also topics of ordinary pages.
+UNWANTED_HOST_WORDS = {
+    "adult": ("adult", "adults", "erotic", "erotica", "erotik", "escort", "escorts", "naked", "nude", "nudes", "nsfw",
+              "sex", "sexe", "sexo", "sexy", "webcams"),
+    "gambling": ("apuestas", "baccarat", "bet", "bets", "betting", "bingo", "blackjack", "bookmaker", "bookmakers", "gamble",
+                 "gambling", "jackpot", "kasino", "lotto", "poker", "roulette", "slots", "wetten"),
+    "pharmacy": ("drugstore", "meds", "pharma", "pharmacies", "pharmacy", "pill", "pills", "steroids"),
+    "spam": ("payday", "replica", "replicas", "spam", "spammer", "spammers", "warez"),
+}
+GENERAL_RULES = (
+    *(word_rule(BLOCK, word) for words in (PAGE_WORDS, *UNWANTED_WORDS.values()) for word in words),
+    *(host_word_rule(BLOCK, word) for words in UNWANTED_HOST_WORDS.values() for word in words),
+)
 
 
 def token_counts(urls: DataFrame, rules: list[Rule], url: str = "url") -> dict[str, int]:

@@ -123,6 +123,25 @@ def test_the_longest_site_rule_wins(spark):
     assert [(r.host, r.path, r.rule, r.verdict) for r in found] == list(cases.values())
 
 
+def test_unwanted_sites_are_blocked_where_no_site_rule_decides(spark):
+    """The addresses are made up for the test."""
+    blocked = [
+        "https://m.adult-a.test/en/1", "http://a.test/free/porn/2", "http://xxx.a.test", "https://Casino-b.test/x",
+        "http://www.best-bets.test/", "http://a.test/online-casino?x", "http://cheap-pills.test/de/", "http://a.test/buy_viagra",
+        "http://my-pharmacy.test:80/", "https://spam-c.test/en/3",
+    ]
+    allowed = [
+        "http://a.test/books/young-adult/1", "http://a.test/mail/what-is-spam", "http://a.test/history/of-poker",
+        "http://adulthood.test/", "http://alphabets.test/pills", "http://essex.test/", "http://a.test/?q=casino",
+    ]
+    rules = [url_rules.site_rule("allow", "good.test/"), *url_rules.GENERAL_RULES]
+    pages = spark.createDataFrame([(u,) for u in [*blocked, *allowed, "http://casino.good.test/"]], "url string")
+    index = url_rules.index_rules(rules, url_rules.token_counts(pages, rules))
+    found = pages.select("url", url_rules.verdicts(F.col("url"), index).alias("f")).select("url", "f.*").collect()
+    assert [r.url for r in found if r.verdict == "block"] == blocked
+    assert all(r.rule is None and r.pattern for r in found if r.verdict == "block")
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rng = random.Random(4)
     syllables = {"aa": ["ka", "ro", "mi", "tun"], "bb": ["che", "lü", "wor", "sti"]}
