@@ -2,6 +2,8 @@
 
 import os
 import random
+import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -106,6 +108,51 @@ def test_licences_are_found_in_any_spelling(spark):
     assert {r.doc_id: (r.licences, r.whole_text) for r in found} == dict(enumerate(cases.values()))
 
 
+def test_full_texts_and_file_headers_of_every_licence_are_found(spark):
+    """The copyright lines and the words around the texts are made up for the test."""
+    bsd = lambda name, kind: f"{name}\n\nCopyright (c) 2020, Somebody Made Up\nAll rights reserved.\n\n" + "\n\n".join(
+        licences.TEXTS[kind])
+    full = {file.stem: file.read_text() for file in licences.LONG_TEXTS.glob("*.txt")} | {
+        "BSD-2-Clause": bsd("BSD 2-Clause License", "BSD-2-Clause"), "BSD-3-Clause": bsd("", "BSD-3-Clause")}
+    assert full.keys() | {"MIT", "ISC"} == licences.NAMES.keys()
+    cases = [(text, licence, True) for licence, text in full.items()]
+    # As one paragraph of a comment, with other line breaks.
+    for licence, text in full.items():
+        lines = textwrap.wrap(re.sub(r"(?mi)^( *copyright \(c\)|all rights reserved).*$", "", text), 60)
+        cases.append(("x = 1\n\n# " + "\n# ".join(lines) + "\n\ny = 2", licence, False))
+    apache = """#
+# Copyright 2020 Somebody Made Up
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     https://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+# See the License for the specific language governing permissions and
+# limitations under the License.
+"""
+    gnu = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the {0} as published by
+    the Free Software Foundation, either version {1} of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful.
+"""
+    cases += [(apache, "Apache-2.0", True)]
+    cases += [(gnu.format(*name), licence, False) for licence, name in licences.GNU_NAMES.items()]
+    cases += [("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the "
+               "MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */",
+               "MPL-2.0", True)]
+    rows = [(i, text) for i, (text, *_) in enumerate(cases)]
+    found = licences.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = {r.doc_id: (r.licences, r.whole_text) for r in found}
+    assert found == {i: ([licence], whole) for i, (_, licence, whole) in enumerate(cases)}
+
+
 def test_the_longest_site_rule_wins(spark):
     rules = [url_rules.site_rule("allow", "com/"), url_rules.site_rule("block", "example.com/en/"),
              url_rules.site_rule("allow", "www.example.com/en/"), *url_rules.GENERAL_RULES]
@@ -127,8 +174,8 @@ def test_unwanted_sites_are_blocked_where_no_site_rule_decides(spark):
     """The addresses are made up for the test."""
     blocked = [
         "https://m.adult-a.test/en/1", "http://a.test/free/porn/2", "http://xxx.a.test", "https://Casino-b.test/x",
-        "http://www.best-bets.test/", "http://a.test/online-casino?x", "http://cheap-pills.test/de/", "http://a.test/buy_viagra",
-        "http://my-pharmacy.test:80/", "https://spam-c.test/en/3",
+        "http://www.best-bets.test/", "http://a.test/online-casino?x", "http://cheap-pills.test/de/",
+        "http://a.test/buy_viagra", "http://my-pharmacy.test:80/", "https://spam-c.test/en/3",
     ]
     allowed = [
         "http://a.test/books/young-adult/1", "http://a.test/mail/what-is-spam", "http://a.test/history/of-poker",
