@@ -10,4 +10,4 @@ Every operator is a ``DataFrame -> DataFrame`` function that composes with
 collect data to the driver.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -100,7 +100,8 @@ def with_chunks(df: DataFrame, keys: Sequence[str], arrival: str = "arrival",
     base_us = chunk_width(chunk_seconds) * 1_000_000
     widths = chunk_widths(df, keys, arrival, chunk_seconds)
     if keys:
-        data = _join_carry(df, widths, keys)
+        # Broadcast, as a join by key would leave all rows of a stream in one task for the windows too.
+        data = _join_carry(df, F.broadcast(widths), keys)
         width = F.coalesce(F.col("_width_us"), F.lit(base_us))
     else:
         data = df

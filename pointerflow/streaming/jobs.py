@@ -12,6 +12,7 @@ stopped and never writes a micro-batch twice.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -247,30 +248,107 @@ def gesture_counts(spark: SparkSession, raw_gestures: DataFrame, checkpoint: str
     return _run_update_log(spark, counts, checkpoint, output, ["gesture", "hour_start"], GESTURE_COUNT_SCHEMA)
 
 
-# --- custom per-stream state ------------------------------------------------------------
+# --- jobs that depend on the order of a stream's points ---------------------------------
+#
+# Each micro-batch is processed by the batch operators, which spread a busy
+# stream over many tasks.  Only a few points of each stream are carried from
+# one micro-batch to the next, in a table beside the checkpoint.
 
+POINT_SCHEMA = T.StructType([
+    T.StructField("stream", T.StringType()),
+    T.StructField("arrival", T.TimestampType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.LongType()),
+    T.StructField("x", T.IntegerType()),
+    T.StructField("y", T.IntegerType()),
+])
+CARRIED = -1  # partition of points carried from earlier micro-batches
 
-def _valid_with_order(raw: DataFrame) -> DataFrame:
-    return _with_arrival_us(positions.valid_positions(decoded(raw))).select(
-        "stream", "partition", "offset", "arrival_us", "timestamp", "x", "y"
-    )
+
+def _valid_points(raw: DataFrame) -> DataFrame:
+    return positions.valid_positions(decoded(raw)).select(*POINT_SCHEMA.fieldNames())
+
+
+def _carry_folder(checkpoint: str) -> str:
+    return os.path.join(checkpoint, "carry")
+
+
+def _continued(points: DataFrame, carry: DataFrame) -> DataFrame:
+    """``points`` with the carried ones (stream, rank, x, y) of their streams placed right before them."""
+    first = points.groupBy("stream").agg(F.min("arrival").alias("_first"))
+    before = carry.join(first, "stream").select(
+        "stream", (F.col("_first") - F.expr("INTERVAL '0.000001' SECOND")).alias("arrival"),
+        F.lit(CARRIED).alias("partition"), (-F.col("rank")).cast("bigint").alias("offset"),
+        F.lit(None).cast("bigint").alias("timestamp"), "x", "y")
+    return points.unionByName(before)
+
+
+PATH_SCHEMA = T.StructType([
+    T.StructField("stream", T.StringType()),
+    T.StructField("n_points", T.LongType()),
+    T.StructField("distance", T.DoubleType()),
+])
+PATH_CARRY = T.StructType([
+    *PATH_SCHEMA.fields,
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("x", T.IntegerType()),
+    T.StructField("y", T.IntegerType()),
+])
 
 
 def path_length(spark: SparkSession, raw: DataFrame, checkpoint: str, output: str) -> DataFrame:
     """Running points and distance per stream; the step between micro-batches counts."""
-    out = _valid_with_order(raw).groupBy("stream").applyInPandasWithState(
-        state.path_length, state.PATH_OUTPUT, state.PATH_STATE, "update", "NoTimeout"
-    )
-    return _run_update_log(spark, out, checkpoint, output, ["stream"], state.PATH_OUTPUT)
+    folder = _carry_folder(checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        points = batch.persist()
+        earlier = runtime.read_carry(batch.sparkSession, folder, PATH_CARRY, batch_id)
+        before = earlier.select("stream", F.col("n_points").alias("_n"), F.col("distance").alias("_distance"))
+        # The carried point has been counted before.
+        totals = paths.path_length(_continued(points, earlier)).join(before, "stream", "left").select(
+            "stream", (F.col("n_points") + F.coalesce(F.col("_n") - 1, F.lit(0))).alias("n_points"),
+            (F.col("distance") + F.coalesce("_distance", F.lit(0.0))).alias("distance"))
+        last = paths.latest_points(points, 1).select("stream", "rank", "x", "y")
+        changed = totals.join(last, "stream").select(*PATH_CARRY.fieldNames()).persist()
+        runtime.append_batch(changed.select(*PATH_SCHEMA.fieldNames()), output, batch_id)
+        runtime.write_carry(changed, earlier, folder, batch_id)
+        changed.unpersist()
+        points.unpersist()
+
+    runtime.run_available(_valid_points(raw).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
+    return runtime.read_update_log(spark, output, ["stream"], PATH_SCHEMA)
+
+
+LATEST_SCHEMA = T.StructType([
+    T.StructField("stream", T.StringType()),
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.LongType()),
+    T.StructField("x", T.IntegerType()),
+    T.StructField("y", T.IntegerType()),
+])
 
 
 def latest_points(spark: SparkSession, raw: DataFrame, checkpoint: str, output: str,
                   n: int = settings.LATEST_POINTS) -> DataFrame:
-    """Each stream's newest ``n`` valid points, with at most ``n`` points of state per stream."""
-    out = _valid_with_order(raw).groupBy("stream").applyInPandasWithState(
-        state.latest_points(n), state.LATEST_OUTPUT, state.LATEST_STATE, "update", "NoTimeout"
-    )
-    return _run_update_log(spark, out, checkpoint, output, ["stream"], state.LATEST_OUTPUT)
+    """Each stream's newest ``n`` valid points, of which at most ``n`` are carried between micro-batches."""
+    folder = _carry_folder(checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        points = batch.persist()
+        earlier = runtime.read_carry(batch.sparkSession, folder, POINT_SCHEMA, batch_id)
+        # A late file may bring points older than those carried.
+        known = earlier.join(points.select("stream").distinct(), "stream", "left_semi")
+        newest = paths.latest_points(points.unionByName(known), n).persist()
+        runtime.append_batch(newest.select(*LATEST_SCHEMA.fieldNames()), output, batch_id)
+        runtime.write_carry(newest.select(*POINT_SCHEMA.fieldNames()), earlier, folder, batch_id)
+        newest.unpersist()
+        points.unpersist()
+
+    runtime.run_available(_valid_points(raw).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
+    return runtime.read_update_log(spark, output, ["stream"], LATEST_SCHEMA)
 
 
 EVENT_SCHEMA = T.StructType([
@@ -283,6 +361,15 @@ EVENT_SCHEMA = T.StructType([
 ])
 
 
+BUFFER_CARRY = T.StructType([
+    T.StructField("stream", T.StringType()),
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("x", T.IntegerType()),
+    T.StructField("y", T.IntegerType()),
+    T.StructField("seen_ms", T.LongType()),
+])
+
+
 def gesture_event_sink(output: str, publish: str | None):
     """foreachBatch function: store a micro-batch's gesture events and publish them as topic records.
 
@@ -313,23 +400,30 @@ def detect_gestures(spark: SparkSession, raw: DataFrame, checkpoint: str, output
     """Recognise gestures as positions arrive and publish one event per detection.
 
     Each stream's last ``size - 1`` points are carried across micro-batches
-    and restarts in the state store.  Every new point's buffer is scored
-    against the templates inside the state function with the same exact
-    DTW kernel as the batch jobs; the events of each micro-batch are
+    and restarts.  Every new point's buffer is scored against the templates
+    by the operators of the batch jobs; the events of each micro-batch are
     written to ``output`` and, as gesture-topic records, to ``publish``.
     By default a buffer lives as long as its stream; ``idle_timeout_ms``
     clears the buffers of streams idle for that long (processing time),
     which bounds the state but changes results after a pause.
     """
-    timeout = "NoTimeout" if idle_timeout_ms is None else "ProcessingTimeTimeout"
-    events = _valid_with_order(raw).groupBy("stream").applyInPandasWithState(
-        state.detections(size, templates, threshold, idle_timeout_ms=idle_timeout_ms),
-        state.EVENT_OUTPUT, state.BUFFER_STATE, "append", timeout
-    )
-    runtime.run_available(
-        events.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-        .foreachBatch(gesture_event_sink(output, publish))
-    )
+    folder = _carry_folder(checkpoint)
+    store = gesture_event_sink(output, publish)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        now_ms = time.time_ns() // 1_000_000
+        new = batch.persist()
+        earlier = runtime.read_carry(batch.sparkSession, folder, BUFFER_CARRY, batch_id)
+        if idle_timeout_ms is not None:
+            earlier = earlier.where(F.col("seen_ms") > now_ms - idle_timeout_ms)
+        points = _continued(new, earlier)
+        found = gestures.detect(points, templates, size=size, threshold=threshold).where(F.col("partition") != CARRIED)
+        store(gestures.gesture_events(found).select(*EVENT_SCHEMA.fieldNames()), batch_id)
+        last = paths.latest_points(points, size - 1).withColumn("seen_ms", F.lit(now_ms).cast("bigint"))
+        runtime.write_carry(last.select(*BUFFER_CARRY.fieldNames()), earlier, folder, batch_id)
+        new.unpersist()
+
+    runtime.run_available(_valid_points(raw).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
     return runtime.read_batches(spark, output, EVENT_SCHEMA, ["partition", "offset"])
 
 

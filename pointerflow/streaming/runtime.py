@@ -70,6 +70,29 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
         rows.write.mode("append").parquet(folder)
 
 
+# Carried rows are written for changed streams only, and every so many micro-batches for all.
+FULL_CARRY_EVERY = 10
+
+
+def read_carry(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """What every stream carries into a micro-batch: its rows of the latest earlier one that wrote any."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    full = (batch_id - 1) // FULL_CARRY_EVERY * FULL_CARRY_EVERY
+    folders = [f"{path}/{BATCH_COL}={n}" for n in range(full, batch_id)]
+    log = spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])) \
+        .option("basePath", path).parquet(*folders)
+    latest = F.max(BATCH_COL).over(Window.partitionBy("stream"))
+    return log.withColumn("_latest", latest).where(F.col(BATCH_COL) == F.col("_latest")).select(*schema.fieldNames())
+
+
+def write_carry(rows: DataFrame, earlier: DataFrame, path: str, batch_id: int) -> None:
+    """Write what the streams of a micro-batch carry on; ``earlier`` is what they and all others carried into it."""
+    if batch_id % FULL_CARRY_EVERY == 0:
+        rows = rows.unionByName(earlier.join(rows.select("stream").distinct(), "stream", "left_anti"))
+    append_batch(rows, path, batch_id)
+
+
 def update_log_sink(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that appends each micro-batch's changed rows to ``path``."""
 

@@ -1,11 +1,10 @@
-"""Per-stream state functions for ``applyInPandasWithState``.
+"""State functions for ``applyInPandasWithState``.
 
-Each function receives one group's rows of a micro-batch, orders them by
+A function receives one group's rows of a micro-batch, orders them by
 arrival ``(arrival_us, partition, offset)`` (record time in epoch
 microseconds, so the order never depends on the session time zone), combines them with the state
 carried from earlier micro-batches and returns new rows plus the updated
-state.  State is bounded: a fixed number of points per stream, or the
-entries younger than the watermark.
+state.  State is bounded: it holds the entries younger than the watermark.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import types as T
 
-from pointerflow.functions.dtw import TemplateSet, normalise
 from pointerflow.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -31,162 +29,6 @@ def _rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True).sort_values(ORDER, kind="mergesort", ignore_index=True)
 
 
-# --- last points of a stream, for gesture buffers ---------------------------------
-
-BUFFER_STATE = T.StructType([
-    T.StructField("xs", T.ArrayType(T.IntegerType())),
-    T.StructField("ys", T.ArrayType(T.IntegerType())),
-])
-
-EVENT_OUTPUT = T.StructType([
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("stream", T.StringType()),
-    T.StructField("type", T.StringType()),
-    T.StructField("gesture", T.StringType()),
-    T.StructField("timestamp", T.LongType()),
-])
-
-
-def detections(size: int, templates: TemplateSet, threshold: float, block: int = 4096,
-               idle_timeout_ms: int | None = None):
-    """State function emitting a gesture event after every point whose last ``size`` points match.
-
-    The state holds the stream's last ``size - 1`` points.  Buffers are
-    sliding-window views of the carried and new points (no copies), scored
-    ``block`` at a time with the exact DTW kernel; only events leave the
-    function.  With ``idle_timeout_ms`` (processing time), a stream that
-    sends nothing for that long starts again with an empty buffer.
-    """
-    names = np.array(templates.names, dtype=object)
-
-    def fn(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = _rows(pdfs)
-        if pdf.empty:
-            return
-        if idle_timeout_ms is not None:
-            state.setTimeoutDuration(idle_timeout_ms)
-        old_x, old_y = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
-        xs = np.concatenate([np.asarray(old_x, dtype=np.int64), pdf["x"].to_numpy(np.int64)])
-        ys = np.concatenate([np.asarray(old_y, dtype=np.int64), pdf["y"].to_numpy(np.int64)])
-        state.update((xs[-(size - 1):].tolist(), ys[-(size - 1):].tolist()))
-        if len(xs) < size:
-            return
-        win_x = np.lib.stride_tricks.sliding_window_view(xs, size)
-        win_y = np.lib.stride_tricks.sliding_window_view(ys, size)
-        first = len(old_x) + 1 - size          # window index ending at the batch's first row
-        rows = np.flatnonzero(first + np.arange(len(pdf)) >= 0)
-        found_rows, found_names = [], []
-        for s in range(0, len(rows), block):
-            part = rows[s:s + block]
-            px, py, _ = normalise(win_x[first + part], win_y[first + part])
-            dist = templates.score(px, py)
-            best = dist.min(axis=1)
-            hit = best < threshold
-            found_rows.append(part[hit])
-            found_names.append(names[dist[hit].argmin(axis=1)])
-        hits = np.concatenate(found_rows)
-        if not len(hits):
-            return
-        out = pdf.iloc[hits][["partition", "offset", "stream", "timestamp"]].copy()
-        out.insert(3, "type", "gesture")
-        out.insert(4, "gesture", np.concatenate(found_names))
-        yield out[["partition", "offset", "stream", "type", "gesture", "timestamp"]]
-
-    return fn
-
-
-# --- running distance -------------------------------------------------------------
-
-PATH_STATE = T.StructType([
-    T.StructField("last_x", T.IntegerType()),
-    T.StructField("last_y", T.IntegerType()),
-    T.StructField("n_points", T.LongType()),
-    T.StructField("distance", T.DoubleType()),
-])
-
-PATH_OUTPUT = T.StructType([
-    T.StructField("stream", T.StringType()),
-    T.StructField("n_points", T.LongType()),
-    T.StructField("distance", T.DoubleType()),
-])
-
-
-def path_length(key, pdfs, state):
-    """State function: points and distance travelled so far, including steps across batches."""
-    pdf = _rows(pdfs)
-    if pdf.empty:
-        return
-    x = pdf["x"].to_numpy(np.float64)
-    y = pdf["y"].to_numpy(np.float64)
-    n, dist = 0, 0.0
-    if state.exists:
-        lx, ly, n, dist = state.get
-        x = np.concatenate([[float(lx)], x])
-        y = np.concatenate([[float(ly)], y])
-    dx, dy = np.diff(x), np.diff(y)
-    for step in np.sqrt(dx * dx + dy * dy):
-        dist += float(step)
-    n += len(pdf)
-    state.update((int(pdf["x"].iloc[-1]), int(pdf["y"].iloc[-1]), int(n), float(dist)))
-    yield pd.DataFrame({"stream": [key[0]], "n_points": [n], "distance": [dist]})
-
-
-# --- newest points ------------------------------------------------------------------
-
-LATEST_STATE = T.StructType([
-    T.StructField("partition", T.ArrayType(T.IntegerType())),
-    T.StructField("offset", T.ArrayType(T.LongType())),
-    T.StructField("arrival_us", T.ArrayType(T.LongType())),
-    T.StructField("timestamp", T.ArrayType(T.LongType())),
-    T.StructField("x", T.ArrayType(T.IntegerType())),
-    T.StructField("y", T.ArrayType(T.IntegerType())),
-])
-
-LATEST_OUTPUT = T.StructType([
-    T.StructField("stream", T.StringType()),
-    T.StructField("rank", T.IntegerType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("timestamp", T.LongType()),
-    T.StructField("x", T.IntegerType()),
-    T.StructField("y", T.IntegerType()),
-])
-
-_LATEST_COLS = ["partition", "offset", "arrival_us", "timestamp", "x", "y"]
-
-
-def latest_points(n: int):
-    """State function keeping a stream's newest ``n`` points; emits them all when they change."""
-
-    def fn(key, pdfs, state):
-        pdf = _rows(pdfs)
-        if pdf.empty:
-            return
-        if state.exists:
-            old = pd.DataFrame(dict(zip(_LATEST_COLS, [list(v) for v in state.get])))
-            pdf = pd.concat([old, pdf[_LATEST_COLS]], ignore_index=True)
-        # A late file may bring points older than those kept.
-        pdf = pdf.sort_values(["arrival_us", "partition", "offset"])
-        keep = pdf[_LATEST_COLS].tail(n).reset_index(drop=True)
-        state.update(tuple(keep[c].tolist() for c in _LATEST_COLS))
-        out = keep.iloc[::-1].reset_index(drop=True)
-        yield pd.DataFrame({
-            "stream": key[0],
-            "rank": np.arange(1, len(out) + 1, dtype=np.int32),
-            "partition": out["partition"].astype(np.int32),
-            "offset": out["offset"].astype(np.int64),
-            "timestamp": out["timestamp"].astype(np.int64),
-            "x": out["x"].astype(np.int32),
-            "y": out["y"].astype(np.int32),
-        })
-
-    return fn
-
-
 # --- first copy of each message ---------------------------------------------------
 
 SEEN_STATE = T.StructType([

@@ -1,5 +1,7 @@
 """Physical plans keep the properties that matter at scale."""
 
+import re
+
 import pytest
 
 from pointerflow.plans import activity, gestures
@@ -31,6 +33,16 @@ def test_ordered_jobs_never_use_one_partition_or_pairs(spark, capsys, job):
     assert "hashpartitioning(stream" in plan and "_chunk" in plan
 
 
+def test_rows_are_never_dealt_by_stream_alone_to_find_their_chunks(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = activity.step_distance_job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"SortMergeJoin \[stream#\d+, _chunk#\d+L\]", plan)
+    assert not re.search(r"SortMergeJoin \[stream#\d+\]", plan)
+
+
 def test_scoring_is_vectorised_and_runs_once(spark, capsys):
     plan = _plan(gestures.detect_gestures_job(spark, data_dir("sf0.001")), capsys)
     assert "BatchEvalPython" not in plan

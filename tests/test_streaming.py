@@ -10,7 +10,7 @@ import pytest
 from pointerflow.operators import gestures, paths, positions, stats
 from pointerflow.sources import templates as tpl
 from pointerflow.sources import topic as topic_io
-from pointerflow.streaming import jobs
+from pointerflow.streaming import jobs, runtime
 from tests.compare import assert_same, data_dir, spark_rows
 from tests.helpers import BASE_MS, position, topic
 
@@ -75,6 +75,26 @@ def test_stream_path_and_latest_equal_batch(spark, split_dump):
     assert_same(spark_rows(got, cols), spark_rows(paths.latest_points(_batch_valid(spark)), cols))
 
 
+def test_a_busy_stream_is_cut_into_chunks_within_each_micro_batch(spark, split_dump, monkeypatch):
+    """No stream is one group of the state store, and what is carried on is complete after any number of batches."""
+    monkeypatch.setattr(runtime, "FULL_CARRY_EVERY", 2)
+    tset, valid = tpl.default_template_set(), _batch_valid(spark)
+    cases = [
+        (lambda s, r, c, o: jobs.detect_gestures(s, r, c, o, tset), gestures.gesture_events(gestures.detect(valid, tset))),
+        (jobs.path_length, paths.path_length(valid)), (jobs.latest_points, paths.latest_points(valid)),
+    ]
+    for job, want in cases:
+        checkpoints = []
+
+        def run(s, raw, checkpoint, output):
+            checkpoints.append(checkpoint)
+            return job(s, raw, checkpoint, output)
+
+        got = _run_in_two_sessions(spark, split_dump, run, "busy")
+        assert not os.path.exists(os.path.join(checkpoints[0], "state"))
+        assert_same(spark_rows(got, got.columns), spark_rows(want, got.columns))
+
+
 def test_stream_heatmap_and_dedupe_equal_batch(spark, split_dump):
     got = _run_in_two_sessions(spark, split_dump, jobs.heatmap, "heat")
     cols = ["stream", "cell_x", "cell_y", "n_points"]
