@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import string
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointerflow.llm import (
-    byte_bpe, embedding_links, fingerprints, language, licences, packing, quality, shingle_join, token_counts, url_rules,
+    byte_bpe, centroids, embedding_links, fingerprints, language, licences, merkle, mixing, packing, quality,
+    shingle_join, token_counts, url_rules,
 )
 from pointerflow.llm.sampling import held_out
 from pointerflow.plans.tables import read_table
@@ -130,3 +133,46 @@ def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word shingles."""
     return shingle_join.similar_groups(read_table(spark, data_dir, "documents"))
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof of every document against the manifest of the table, and whether it shows a tampered text.
+
+    Documents are partitioned by language.  The text of every third one, by
+    the CRC-32 of its id, is put in lower-case letters after the manifest was
+    made.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    tampered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = documents.select("doc_id", "lang", merkle.leaf("doc_id", "source", "lang", "n_chars", "text").alias("leaf"), F.when(
+        held_out("doc_id", 3, 0), merkle.leaf("doc_id", "source", "lang", "n_chars", tampered)).alias("tampered_leaf"))
+    proven = merkle.prove(leaves, "lang", ["doc_id"], "leaf")
+    siblings = F.array_join(F.transform("path", lambda step: F.concat(step["before"], step["after"])), "")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", merkle.digest(siblings).alias("proof_sha256"),
+        merkle.fold(F.coalesce("tampered_leaf", "leaf"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, and what it should take from its source."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "source", mixing.words(F.col("text")).alias("size"))
+    document = ["doc_id", "source", "size", "source_size", "target", "number"]
+    return mixing.mix(keep(documents)).groupBy(*document) \
+        .agg(F.coalesce(F.sum(F.when(F.col("slot").isNotNull(), F.col("length"))), F.lit(0)).alias("taken")) \
+        .select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding with 64 finite components, among eight that ten rounds of refinement find."""
+    vectors = centroids.whole_numbers(read_table(spark, data_dir, "embeddings"), 64, 1024)
+    starts = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    found, points = centroids.cluster(vectors, starts, 8, 10)
+    found = keep(found)
+    digests = [(n, hashlib.sha256(",".join(map(str, p)).encode()).hexdigest()) for n, p in enumerate(points.tolist())]
+    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")) \
+        .withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy())) \
+        .join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    # One row per centroid.
+    return found.join(F.broadcast(inertia), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
