@@ -16,6 +16,16 @@ def ship_by_value(*module_names: str) -> None:
         cloudpickle.register_pickle_by_value(sys.modules[name])
 
 
+def _kept() -> dict[str, Any]:
+    return sys.modules.setdefault("_pointerflow_kept", types.ModuleType("_pointerflow_kept")).__dict__
+
+
+def release() -> None:
+    """Drop what :func:`per_process` keeps from an earlier step, in a step that keeps nothing itself."""
+    for name in ("key", "value"):
+        _kept().pop(name, None)
+
+
 def per_process(key: Hashable, make: Callable[[], Any]) -> Any:
     """``make()``, called once per Python process and ``key`` as long as no other key is asked for.
 
@@ -25,7 +35,7 @@ def per_process(key: Hashable, make: Callable[[], Any]) -> Any:
     process keeps between tasks.  Only the last value is kept, so that the
     steps of a long job don't add up in memory.
     """
-    kept = sys.modules.setdefault("_pointerflow_kept", types.ModuleType("_pointerflow_kept")).__dict__
+    kept = _kept()
     if kept.get("key") != key:
         kept.pop("value", None)
         kept["value"] = make()
