@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointerflow.functions.shipping import ship_by_value
+from pointerflow.functions.shipping import release, ship_by_value
 from pointerflow.llm.sampling import spread_per
 
 FEATURE_BITS = 14
@@ -71,6 +71,7 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     """In how many of all documents (column ``text``) each feature occurs, and their number."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         # Feature FEATURES stands for the documents themselves.
         seen = np.zeros(FEATURES + 1, np.int64)
         for batch in batches:
@@ -174,6 +175,7 @@ def predict(text: Column, model: LanguageModel) -> Column:
     """
 
     def likeliest(texts: pa.Array) -> pa.Array:
+        release()
         found = [model.probabilities(t.as_py()) for t in texts]
         names = pa.array([model.languages[p.argmax()] for p in found], pa.string())
         return pa.StructArray.from_arrays([names, pa.array([float(p.max()) for p in found], pa.float64())],

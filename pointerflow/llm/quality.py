@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointerflow.functions.shipping import ship_by_value
+from pointerflow.functions.shipping import release, ship_by_value
 from pointerflow.llm.sampling import spread
 
 FIGURES = [
@@ -53,6 +53,7 @@ def figures(text: Column) -> Column:
     """Figures (``array<double>``) that describe each whole text; null counts as empty."""
 
     def described(texts: pa.Array) -> pa.Array:
+        release()
         return pa.array([describe(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
     return F.arrow_udf(described, "array<double>")(text)

@@ -3,26 +3,32 @@
 A text's set holds its distinct runs of five words, as 64-bit hashes.
 XORing the hashes into the parts of a table gives a parity sketch: a hash in
 only one of two sets changes one part, so the number of parts that differ is
-at most the number of hashes that differ.  Two similar sets therefore agree
-in some part, and sets of similar size are joined on equal parts.  A second
-sketch of single bits, whose Hamming distance bounds the difference in the
-same way, rejects nearly all pairs that only share a passage; the rest are
-verified on their whole texts.
+at most the number of hashes that differ.  Sets of similar size are joined on
+equal parts.  Small sets have more parts than hashes that may differ, so
+similar ones surely agree in one.  Larger sets have fewer parts, of which ten
+agree on average even if the sets are only just similar; one such pair in
+20,000 is missed at most, and hardly any closer copies.  A second sketch of
+single bits, whose Hamming distance bounds the difference in the same way,
+rejects nearly all pairs that only share a passage; the rest are verified on
+their whole texts.
 
 Groups of equal sets are joined once.  Of the many sets that may share one
-part, each is first compared with the smallest and with its neighbour.  Only
-where that leaves several groups unconnected are all sets compared with
-those of other groups, in blocks.
+part, each is first compared with the smallest and with its neighbour.  Where
+that leaves several groups unconnected, the bit sketches tell which sets may
+be similar to one of another group, and only these are compared on their
+texts, in blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pointerflow.functions.shipping import per_process, ship_by_value
@@ -33,13 +39,14 @@ from pointerflow.sources.shared import keep
 SHINGLE_WORDS = 5
 # Similar: shingles in common are at least 75 of 100 shingles of both.
 COMMON, OF_ALL = 75, 100
-# Parts that a set is joined on, at least. Two sets that are just similar
-# agree in 13 or more on average, so the chance that they agree in none is
-# below one in 100,000, and far lower for closer copies.
-MIN_PARTS = 128
+# Parts in which two sets that are just similar agree on average, unless fewer make sure that one does.
+AGREEING = 10
 # Sets that share a part are all compared with each other up to this number.
 SMALL_GROUP = 16
-BLOCK = 1024
+# Shingles of all texts in a block, so that two blocks fit in a task however long the texts are.
+BLOCK = 2_000_000
+# Documents described at a time, so that long texts don't add up in memory.
+SLICE = 256
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -57,7 +64,7 @@ def word_hash(word: bytes) -> int:
 
 def shingles(text: str | None) -> np.ndarray:
     """Sorted hashes of the distinct shingles of a whole text; none if it is null or has no words."""
-    hashes = per_process("word hashes", lambda: Memo(word_hash))
+    hashes = per_process("word hashes", lambda: Memo(word_hash, limit=100_000))
     words = (text or "").encode("utf-8", "replace").lower().split()
     found = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     width = min(SHINGLE_WORDS, len(words))
@@ -76,8 +83,8 @@ def digest(hashes: np.ndarray) -> int:
 
 
 def bit_sketch(hashes: np.ndarray) -> bytes:
-    """One parity bit for about every third of a hash; the number of bits is a power of two, 64 at least."""
-    bits = 1 << max(6, int(3 * len(hashes)).bit_length())
+    """Between 1.5 and 3 parity bits for each hash; the number of bits is a power of two, 64 at least."""
+    bits = 1 << max(6, (3 * len(hashes) // 2).bit_length())
     at = (mix(hashes) & np.uint64(bits - 1)).astype(np.int64)
     return np.packbits(np.bincount(at, minlength=bits).astype(np.uint8) & 1, bitorder="little").tobytes()
 
@@ -103,25 +110,30 @@ def are_similar(a: np.ndarray, b: np.ndarray) -> bool:
     return OF_ALL * common >= COMMON * (len(a) + len(b) - common)
 
 
+@cache
+def parts_of(band: int) -> int:
+    """Parts of the sets that are joined with smaller ones of ``band``, those whose size has so many bits."""
+    smaller = (1 << band) - 1
+    differ = most_different(smaller + smaller * OF_ALL // COMMON)
+    return next(parts for parts in count(2) if parts > differ or parts * (1 - 1 / parts) ** differ >= AGREEING)
+
+
 def part_keys(hashes: np.ndarray) -> np.ndarray:
     """Keys that two similar but different sets have in common: band of sizes, part and its parity.
 
-    A set belongs to the band of its size, and to the next one if similar
-    sets can be so large.
+    A pair belongs to the band of its smaller set, so a set has keys for its
+    own band and for that of the smallest set that may be similar to it.
     """
     size, keys = len(hashes), []
     if size < OF_ALL // COMMON + 2:
         return np.array([], np.int64)  # so small a set is similar to equal ones only
-    for band in {size.bit_length(), (size * OF_ALL // COMMON).bit_length()}:
-        # Small tables are filled several times, each time with other places for the hashes.
-        parts = max(2, (1 << band) // 8)
-        tables = np.arange(max(1, MIN_PARTS // parts), dtype=np.uint64)[:, None]
-        mixed = mix(hashes + tables)
-        part = ((mixed >> np.uint64(40)) % np.uint64(parts) + tables * np.uint64(parts)).ravel()
+    mixed = mix(hashes)
+    for band in {size.bit_length(), ((size * COMMON + OF_ALL - 1) // OF_ALL).bit_length()}:
+        part = (mixed >> np.uint64(40)) % np.uint64(parts_of(band))
         order = np.argsort(part)
         part = part[order]
         starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-        parity = np.bitwise_xor.reduceat(mixed.ravel()[order], starts)
+        parity = np.bitwise_xor.reduceat(mixed[order], starts)
         keys.append(mix(parity + part[starts] * np.uint64(64) + np.uint64(band)))
     return np.concatenate(keys).view(np.int64)
 
@@ -130,7 +142,8 @@ def describe_sets(documents: DataFrame) -> DataFrame:
     """``doc_id, size, digest, sketch, keys`` of the shingle set of each whole text."""
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        slices = (batch.slice(at, SLICE) for batch in batches for at in range(0, len(batch), SLICE))
+        for batch in slices:
             sets = [shingles(text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
@@ -221,41 +234,80 @@ def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
         .where(F.arrow_udf(similar, "boolean")("text_a", "text_b")).select("a", "b")
 
 
+def folded(sketches: list[np.ndarray]) -> np.ndarray:
+    """Bit sketches (64-bit words) as rows of equal length: those that are longer are folded."""
+    width = min(map(len, sketches))
+    return np.stack([np.bitwise_xor.reduce(s.reshape(-1, width), axis=0) for s in sketches])
+
+
+def later_candidates(sizes: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each set, in ascending order of size, the later ones that it may be similar to."""
+    for at in range(len(sizes) - 1):
+        end = np.searchsorted(sizes, sizes[at] * OF_ALL // COMMON, "right")
+        distance = np.bitwise_count(sketches[at + 1:end] ^ sketches[at]).sum(axis=1)
+        yield at, at + 1 + np.flatnonzero(distance <= most_different(sizes[at + 1:end] + sizes[at]))
+
+
+def possible_links(group: pd.DataFrame) -> pd.DataFrame:
+    """Pairs ``a, b`` from different components that may be similar by their bit sketches.
+
+    Of the sets that such pairs connect in some way, only as many pairs are
+    returned as it takes to connect them.
+    """
+    group = group.sort_values("size", ignore_index=True)
+    sketches = folded([np.frombuffer(s, np.uint64) for s in group["sketch"]])
+    ids, parts, links = group["id"].to_numpy(), group["component_id"].to_numpy(), []
+    joined = np.arange(len(group))
+    for at, others in later_candidates(group["size"].to_numpy(), sketches):
+        for other in others[(parts[others] != parts[at]) & (joined[others] != joined[at])]:
+            if joined[at] != joined[other]:
+                links.append((ids[at], ids[other]))
+                joined[joined == joined[other]] = joined[at]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
 def link_across(group: pd.DataFrame) -> pd.DataFrame:
     """Links ``a, b`` that join different components of two blocks of texts, one for each two that meet."""
     sets = [shingles(text) for text in group["text"]]
-    group = group.assign(size=[len(s) for s in sets], place=range(len(sets))).sort_values("size", ignore_index=True)
-    sets, sizes = [sets[i] for i in group["place"]], group["size"].to_numpy()
-    bits = [np.frombuffer(bit_sketch(s), np.uint64) for s in sets]
-    width = min(map(len, bits))
-    sketches = np.stack([np.bitwise_xor.reduce(b.reshape(-1, width), axis=0) for b in bits])
+    group = group.assign(place=range(len(sets))).sort_values("size", ignore_index=True)
+    sets = [sets[i] for i in group["place"]]
+    sketches = folded([np.frombuffer(bit_sketch(s), np.uint64) for s in sets])
     ids, parts, links = group["id"].to_numpy(), group["component_id"].to_numpy().copy(), []
-    for at in range(len(group) - 1):
-        end = np.searchsorted(sizes, sizes[at] * OF_ALL // COMMON, "right")
-        distance = np.bitwise_count(sketches[at + 1:end] ^ sketches[at]).sum(axis=1)
-        for other in at + 1 + np.flatnonzero(distance <= most_different(sizes[at + 1:end] + sizes[at])):
+    for at, others in later_candidates(group["size"].to_numpy(), sketches):
+        for other in others:
             if parts[at] != parts[other] and are_similar(sets[at], sets[other]):
                 links.append((ids[at], ids[other]))
                 parts[parts == parts[other]] = parts[at]
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def across_groups(members: DataFrame, documents: DataFrame) -> DataFrame:
-    """Links between different components among the ``members`` (key, id, component_id) of large groups.
+def in_pairs_of_blocks(members: DataFrame, described: DataFrame) -> GroupedData:
+    """``members`` (key, id, size, component_id) of groups with several components, with columns of ``described``.
 
-    Texts are compared in blocks, so a group of any size is spread over
-    many tasks.
+    A group is cut into blocks, and each block meets itself and every other
+    one once, so a group of any size is spread over many tasks.
     """
     mixed = members.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"), F.min("component_id").alias("low"), F.max("component_id").alias("high"),
+        F.sum("size").alias("n"), F.min("component_id").alias("low"), F.max("component_id").alias("high"),
     ).where("low <> high").select("key", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    cut = members.join(mixed, "key").join(described, "id").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    spread = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    return spread.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}) \
+        .drop("block", "other", "blocks").groupBy("key", "i", "j")
+
+
+def across_groups(members: DataFrame, known: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links between different components among the ``members`` (key, id) of large groups.
+
+    ``known`` has the ``size`` and ``component_id`` of every set.  Sets often
+    share many parts.  Those that may be linked are therefore grouped anew,
+    each in one group only, before their texts are compared.
+    """
+    possible = keep(in_pairs_of_blocks(members.join(known, "id"), sets.select("id", "sketch")).applyInPandas(
+        possible_links, "a bigint, b bigint").distinct())
+    near = components(possible).withColumnRenamed("component_id", "key").join(known, "id")
     texts = documents.select(F.col("doc_id").alias("id"), "text")
-    cut = members.join(mixed, "key").join(texts, "id").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    # A block meets itself and every other one once.
-    spread = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).select(
-        "key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-        "id", "component_id", "text")
-    return spread.groupBy("key", "i", "j").applyInPandas(link_across, "a bigint, b bigint").distinct()
+    return in_pairs_of_blocks(near, texts).applyInPandas(link_across, "a bigint, b bigint").distinct()
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
@@ -276,11 +328,11 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     links = keep(verified(pairs, documents))
     found = components(links)
 
-    large = candidates.where("b is null").select("key", F.col("a").alias("id")).join(found, "id", "left") \
-        .withColumn("component_id", F.coalesce("component_id", "id"))
-    further = keep(across_groups(large, documents))
+    known = keep(sets.select("id", "size").join(found, "id", "left").withColumn("component_id", F.coalesce("component_id", "id")))
+    large = candidates.where("b is null").select("key", F.col("a").alias("id"))
+    further = keep(across_groups(large, known, sets, documents))
     if not further.isEmpty():
-        found = components(links.union(further))
+        found = components(found.select(F.col("id").alias("a"), F.col("component_id").alias("b")).union(further))
 
     whole = copies.join(found, "id", "left").select("size", "digest", F.coalesce("component_id", "id").alias("found"))
     return described.select("doc_id", "size", "digest").join(whole, ["size", "digest"], "left").select(
