@@ -17,6 +17,13 @@ from collections.abc import Sequence
 
 import numpy as np
 
+# Trajectories scored together, so that the working arrays stay in cache.
+BLOCK = 1024
+# Diagonals between checks whether trajectories can be given up.
+GIVE_UP_EVERY = 16
+# Boxes around the pieces of a template.
+PIECES = 8
+
 
 def normalise(xs: np.ndarray, ys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Centre each row on its mean and scale so the largest absolute value is 100.
@@ -37,7 +44,8 @@ def normalise(xs: np.ndarray, ys: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return px, py, extent
 
 
-def dtw_against(pxt: np.ndarray, pyt: np.ndarray, tx: np.ndarray, ty: np.ndarray) -> np.ndarray:
+def dtw_against(pxt: np.ndarray, pyt: np.ndarray, tx: np.ndarray, ty: np.ndarray,
+                bound: np.ndarray | None = None) -> np.ndarray:
     """Exact DTW of a batch of trajectories against one template, by anti-diagonals.
 
     ``pxt``, ``pyt``: ``(n, batch)`` (point ``i`` of every trajectory in row
@@ -46,18 +54,29 @@ def dtw_against(pxt: np.ndarray, pyt: np.ndarray, tx: np.ndarray, ty: np.ndarray
     diagonal is one vector step over all its cells and all trajectories.
     Diagonal ``d`` is stored by ``i``: ``A_d[i] = D[i][d - i]``.  Work
     arrays are allocated once and reused for every diagonal.
+
+    Every warping path crosses one of two neighbouring diagonals.  Once both
+    exceed a trajectory's ``bound``, its distance does too: it is given up,
+    and the result may be infinite instead.
     """
     n, batch = pxt.shape
     m = len(tx)
+    found, rows = np.full(batch, np.inf), np.arange(batch)
     before2 = np.full((n + 1, batch), np.inf)   # diagonal d - 2
     before1 = np.full((n + 1, batch), np.inf)   # diagonal d - 1
     cur = np.empty((n + 1, batch))
     before2[0] = 0.0                            # D[0][0]
-    width = min(n, m)
-    cost_buf = np.empty((width, batch))
-    dy_buf = np.empty((width, batch))
-    best_buf = np.empty((width, batch))
+    cost_buf, dy_buf, best_buf = np.empty((3, min(n, m), batch))
     for d in range(2, n + m + 1):
+        if bound is not None and d % GIVE_UP_EVERY == 0:
+            near = np.minimum(before1.min(axis=0), before2.min(axis=0)) <= bound[rows]
+            if near.mean() < 0.75:
+                rows = rows[near]
+                if not len(rows):
+                    return found
+                pxt, pyt, before2, before1 = (np.ascontiguousarray(a[:, near]) for a in (pxt, pyt, before2, before1))
+                cur = np.empty_like(before1)
+                cost_buf, dy_buf, best_buf = np.empty((3, min(n, m), len(rows)))
         lo, hi = max(1, d - m), min(n, d - 1)   # rows with a cell on this diagonal
         k = hi - lo + 1
         # template points j - 1 = d - i - 1 for i = lo..hi, in that order
@@ -76,45 +95,47 @@ def dtw_against(pxt: np.ndarray, pyt: np.ndarray, tx: np.ndarray, ty: np.ndarray
         cur[:lo] = np.inf
         cur[hi + 1:] = np.inf
         before2, before1, cur = before1, cur, before2
-    return before1[n].copy()
+    found[rows] = before1[n]
+    return found
+
+
+def boxes(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Smallest and largest coordinates (``(2, pieces)``) of consecutive pieces of a template."""
+    pieces = np.array_split(points, min(PIECES, len(points)))
+    return np.array([p.min(axis=0) for p in pieces]).T, np.array([p.max(axis=0) for p in pieces]).T
 
 
-def dtw_same_length(px: np.ndarray, py: np.ndarray, tx: np.ndarray, ty: np.ndarray,
-                    block: int = 1024) -> np.ndarray:
-    """Exact DTW of each trajectory against each template of one common length.
+def at_least(pxt: np.ndarray, pyt: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """A lower bound of the DTW distance of each trajectory to a template within boxes.
 
-    ``px``, ``py``: ``(batch, n)``; ``tx``, ``ty``: ``(k, m)``.  Returns
-    ``(batch, k)`` distances.  Trajectories are scored ``block`` at a time
-    so that the working arrays stay in cache.
+    Every point is warped onto some template point, so it costs at least its
+    distance to the nearest box.
     """
-    batch = px.shape[0]
-    out = np.empty((batch, tx.shape[0]))
-    for s in range(0, batch, block):
-        pxt = np.ascontiguousarray(px[s:s + block].T)
-        pyt = np.ascontiguousarray(py[s:s + block].T)
-        for t in range(tx.shape[0]):
-            out[s:s + block, t] = dtw_against(pxt, pyt, tx[t], ty[t])
-    return out
+    nearest = np.full(pxt.shape, np.inf)
+    for (x0, y0), (x1, y1) in zip(low.T, high.T):
+        dx = np.maximum(np.maximum(x0 - pxt, pxt - x1), 0)
+        dy = np.maximum(np.maximum(y0 - pyt, pyt - y1), 0)
+        np.minimum(nearest, dx * dx + dy * dy, out=nearest)
+    return np.sqrt(nearest).sum(axis=0) * (1 - 1e-9)  # less than any error of rounding
 
 
 class TemplateSet:
-    """A fixed, ordered set of templates, grouped by length for vectorised scoring."""
+    """A fixed, ordered set of templates.
+
+    ``compared`` counts the pairs of trajectory and template whose distance
+    was computed, rather than ruled out by its lower bound.
+    """
 
     def __init__(self, names: Sequence[str], points: Sequence[np.ndarray]):
         if len(names) != len(points) or not names:
             raise ValueError("a template set needs one point array per name, and at least one")
         self.names = list(names)
         self.points = [np.asarray(p, dtype=np.float64).reshape(-1, 2) for p in points]
-        by_len: dict[int, list[int]] = {}
-        for idx, p in enumerate(self.points):
+        for name, p in zip(self.names, self.points):
             if len(p) == 0:
-                raise ValueError(f"template {self.names[idx]!r} has no points")
-            by_len.setdefault(len(p), []).append(idx)
-        self._groups = [
-            (np.array(idxs), np.stack([self.points[i][:, 0] for i in idxs]),
-             np.stack([self.points[i][:, 1] for i in idxs]))
-            for idxs in by_len.values()
-        ]
+                raise ValueError(f"template {name!r} has no points")
+        self._boxes = [boxes(p) for p in self.points]
+        self.compared = 0
 
     def normalised(self) -> TemplateSet:
         """The same templates, each centred and scaled like a trajectory."""
@@ -124,30 +145,28 @@ class TemplateSet:
             pts.append(np.stack([px[0], py[0]], axis=1))
         return TemplateSet(self.names, pts)
 
-    def score(self, px: np.ndarray, py: np.ndarray) -> np.ndarray:
-        """Distances ``(batch, len(names))`` of normalised trajectories to every template."""
-        out = np.empty((px.shape[0], len(self.names)))
-        if px.shape[0] == 0:
-            return out
-        for idxs, tx, ty in self._groups:
-            out[:, idxs] = dtw_same_length(px, py, tx, ty)
+    def score(self, px: np.ndarray, py: np.ndarray, limit: float = np.inf, nearest_only: bool = False) -> np.ndarray:
+        """Distances ``(batch, len(names))`` of normalised trajectories to every template.
+
+        Distances above ``limit`` may be infinite instead, and so may those
+        above that of an earlier template if only the nearest one is wanted.
+        """
+        out = np.full((px.shape[0], len(self.names)), np.inf)
+        for s in range(0, px.shape[0], BLOCK):
+            pxt, pyt = np.ascontiguousarray(px[s:s + BLOCK].T), np.ascontiguousarray(py[s:s + BLOCK].T)
+            bound = np.full(pxt.shape[1], limit)
+            for t, points in enumerate(self.points):
+                bounded = bound.min() < np.inf
+                near = np.flatnonzero(at_least(pxt, pyt, *self._boxes[t]) <= bound) if bounded else np.arange(len(bound))
+                self.compared += len(near)
+                if len(near):
+                    out[s + near, t] = dtw_against(pxt[:, near], pyt[:, near], points[:, 0], points[:, 1],
+                                                   bound[near] if bounded else None)
+                if nearest_only:
+                    bound = np.minimum(bound, out[s:s + BLOCK, t])
         return out
 
 
-def dtw_pair(p: np.ndarray, t: np.ndarray) -> float:
-    """Exact DTW of two point sequences (shape ``(n, 2)`` and ``(m, 2)``), by nested loops."""
-    n, m = len(p), len(t)
-    d = np.full((n + 1, m + 1), np.inf)
-    d[0, 0] = 0.0
-    for i in range(1, n + 1):
-        for j in range(1, m + 1):
-            dx = p[i - 1, 0] - t[j - 1, 0]
-            dy = p[i - 1, 1] - t[j - 1, 1]
-            c = np.sqrt(dx * dx + dy * dy)
-            d[i, j] = c + min(d[i - 1, j], d[i, j - 1], d[i - 1, j - 1])
-    return float(d[n, m])
-
-
 def dtw_table(pxt: np.ndarray, pyt: np.ndarray, tx: np.ndarray, ty: np.ndarray,
               allowed: np.ndarray | None = None) -> np.ndarray:
     """The whole DTW table of a batch against one template, by anti-diagonals.

@@ -5,17 +5,24 @@ trajectory.  It is centred and scaled (largest absolute coordinate 100),
 scored against every template by exact dynamic time warping, and the
 nearest template is reported when its distance is below the threshold.
 
-Buffers come from :func:`pointerflow.operators.ordering.with_recent`, so a
-busy stream is spread over many tasks.  Scoring is one Arrow-batched pandas
-UDF that scores all templates of a trajectory in a single call and returns
-the distances as an array; choosing the nearest template then happens in
-JVM expressions inside the same row, with no join and no shuffle.
+For scoring, streams are cut into overlapping blocks (see
+:func:`pointerflow.operators.ordering.in_blocks`), so a busy stream is spread
+over many tasks.  Each point is handed to Python once; the trajectories are
+formed there, and compared with all templates.  The distances come back as an
+array, and choosing the nearest template happens in JVM expressions inside
+the same row, with no join and no shuffle.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,23 +34,11 @@ from pointerflow.operators import ordering
 
 ship_by_value("pointerflow.functions.dtw", __name__)
 
-SCORE_TYPE = T.StructType([
-    T.StructField("extent", T.DoubleType()),
-    T.StructField("distances", T.ArrayType(T.DoubleType())),
-])
-
-
-def with_buffers(valid: DataFrame, size: int = settings.BUFFER_SIZE,
-                 chunk_seconds: int | None = None) -> DataFrame:
-    """Add ``xs`` and ``ys``: the last ``size`` points of the stream up to each point."""
-    rec = ordering.with_recent(valid, ["stream"], ["x", "y"], size, chunk_seconds=chunk_seconds)
-    return rec.withColumnRenamed("recent_x", "xs").withColumnRenamed("recent_y", "ys")
-
-
 def sliding_trajectories(valid: DataFrame, size: int = settings.BUFFER_SIZE,
                          chunk_seconds: int | None = None) -> DataFrame:
     """One row per point that is at least the ``size``-th of its stream, with its full buffer."""
-    return with_buffers(valid, size, chunk_seconds).where(F.size("xs") == size)
+    recent = ordering.with_recent(valid, ["stream"], ["x", "y"], size, chunk_seconds=chunk_seconds)
+    return recent.withColumnsRenamed({"recent_x": "xs", "recent_y": "ys"}).where(F.size("xs") == size)
 
 
 def _mean(arr: Column) -> Column:
@@ -82,50 +77,60 @@ def _stack(series: pd.Series, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(series[full].to_numpy()), full
 
 
-def score_udf(templates: TemplateSet, size: int = settings.BUFFER_SIZE,
-              normalize_templates: bool = False, min_extent: float = 0.0):
-    """A pandas UDF ``(xs, ys) -> struct<extent, distances>`` over whole Arrow batches.
-
-    Rows whose buffers are not full get nulls.  ``distances`` follows the
-    order of ``templates``; it is null when the buffer's extent (largest
-    absolute centred coordinate, in pixels) is below ``min_extent``.
+def trajectories_ending_at(points: pa.Table, size: int, first: int) -> np.ndarray:
+    """Rows from ``first`` on that end a full trajectory within their block, if sorted by stream, block and place."""
+    starts = np.zeros(len(points), bool)
+    for name in ("stream", "_block"):
+        column = points.column(name).combine_chunks()
+        starts[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+    rows = np.arange(len(points))
+    earlier = rows - np.maximum.accumulate(np.where(starts, rows, 0))
+    return rows[first:][earlier[first:] >= size - 1]
+
+
+def with_scores(valid: DataFrame, templates: TemplateSet, *, size: int = settings.BUFFER_SIZE,
+                normalize_templates: bool = False, min_extent: float = 0.0, limit: float = math.inf,
+                nearest_only: bool = False, chunk_seconds: int | None = None) -> DataFrame:
+    """Every valid point with the ``extent`` and ``distances`` of its stream's last ``size`` points.
+
+    ``distances`` follows the order of ``templates``.  A distance that
+    exceeds ``limit`` may be null, as may one above an earlier template's if
+    only the nearest one is wanted: most of these are ruled out unseen.  Both
+    columns are null for the first ``size - 1`` points of a stream, and
+    ``distances`` is null where the extent (largest absolute centred
+    coordinate, in pixels) is below ``min_extent``.
     """
     tset = templates.normalised() if normalize_templates else templates
-
-    @F.pandas_udf(SCORE_TYPE)
-    def score(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
-        n = len(xs)
-        extent = np.full(n, np.nan)
-        dists: list = [None] * n
-        xa, full = _stack(xs, size)
-        if len(xa):
-            ya, _ = _stack(ys, size)
-            px, py, ext = normalise(xa, ya)
-            rows = np.flatnonzero(full)
-            extent[rows] = ext
-            keep = ext >= min_extent
-            if keep.any():
-                scores = tset.score(px[keep], py[keep])
-                for r, s in zip(rows[keep], scores):
-                    dists[r] = s
-        return pd.DataFrame({"extent": pd.Series(extent).where(~np.isnan(extent), None),
-                             "distances": dists})
-
-    # Marked non-deterministic so the optimizer never copies the call into
-    # several expressions (a filter and a projection): each row is scored once.
-    return score.asNondeterministic()
-
-
-def with_scores(traj: DataFrame, templates: TemplateSet, *, size: int = settings.BUFFER_SIZE,
-                normalize_templates: bool = False, min_extent: float = 0.0) -> DataFrame:
-    """Add ``extent`` and ``distances`` (one per template, in template order)."""
-    fn = score_udf(templates, size, normalize_templates, min_extent)
-    return (
-        traj.withColumn("_score", fn(F.col("xs"), F.col("ys")))
-        .withColumn("extent", F.col("_score.extent"))
-        .withColumn("distances", F.col("_score.distances"))
-        .drop("_score")
-    )
+    columns = [c for c in valid.columns if c not in ("extent", "distances")]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
+        for batch in batches:
+            points = pa.Table.from_batches([batch] if before is None else [*before.to_batches(), batch])
+            first = len(points) - len(batch)
+            before = points.slice(max(0, len(points) - size + 1))
+            own = ~points.column("_ahead").to_numpy()
+            ends = trajectories_ending_at(points, size, first)
+            ends = ends[own[ends]]
+            extent, distances = np.full(len(points), np.nan), np.full((len(points), len(tset.names)), np.nan)
+            if len(ends):
+                px, py, extent[ends] = normalise(*(
+                    sliding_window_view(points.column(c).to_numpy(), size)[ends - size + 1] for c in ("x", "y")))
+                wide = extent[ends] >= min_extent
+                distances[ends[wide]] = tset.score(px[wide], py[wide], limit, nearest_only)
+            kept = first + np.flatnonzero(own[first:])
+            found = distances[kept]
+            lists = pa.ListArray.from_arrays(
+                pa.array(np.arange(len(kept) + 1) * len(tset.names), pa.int32()),
+                pa.array(found.ravel(), mask=~np.isfinite(found.ravel())), mask=pa.array(np.isnan(found).all(axis=1)))
+            rows = points.select(columns).take(pa.array(kept)).combine_chunks()
+            yield from rows.append_column("extent", pa.array(extent[kept], mask=np.isnan(extent[kept]))) \
+                .append_column("distances", lists).to_batches()
+
+    blocks = ordering.in_blocks(valid, ["stream"], size, chunk_seconds=chunk_seconds)
+    dealt = blocks.repartition("stream", "_block").sortWithinPartitions("stream", "_block", "_place")
+    schema = T.StructType([valid.schema[c] for c in columns]).add("extent", T.DoubleType()).add("distances", T.ArrayType(T.DoubleType()))
+    return dealt.mapInArrow(score, schema)
 
 
 def with_nearest(scored: DataFrame, templates: TemplateSet) -> DataFrame:
@@ -150,11 +155,13 @@ def template_distances(scored: DataFrame, templates: TemplateSet) -> DataFrame:
 
 def detect(valid: DataFrame, templates: TemplateSet, *, size: int = settings.BUFFER_SIZE,
            threshold: float = settings.DETECTION_THRESHOLD, normalize_templates: bool = False,
-           min_extent: float = 0.0, chunk_seconds: int | None = None) -> DataFrame:
-    """Detections: points whose last ``size`` points match a template below ``threshold``."""
-    traj = sliding_trajectories(valid, size, chunk_seconds)
-    scored = with_scores(traj, templates, size=size, normalize_templates=normalize_templates,
-                         min_extent=min_extent)
+           min_extent: float = 0.0, nearest_only: bool = True, chunk_seconds: int | None = None) -> DataFrame:
+    """Detections: points whose last ``size`` points match a template below ``threshold``.
+
+    Without ``nearest_only``, ``distances`` has all distances below the threshold.
+    """
+    scored = with_scores(valid, templates, size=size, normalize_templates=normalize_templates, min_extent=min_extent,
+                         limit=threshold, nearest_only=nearest_only, chunk_seconds=chunk_seconds)
     return with_nearest(scored, templates).where(F.col("distance") < threshold)
 
 
@@ -162,11 +169,11 @@ def label_points(valid: DataFrame, templates: TemplateSet, *, size: int = settin
                  threshold: float = settings.DETECTION_THRESHOLD,
                  chunk_seconds: int | None = None) -> DataFrame:
     """Every valid point with ``detected``: the gesture recognised there, or null."""
-    bufs = with_buffers(valid, size, chunk_seconds)
-    scored = with_nearest(with_scores(bufs, templates, size=size), templates)
+    scored = with_nearest(with_scores(valid, templates, size=size, limit=threshold, nearest_only=True,
+                                      chunk_seconds=chunk_seconds), templates)
     return scored.withColumn(
         "detected", F.when(F.col("distance") < threshold, F.col("gesture"))
-    ).drop("xs", "ys", "distances", "extent")
+    ).drop("distances", "extent")
 
 
 def gesture_events(detections: DataFrame) -> DataFrame:
@@ -180,7 +187,7 @@ def approx_score_udf(templates: TemplateSet, size: int = settings.BUFFER_SIZE, r
                      block: int = 256):
     """A pandas UDF ``(xs, ys) -> array<double>`` of coarse-to-fine warping distances.
 
-    Same inputs and template order as :func:`score_udf`; each distance is
+    The distances follow the order of ``templates``; each is
     an upper bound of the exact one, found by refining a coarse path.
     """
     from pointerflow.functions.dtw import coarse_to_fine_dtw

@@ -12,18 +12,15 @@ share of all rows.
 
 Instead each stream is cut into chunks of record time.  ``(stream, chunk)``
 is the window partition, so a busy stream is spread over many tasks.  The
-only information that crosses a chunk boundary is a small carry: the edge
-row of the previous chunk, or its last ``n - 1`` points.  The window marks
-each chunk's edge rows; carries are built from those (one row per chunk),
-ordered per stream over chunk numbers only, and joined back on
-``(stream, chunk)``.  The big side is already partitioned that way by the
-window, so only the carry is shuffled.
+only information that crosses a chunk boundary is a small carry, such as the
+edge row of the previous chunk, found per stream over one or two rows per
+chunk.  Where a row needs many earlier ones, rows are first numbered with the
+help of the chunks, and then cut into blocks of equal length that overlap.
 
 The chunk width comes from the argument, the session setting
-``pointerflow.chunk.seconds``, or ``settings.CHUNK_SECONDS``.  Streams that
-burst beyond ``settings.CHUNK_TARGET_ROWS`` rows in one such chunk get a
-proportionally finer width of their own (see :func:`chunk_widths`), so no
-chunk grows with the data.
+``pointerflow.chunk.seconds``, or ``settings.CHUNK_SECONDS``.  A chunk with
+more than ``settings.CHUNK_TARGET_ROWS`` rows is cut into finer ones (see
+:func:`bursts`), so no chunk grows with the data.
 """
 
 from __future__ import annotations
@@ -34,8 +31,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointerflow import settings
+from pointerflow.sources.shared import keep
 
 CHUNK = "_chunk"
+_DEFAULT = "_default_chunk"
 _RN = "_rn"
 CHUNK_CONF = "pointerflow.chunk.seconds"
 TARGET_CONF = "pointerflow.chunk.target_rows"
@@ -68,46 +67,37 @@ def target_rows() -> int:
     return int(session.conf.get(TARGET_CONF, default)) if session is not None else int(default)
 
 
-def chunk_widths(df: DataFrame, keys: Sequence[str], arrival: str = "arrival",
-                 chunk_seconds: int | None = None) -> DataFrame:
-    """Finer chunk widths (``_width_us``) for the streams that burst.
+def bursts(df: DataFrame, keys: Sequence[str], arrival: str = "arrival",
+           chunk_seconds: int | None = None) -> DataFrame:
+    """Chunks of default width that hold more rows than the target, with a finer width (``_width_us``).
 
-    Each stream's peak is its largest number of rows in one default-width
-    chunk, from a partial aggregate.  A stream whose peak exceeds the
-    target gets ``width * target / peak`` (at least a millisecond), so its
-    busiest chunk holds about the target number of rows.  Other streams
-    keep the default width.
+    The width is ``width * target / rows``, at least a millisecond, so that
+    the parts hold about the target number of rows.
     """
-    keys = list(keys)
-    base_us = chunk_width(chunk_seconds) * 1_000_000
     target = target_rows()
-    per_chunk = df.groupBy(*keys, chunk_column(arrival, chunk_seconds).alias("_c")).agg(
-        F.count(F.lit(1)).alias("_rows"))
-    peaks = per_chunk.groupBy(*keys).agg(F.max("_rows").alias("_peak")).where(F.col("_peak") > target)
-    finer = F.greatest(F.lit(1000), F.floor(F.lit(float(base_us)) * F.lit(float(target)) / F.col("_peak")))
-    return peaks.select(*keys, finer.cast("bigint").alias("_width_us"))
+    finer = F.floor(F.lit(float(chunk_width(chunk_seconds) * 1_000_000 * target)) / F.col("_rows"))
+    return df.groupBy(*keys, chunk_column(arrival, chunk_seconds).alias(_DEFAULT)).agg(F.count(F.lit(1)).alias("_rows")) \
+        .where(F.col("_rows") > target).select(*keys, _DEFAULT, F.greatest(F.lit(1000), finer).cast("bigint").alias("_width_us"))
 
 
 def with_chunks(df: DataFrame, keys: Sequence[str], arrival: str = "arrival",
                 chunk_seconds: int | None = None) -> DataFrame:
-    """Add ``_chunk``, the chunk number of every row, with finer chunks for bursting streams.
+    """Add ``_chunk``, the chunk number of every row; chunks that burst are cut into finer ones.
 
     The helpers below compute it themselves, but reuse a ``_chunk`` column
     that their input already has: adding it once to an input that several
-    helpers read saves repeating the burst check.
+    helpers read saves repeating the burst check, which reads the rows once.
     """
-    keys = list(keys)
     base_us = chunk_width(chunk_seconds) * 1_000_000
-    widths = chunk_widths(df, keys, arrival, chunk_seconds)
-    if keys:
-        # Broadcast, as a join by key would leave all rows of a stream in one task for the windows too.
-        data = _join_carry(df, F.broadcast(widths), keys)
-        width = F.coalesce(F.col("_width_us"), F.lit(base_us))
-    else:
-        data = df
-        width = F.coalesce(widths.agg(F.min("_width_us")).scalar(), F.lit(base_us))
-    chunk = F.floor(F.unix_micros(F.col(arrival)) / width).cast("bigint")
-    return data.withColumn(CHUNK, chunk).drop("_width_us")
+    # Room for the numbers of finer chunks, which are a millisecond wide at least.
+    chunk = F.col(_DEFAULT) * F.lit(base_us // 1000 + 1)
+    data = df.withColumn(_DEFAULT, chunk_column(arrival, chunk_seconds))
+    finer = keep(bursts(df, keys, arrival, chunk_seconds))
+    if not finer.isEmpty():
+        within = F.unix_micros(F.col(arrival)) - F.col(_DEFAULT) * base_us
+        data = data.join(finer, [*keys, _DEFAULT], "left")
+        chunk = chunk + F.coalesce(F.floor(within / F.col("_width_us")), F.lit(0))
+    return data.withColumn(CHUNK, chunk.cast("bigint")).drop(_DEFAULT, "_width_us")
 
 
 def _order(order: Sequence[str], descending: bool = False) -> list[Column]:
@@ -151,20 +141,42 @@ def with_neighbour(
     for c in cols:
         inner = inner.withColumn(prefix + c, F.lag(c).over(w))
 
-    # Edge row of each chunk (its last row in the scan direction), marked by
-    # the same window, so the summary is a filter of rows already
-    # partitioned by chunk: the input is scanned and shuffled once.
-    edges = inner.where("_edge_row").select(*part, F.struct(*cols).alias("_edge"))
-    ws = Window.partitionBy(*keys).orderBy(F.col(CHUNK).desc() if following else F.col(CHUNK))
-    carry = edges.select(*part, F.lag("_edge").over(ws).alias("_carry"))
+    # Only a chunk's first row has its neighbour in another chunk.  Such rows are
+    # taken apart with the edge rows, at most two per chunk; both parts read the
+    # same columns, so that Spark shuffles the rows once.
+    first = F.col(_RN) == 1
+    by_chunk = Window.partitionBy(*keys).orderBy(F.col(CHUNK).desc() if following else F.col(CHUNK), _RN)
+    ends = inner.where(first | F.col("_edge_row")).withColumns({prefix + c: F.lag(c).over(by_chunk) for c in cols})
+    return inner.where(~first).unionByName(ends.where(first)).drop(_RN, "_edge_row", *([] if given else [CHUNK]))
 
-    out = _join_carry(inner, carry, part)
-    for c in cols:
-        out = out.withColumn(
-            prefix + c,
-            F.when(F.col(_RN) == 1, F.col("_carry").getField(c)).otherwise(F.col(prefix + c)),
-        )
-    return out.drop(_RN, "_edge_row", "_carry", *([] if given else [CHUNK]))
+
+def with_place(df: DataFrame, keys: Sequence[str], *, order: Sequence[str] = settings.ARRIVAL_ORDER,
+               chunk_seconds: int | None = None) -> DataFrame:
+    """Add ``_place``, the number of earlier rows of the same key."""
+    given = CHUNK in df.columns
+    data = df if given else with_chunks(df, keys, order[0], chunk_seconds)
+    part = [*keys, CHUNK]
+    sizes = data.groupBy(*part).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*part, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy(*part).orderBy(*_order(order))) - 1
+    return _join_carry(data.withColumn(_RN, within), starts, part).withColumn("_place", F.col("_start") + F.col(_RN)) \
+        .drop(_RN, "_start", *([] if given else [CHUNK]))
+
+
+def in_blocks(df: DataFrame, keys: Sequence[str], n: int, *, order: Sequence[str] = settings.ARRIVAL_ORDER,
+              chunk_seconds: int | None = None) -> DataFrame:
+    """Cut each key's rows into blocks of equal length in which every row meets the ``n - 1`` before it.
+
+    The last ``n - 1`` rows of a block also open the next one, where
+    ``_ahead`` marks them as copies.  ``_block`` and ``_place`` number the
+    blocks and rows of a key.
+    """
+    length = max(n, min(target_rows(), settings.BLOCK_ROWS))
+    placed = with_place(df, keys, order=order, chunk_seconds=chunk_seconds)
+    shared = F.col("_place") % length > length - n
+    return placed.withColumn("_ahead", F.explode(F.when(shared, F.array(F.lit(False), F.lit(True))).otherwise(
+        F.array(F.lit(False))))).withColumn("_block", F.floor(F.col("_place") / length) + F.col("_ahead").cast("int"))
 
 
 def with_recent(
@@ -180,51 +192,12 @@ def with_recent(
     """Add ``recent_<c>`` arrays: the values of the last ``n`` rows of the key up to this one.
 
     Arrays are oldest first and shorter than ``n`` only for a key's first
-    ``n - 1`` rows.  Each chunk receives the last ``n - 1`` rows of the
-    chunks before it as a carry, so chunks of any size work.
+    ``n - 1`` rows.
     """
-    keys, cols, order = list(keys), list(cols), list(order)
-    k = n - 1
-    given = CHUNK in df.columns
-    data = df if given else with_chunks(df, keys, order[0], chunk_seconds)
-    part = keys + [CHUNK]
-
-    w = Window.partitionBy(*part).orderBy(*_order(order))
-    frame = w.rowsBetween(-k, 0)
-    whole = Window.partitionBy(*part)
-    inner = data.withColumn(_RN, F.row_number().over(w)).withColumn("_size", F.count(F.lit(1)).over(whole))
-    for c in cols:
-        inner = inner.withColumn("_w_" + c, F.collect_list(c).over(frame))
-
-    if k == 0:
-        out = inner
-        for c in cols:
-            out = out.withColumn(prefix + c, F.col("_w_" + c))
-        return out.drop(_RN, "_size", *["_w_" + c for c in cols], *([] if given else [CHUNK]))
-
-    # The last k rows of every chunk: a filter of the windowed rows, which
-    # are already partitioned by chunk, so the input is shuffled once.
-    tails = (
-        inner.where(F.col(_RN) > F.col("_size") - F.lit(k))
-        .groupBy(*part)
-        .agg(F.array_sort(F.collect_list(F.struct(*order, *cols))).alias("_tail"))
-    )
-    # Last k rows before each chunk: they lie in at most k earlier chunks.
-    ws = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(-k, -1)
-    before = F.flatten(F.collect_list("_tail").over(ws))
-    carry = tails.select(*part, before.alias("_before")).select(
-        *part,
-        F.slice("_before", F.greatest(F.size("_before") - F.lit(k) + 1, F.lit(1)), k).alias("_carry"),
-    )
-
-    out = _join_carry(inner, carry, part)
-    for c in cols:
-        own = F.col("_w_" + c)
-        carried = F.coalesce(F.col("_carry").getField(c), F.slice(own, 1, 0))
-        joined = F.concat(carried, own)
-        last_n = F.slice(joined, F.greatest(F.size(joined) - F.lit(n) + 1, F.lit(1)), n)
-        out = out.withColumn(prefix + c, F.when(F.col(_RN) >= n, own).otherwise(last_n))
-    return out.drop(_RN, "_size", "_carry", *["_w_" + c for c in cols], *([] if given else [CHUNK]))
+    recent = Window.partitionBy(*keys, "_block").orderBy("_place").rowsBetween(1 - n, 0)
+    blocks = in_blocks(df, keys, n, order=order, chunk_seconds=chunk_seconds)
+    return blocks.withColumns({prefix + c: F.collect_list(c).over(recent) for c in cols}) \
+        .where(~F.col("_ahead")).drop("_ahead", "_block", "_place")
 
 
 def with_run_start(

@@ -59,16 +59,15 @@ def normalize_trajectories_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def template_distances_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """DTW distance of every normalised trajectory to every default template."""
     tset = tpl.default_template_set()
-    traj = gestures.sliding_trajectories(tables.ordered_points(spark, data_dir))
-    scored = gestures.with_scores(traj, tset)
+    scored = gestures.with_scores(tables.ordered_points(spark, data_dir), tset)
     return gestures.template_distances(scored, tset).select("partition", "offset", "gesture", "distance")
 
 
 def nearest_template_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every trajectory, the nearest default template and its distance."""
     tset = tpl.default_template_set()
-    traj = gestures.sliding_trajectories(tables.ordered_points(spark, data_dir))
-    scored = gestures.with_nearest(gestures.with_scores(traj, tset), tset)
+    points = tables.ordered_points(spark, data_dir)
+    scored = gestures.with_nearest(gestures.with_scores(points, tset, nearest_only=True), tset).where("distance is not null")
     return scored.select("stream", "partition", "offset", "gesture", "distance")
 
 
@@ -240,7 +239,7 @@ def gesture_confidence_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for a close match that no other template comes near.
     """
     tset = tpl.default_template_set()
-    det = gestures.detect(tables.ordered_points(spark, data_dir), tset)
+    det = gestures.detect(tables.ordered_points(spark, data_dir), tset, nearest_only=False)
     runner_up = F.element_at(F.array_sort("distances"), 2) if len(tset.names) > 1 else F.lit(None)
     bound = F.least(F.coalesce(runner_up, F.lit(settings.DETECTION_THRESHOLD)),
                     F.lit(settings.DETECTION_THRESHOLD))

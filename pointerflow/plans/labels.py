@@ -35,8 +35,8 @@ FROM per GROUP BY device_key, start_ms, end_ms
 
 def _nearest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     tset = tpl.default_template_set()
-    traj = gestures.sliding_trajectories(tables.ordered_points(spark, data_dir))
-    scored = gestures.with_nearest(gestures.with_scores(traj, tset), tset)
+    points = tables.ordered_points(spark, data_dir)
+    scored = gestures.with_nearest(gestures.with_scores(points, tset, nearest_only=True), tset).where("distance is not null")
     names = F.array(*[F.lit(n) for n in tset.names])
     return scored.withColumn("priority", F.array_position(names, F.col("gesture")))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pointerflow.operators import ordering, positions
 from pointerflow.sources import stored, topic
+from pointerflow.sources.shared import keep
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -53,11 +54,12 @@ def valid_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid positions for order-dependent jobs, with their chunk numbers.
 
-    Nothing is cached: a later job on the same folder sees the records that
-    have arrived since.
+    The topic is read and decoded once, into a table of the job's own: these
+    jobs read the points several times.  A later job on the same folder sees
+    the records that have arrived since.
     """
     cols = ["stream", "key", "partition", "offset", "arrival", "timestamp", "x", "y"]
-    points = valid_points(spark, data_dir).select(*cols)
+    points = keep(valid_points(spark, data_dir).select(*cols))
     return ordering.with_chunks(points, ["stream"])
 
 

@@ -28,10 +28,12 @@ LATEST_POINTS = 1000
 # ``pointerflow.chunk.seconds`` overrides it.
 CHUNK_SECONDS = 60
 
-# Rows a chunk should hold at most; a stream that bursts beyond it in one
-# chunk is cut into finer chunks of its own.
+# Rows a chunk should hold at most; one with more is cut into finer chunks.
 CHUNK_TARGET_ROWS = 200_000
 
+# Rows of a stream that are handed to one task together where each row needs many earlier ones.
+BLOCK_ROWS = 10_000
+
 # Upper bound on the number of template points held in each task.
 MAX_TEMPLATE_POINTS = 100_000
 

@@ -2,10 +2,24 @@ import numpy as np
 from hypothesis import given, settings as hsettings
 from hypothesis import strategies as st
 
-from pointerflow.functions.dtw import TemplateSet, dtw_pair, normalise
+from pointerflow.functions.dtw import TemplateSet, normalise
 from pointerflow.sources.templates import default_template_set
 
 
+def dtw_pair(p: np.ndarray, t: np.ndarray) -> float:
+    """Exact DTW of two point sequences (shape ``(n, 2)`` and ``(m, 2)``), by nested loops."""
+    n, m = len(p), len(t)
+    d = np.full((n + 1, m + 1), np.inf)
+    d[0, 0] = 0.0
+    for i in range(1, n + 1):
+        for j in range(1, m + 1):
+            dx = p[i - 1, 0] - t[j - 1, 0]
+            dy = p[i - 1, 1] - t[j - 1, 1]
+            c = np.sqrt(dx * dx + dy * dy)
+            d[i, j] = c + min(d[i - 1, j], d[i, j - 1], d[i - 1, j - 1])
+    return float(d[n, m])
+
+
 def test_default_templates_shapes():
     t = default_template_set()
     assert t.names == ["circle", "square", "zigzag"]
@@ -67,3 +81,19 @@ def test_normalise_ignores_translation_and_scale(pts, dx, dy, k):
     assert np.allclose(px, qx) and np.allclose(py, qy)
     m = max(np.abs(px).max(), np.abs(py).max())
     assert m == 0 or abs(m - 100) < 1e-9
+
+
+def test_distances_that_matter_are_exact_and_others_are_skipped():
+    """Made-up strokes against 40 templates: bounds leave the nearest template and close ones as they are."""
+    rng = np.random.default_rng(8)
+    walks = np.cumsum(rng.standard_normal((340, 50, 2)), axis=1)
+    px, py, _ = normalise(walks[..., 0], walks[..., 1])
+    names = [f"t{i}" for i in range(40)]
+    plain, limited, nearest = (TemplateSet(names, list(np.stack([px[:40], py[:40]], axis=2))) for _ in range(3))
+    exact = plain.score(px, py)
+    below = limited.score(px, py, limit=1000)
+    assert np.array_equal(below[exact <= 1000], exact[exact <= 1000]) and (below[exact > 1000] > 1000).all()
+    best = nearest.score(px, py, nearest_only=True)
+    assert np.array_equal(best.argmin(axis=1), exact.argmin(axis=1)) and np.array_equal(best.min(axis=1), exact.min(axis=1))
+    skipped = [plain.compared - t.compared for t in (limited, nearest)]
+    assert plain.compared == 340 * 40 and min(skipped) > 500

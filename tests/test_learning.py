@@ -31,7 +31,7 @@ def test_approx_distances_on_a_stream(spark):
     tset = TemplateSet(["a", "b"], [np.array([[0.0, 0.0], [50.0, 0.0]]), np.array([[20.0, 0.0]])])
     traj = gestures.sliding_trajectories(valid)
     approx = gestures.approx_template_distances(traj, tset).select("offset", "gesture", "distance")
-    exact = gestures.template_distances(gestures.with_scores(traj, tset), tset).select(
+    exact = gestures.template_distances(gestures.with_scores(valid, tset), tset).select(
         "offset", "gesture", F.col("distance").alias("exact"))
     both = approx.join(exact, ["offset", "gesture"]).collect()
     assert len(both) == 12

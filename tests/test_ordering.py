@@ -121,10 +121,9 @@ def test_session_setting_changes_chunk_width_not_results(spark, rows):
     assert sorted(map(tuple, base)) == sorted(map(tuple, tuned))
 
 
-def test_bursting_streams_get_finer_chunks(spark, rows, chunk_target):
-    df, _ = rows
-    widths = {r["stream"]: r["_width_us"] for r in ordering.chunk_widths(df, ["stream"], chunk_seconds=60).collect()}
-    if chunk_target is None:
-        assert widths == {}
-    else:
-        assert "hot" in widths and widths["hot"] < 60_000_000
+def test_bursting_streams_get_finer_chunks(rows, chunk_target):
+    df, pdf = rows
+    chunks = ordering.with_chunks(df, ["stream"], chunk_seconds=60).toPandas().sort_values(["stream", *ORDER])
+    sizes = chunks.groupby(["stream", "_chunk"]).size()
+    assert chunks.groupby("stream")["_chunk"].apply(lambda c: c.is_monotonic_increasing).all() and len(chunks) == len(pdf)
+    assert chunk_target is None or sizes.max() <= 3 * int(chunk_target)

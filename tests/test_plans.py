@@ -33,17 +33,21 @@ def test_ordered_jobs_never_use_one_partition_or_pairs(spark, capsys, job):
     assert "hashpartitioning(stream" in plan and "_chunk" in plan
 
 
-def test_rows_are_never_dealt_by_stream_alone_to_find_their_chunks(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = activity.step_distance_job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert re.search(r"SortMergeJoin \[stream#\d+, _chunk#\d+L\]", plan)
-    assert not re.search(r"SortMergeJoin \[stream#\d+\]", plan)
+def final_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
 
+def test_points_are_read_once_and_shuffled_once_to_find_neighbours(spark):
+    plan = final_plan(activity.step_distance_job(spark, data_dir("sf0.001")))
+    assert "FileScan" not in plan  # the topic was decoded into a table before
+    by_chunk = [line for line in plan.splitlines() if re.search(r" Exchange hashpartitioning\(stream#\d+, _chunk", line)
+                and "ReusedExchange" not in line]
+    assert len(by_chunk) == 1 and "ReusedExchange" in plan
+    assert "Join" not in plan
 
-def test_scoring_is_vectorised_and_runs_once(spark, capsys):
-    plan = _plan(gestures.detect_gestures_job(spark, data_dir("sf0.001")), capsys)
-    assert "BatchEvalPython" not in plan
-    assert plan.count("ArrowEvalPython") == 2  # one node, listed in the tree and in its details
+
+def test_points_are_handed_to_python_once(spark):
+    plan = final_plan(gestures.detect_gestures_job(spark, data_dir("sf0.001")))
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+    assert not re.search(r"SortMergeJoin \[stream#\d+\]", plan)
