@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointerflow.operators import ordering
+from pointerflow.sources.shared import keep
 
 STROKE = ("device_key", "start_ms", "end_ms")
 
@@ -158,3 +159,38 @@ def per_gesture_thresholds(best: DataFrame) -> DataFrame:
         F.min_by(F.struct("threshold", "tp", "predicted", "actual", "f1"),
                  F.struct(-F.col("f1"), F.col("threshold"))).alias("_b")
     ).select("gesture", "_b.*")
+
+
+def cross_validated(best: DataFrame, folds: int = 5) -> DataFrame:
+    """How well a threshold tuned on other devices does on each fold of devices.
+
+    ``best`` has a row per stroke (see :func:`best_per_stroke`).  Devices
+    are dealt to the folds in order of their keys.  Every fold's threshold is
+    the one that :func:`threshold_scores` would choose from all other folds.
+    One table of running totals per distance and fold serves them all: what
+    the others have is the total less the fold's own.
+    """
+    devices = ordering.numbered(best.select("device_key").distinct(), "device_key", "_device")
+    dealt = best.join(devices, "device_key").withColumn("fold", (F.col("_device") % folds).cast("int"))
+    named = F.col("label") != F.lit("none")
+    right = named & (F.col("best_gesture") == F.col("label"))
+    each = range(folds)
+    per_t = keep(dealt.groupBy(F.col("best_distance").alias("threshold")).agg(
+        *[F.count(F.when((F.col("fold") == f) & right, 1)).alias(f"tp{f}") for f in each],
+        *[F.count(F.when(F.col("fold") == f, 1)).alias(f"predicted{f}") for f in each]))
+    sizes = keep(dealt.groupBy("fold").agg(F.count(F.lit(1)).alias("n_strokes"), F.count(F.when(named, 1)).alias("actual")))
+    everywhere = sizes.agg(F.sum("actual")).scalar()
+
+    totals = ordering.running_totals(per_t, "threshold", [f"{c}{f}" for c in ("tp", "predicted") for f in each])
+    total = lambda name, but: sum((F.col(f"{name}{f}") for f in each if f != but), F.lit(0))
+    by_fold = totals.select("threshold", F.explode(F.array(*[F.struct(
+        F.lit(f).alias("fold"), F.col(f"cum_tp{f}").alias("tp"), F.col(f"cum_predicted{f}").alias("predicted"),
+        total("cum_tp", f).alias("others_tp"), total("cum_predicted", f).alias("others_predicted"),
+        (total("predicted", f) > 0).alias("candidate")) for f in each])).alias("_f")).select("threshold", "_f.*").where("candidate")
+    f1 = 2.0 * F.col("others_tp") / (F.col("others_predicted") + everywhere - F.col("actual"))
+    chosen = by_fold.join(sizes, "fold").groupBy("fold").agg(
+        F.min_by(F.struct("threshold", "tp", "predicted"), F.struct(-f1, F.col("threshold"))).alias("_c"))
+    ratio = lambda top, bottom: F.when(bottom != 0, top / bottom)
+    return sizes.join(chosen, "fold", "left").select("fold", "n_strokes", "_c.threshold", "_c.tp", "_c.predicted", "actual").select(
+        "*", ratio(F.col("tp"), F.col("predicted")).alias("precision"), ratio(F.col("tp"), F.col("actual")).alias("recall"),
+        ratio(2.0 * F.col("tp"), F.col("predicted") + F.col("actual")).alias("f1"))

@@ -8,10 +8,10 @@ start from the point-wise mean, and repeatedly align every stroke to the
 current average along its optimal warping path and replace each average
 point by the mean of the stroke points warped onto it.
 
-Every refinement round is one distributed pass: strokes are aligned in a
-pandas UDF and the aligned sums are combined by a Spark aggregate; only
-the averages (one short point list per gesture) travel to the driver and
-back to the tasks.
+Every refinement round is one distributed pass: the averages, one short
+point list per gesture, are joined to the strokes by label, strokes are
+aligned in a pandas UDF, and the aligned sums are combined by a Spark
+aggregate.
 """
 
 from __future__ import annotations
@@ -25,12 +25,10 @@ from pyspark.sql import types as T
 from pointerflow.functions.dtw import align_to, normalise, resample
 from pointerflow.functions.shipping import ship_by_value
 from pointerflow.operators import labels
+from pointerflow.sources.shared import keep
 
 ship_by_value(__name__)
 
-# Largest number of gestures whose averages are kept on the driver between rounds.
-MAX_GESTURES = 10_000
-
 _SHAPE = T.StructType([
     T.StructField("px", T.ArrayType(T.DoubleType())),
     T.StructField("py", T.ArrayType(T.DoubleType())),
@@ -65,42 +63,22 @@ def shape_udf(length: int):
     return shape
 
 
-def align_udf(averages: dict[str, np.ndarray]):
-    """A pandas UDF ``(label, px, py) -> struct<sx, sy, n>``: sums warped onto each average point."""
-    out_type = T.StructType([
-        T.StructField("sx", T.ArrayType(T.DoubleType())),
-        T.StructField("sy", T.ArrayType(T.DoubleType())),
-        T.StructField("n", T.ArrayType(T.DoubleType())),
-    ])
-
-    @F.pandas_udf(out_type)
-    def align(label: pd.Series, px: pd.Series, py: pd.Series) -> pd.DataFrame:
-        sx: list = [None] * len(label)
-        sy: list = [None] * len(label)
-        cnt: list = [None] * len(label)
-        for name, idx in label.groupby(label).groups.items():
-            avg = averages.get(name)
-            if avg is None:
-                continue
-            rows = np.asarray(list(idx))
-            pxt = np.stack(px.iloc[rows].to_numpy()).T.copy()
-            pyt = np.stack(py.iloc[rows].to_numpy()).T.copy()
-            a, b, c = align_to(pxt, pyt, avg[:, 0], avg[:, 1])
-            for k, r in enumerate(rows):
-                sx[r], sy[r], cnt[r] = a[k], b[k], c[k]
-        return pd.DataFrame({"sx": sx, "sy": sy, "n": cnt})
-
-    return align.asNondeterministic()
-
-
-def _collect_averages(points: DataFrame) -> dict[str, np.ndarray]:
-    rows = points.orderBy("label", "i").limit(MAX_GESTURES * 1000 + 1).collect()
-    out: dict[str, list] = {}
-    for r in rows:
-        out.setdefault(r["label"], []).append((r["x"], r["y"]))
-    if len(out) > MAX_GESTURES:
-        raise ValueError(f"more than {MAX_GESTURES} gestures to learn")
-    return {k: np.array(v) for k, v in out.items()}
+@F.pandas_udf(T.StructType([T.StructField(name, T.ArrayType(T.DoubleType())) for name in ("sx", "sy", "n")]))
+def aligned(label: pd.Series, px: pd.Series, py: pd.Series, average_x: pd.Series, average_y: pd.Series) -> pd.DataFrame:
+    """Sums of a stroke's points warped onto each point of its gesture's average, and their number."""
+    found = pd.DataFrame({"sx": [None] * len(label), "sy": None, "n": None}, dtype=object)
+    for rows in label.groupby(label).indices.values():
+        sums = align_to(np.stack(px.iloc[rows]).T.copy(), np.stack(py.iloc[rows]).T.copy(),
+                        average_x.iloc[rows[0]], average_y.iloc[rows[0]])
+        for at, *values in zip(rows, *sums):
+            found.iloc[at] = pd.Series(values, index=found.columns)
+    return found
+
+
+def averages(points: DataFrame) -> DataFrame:
+    """Average shapes as one row per gesture, ``label, average_x, average_y``, from ``label, i, x, y``."""
+    ordered = points.groupBy("label").agg(F.array_sort(F.collect_list(F.struct("i", "x", "y"))).alias("_p"))
+    return keep(ordered.select("label", F.col("_p.x").alias("average_x"), F.col("_p.y").alias("average_y")))
 
 
 def learn_templates(strokes: DataFrame, valid: DataFrame, *, length: int = 50,
@@ -115,30 +93,25 @@ def learn_templates(strokes: DataFrame, valid: DataFrame, *, length: int = 50,
         stroke_points(named, valid)
         .withColumn("_s", shape_udf(length)(F.col("xs"), F.col("ys")))
         .select("label", F.col("_s.px").alias("px"), F.col("_s.py").alias("py"))
-        .persist()
     )
-    start = (
+    shaped = keep(shaped)
+    found = averages(
         shaped.select("label", F.posexplode(F.arrays_zip("px", "py")).alias("i", "p"))
         .groupBy("label", "i")
         .agg(F.avg("p.px").alias("x"), F.avg("p.py").alias("y"))
     )
-    averages = _collect_averages(start)
     for _ in range(rounds):
-        aligned = shaped.withColumn("_a", align_udf(averages)(F.col("label"), F.col("px"), F.col("py")))
-        sums = (
-            aligned.select("label", F.posexplode(F.arrays_zip("_a.sx", "_a.sy", "_a.n")).alias("i", "s"))
+        sums = shaped.join(found, "label").withColumn("_a", aligned("label", "px", "py", "average_x", "average_y"))
+        found = averages(
+            sums.select("label", F.posexplode(F.arrays_zip("_a.sx", "_a.sy", "_a.n")).alias("i", "s"))
             .groupBy("label", "i")
             .agg(F.sum("s.sx").alias("sx"), F.sum("s.sy").alias("sy"), F.sum("s.n").alias("n"))
             .select("label", "i", (F.col("sx") / F.col("n")).alias("x"), (F.col("sy") / F.col("n")).alias("y"))
         )
-        averages = _collect_averages(sums)
     counts = shaped.groupBy("label").agg(F.count(F.lit(1)).alias("n_strokes"))
-    spark = shaped.sparkSession
-    rows = [(name, int(i), float(p[0]), float(p[1])) for name, pts in averages.items() for i, p in enumerate(pts)]
-    table = spark.createDataFrame(rows, "label string, i bigint, x double, y double")
-    rank = F.dense_rank().over(Window.orderBy("label")) - 1
-    return (
-        table.join(counts, "label")
-        .withColumn("priority", rank.cast("int"))
-        .select(F.col("label").alias("gesture"), "priority", "i", "x", "y", "n_strokes")
-    )
+    named = found.join(counts, "label").withColumn("priority", F.row_number().over(Window.orderBy("label")) - 1)
+    return named.select(
+        F.col("label").alias("gesture"), "priority", F.posexplode(F.arrays_zip("average_x", "average_y")).alias("i", "p"),
+        "n_strokes",
+    ).select("gesture", "priority", F.col("i").cast("bigint").alias("i"), F.col("p.average_x").alias("x"),
+             F.col("p.average_y").alias("y"), "n_strokes")

@@ -100,6 +100,11 @@ def with_chunks(df: DataFrame, keys: Sequence[str], arrival: str = "arrival",
     return data.withColumn(CHUNK, chunk.cast("bigint")).drop(_DEFAULT, "_width_us")
 
 
+def with_event_chunks(df: DataFrame, time_ms: str = "timestamp") -> DataFrame:
+    """Add ``_chunk`` for operators that follow event time (epoch milliseconds): slices of about a minute."""
+    return df.withColumn(CHUNK, F.shiftright(time_ms, 16))
+
+
 def _order(order: Sequence[str], descending: bool = False) -> list[Column]:
     return [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in order]
 
@@ -235,6 +240,17 @@ def with_run_start(
         "_local", "_carry", "_edge_row", *([] if given else [CHUNK]))
 
 
+def numbered(names: DataFrame, by: str, out: str) -> DataFrame:
+    """Add ``out``, the number of rows with a smaller ``by`` (unique, of any type), without one task sorting all rows."""
+    ranged = keep(names.repartitionByRange(by).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size")).select(
+        "_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(by)) - 1
+    return _join_carry(ranged.withColumn(_RN, within), starts, ["_range"]).withColumn(out, F.col("_start") + F.col(_RN)) \
+        .drop("_range", "_start", _RN)
+
+
 def running_totals(
     df: DataFrame,
     order: str,

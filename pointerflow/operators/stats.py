@@ -167,23 +167,44 @@ def dwell_time_heatmap(
     )
 
 
+def lower_medians(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per key: ``n``, ``low``, ``median`` and ``high`` of a column without nulls.
+
+    The lower median is the value at position ceil(n / 2) in sorted order.
+    Equal values are counted before they are shuffled, and the median is
+    found by running totals over these counts, so no values are buffered.
+    """
+    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = counts.withColumns({"_upto": F.sum("_n").over(ordered), "_all": F.sum("_n").over(Window.partitionBy(*keys))})
+    return totals.groupBy(*keys).agg(
+        F.max("_all").alias("n"), F.min(value).alias("low"),
+        F.min(F.when(F.col("_upto") * 2 >= F.col("_all"), F.col(value))).alias("median"), F.max(value).alias("high"))
+
+
 def device_clock_offset(valid: DataFrame) -> DataFrame:
-    """Per stream: min, lower median and max of event time minus record time, in ms.
+    """Per stream: min, lower median and max of event time minus record time, in ms."""
+    offset = (F.col("timestamp") - timeconv.millis_from_instant("arrival")).alias("offset_ms")
+    return lower_medians(valid.select("stream", offset), ["stream"], "offset_ms").select(
+        "stream", F.col("n").alias("n_points"), F.col("low").alias("min_offset_ms"),
+        F.col("median").alias("median_offset_ms"), F.col("high").alias("max_offset_ms"))
+
+
+def sampling_rate_drift(points: DataFrame) -> DataFrame:
+    """Per device and hour: the median interval between samples, and its change from the device's hour before.
 
-    The lower median is the value at position ceil(n / 2) of the sorted
-    offsets.  ``percentile_disc`` keeps a count per distinct value and
-    combines partial counts before the shuffle, so memory follows the
-    number of distinct offsets, not the number of points.
+    ``points`` are free of retries.  Samples follow event time; an interval
+    counts in the hour of its later sample.  Messages without a key name no
+    device, and times that no timestamp can hold are left out.
     """
-    off = (F.col("timestamp") - timeconv.millis_from_instant("arrival")).alias("offset_ms")
-    return (
-        valid.select("stream", off)
-        .groupBy("stream")
-        .agg(
-            F.count(F.lit(1)).alias("n_points"),
-            F.min("offset_ms").alias("min_offset_ms"),
-            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY offset_ms)").cast("bigint")
-            .alias("median_offset_ms"),
-            F.max("offset_ms").alias("max_offset_ms"),
-        )
-    )
+    timed = points.where(F.col("key").isNotNull() & F.col("timestamp").between(timeconv.MIN_MS, timeconv.MAX_MS))
+    samples = ordering.with_event_chunks(timed.select("stream", "timestamp", "partition", "offset"))
+    following = ordering.with_neighbour(samples, ["stream"], ["timestamp"], order=("timestamp", "partition", "offset"))
+    intervals = following.where(F.col("prev_timestamp").isNotNull()).select(
+        "stream", timeconv.floor_millis("timestamp", timeconv.MS_PER_HOUR).alias("_hour"),
+        (F.col("timestamp") - F.col("prev_timestamp")).alias("_interval"))
+    medians = lower_medians(intervals, ["stream", "_hour"], "_interval")
+    before = F.lag("median").over(Window.partitionBy("stream").orderBy("_hour"))
+    return medians.select(
+        F.col("stream").alias("device"), timeconv.instant_from_millis("_hour").alias("hour_start"),
+        F.col("n").alias("n_intervals"), F.col("median").alias("median_ms"), (F.col("median") - before).alias("change_ms"))

@@ -460,3 +460,22 @@ SELECT from_x, from_y, to_x, to_y, count(*) AS n_crossings, count(DISTINCT strea
 FROM moves WHERE "timestamp" - before <= 1000 AND (from_x <> to_x OR from_y <> to_y)
 GROUP BY ALL
 """
+
+
+def sampling_rate_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median sampling interval per device and hour, and its change, to spot throttled producers."""
+    return stats.sampling_rate_drift(positions.dedupe_positions(tables.valid_points(spark, data_dir)))
+
+
+SAMPLING_RATE_DRIFT_SQL = DECODED_POSITIONS_CTE + """
+, once AS (SELECT DISTINCT ON (key, value) * FROM valid ORDER BY key, value, arrival, "partition", "offset"),
+gaps AS (SELECT stream, "timestamp" AS t,
+                "timestamp" - lag("timestamp") OVER (PARTITION BY stream ORDER BY "timestamp") AS gap
+         FROM once WHERE key IS NOT NULL AND "timestamp" BETWEEN -62135596800000 AND 253402300799999),
+hours AS (SELECT stream AS device, CAST(floor(t / 3600000) AS BIGINT) AS hour, count(*) AS n_intervals,
+                 quantile_disc(gap, 0.5) AS median_ms
+          FROM gaps WHERE gap IS NOT NULL GROUP BY ALL)
+SELECT device, make_timestamp(hour * 3600000000) AS hour_start, n_intervals, median_ms,
+       median_ms - lag(median_ms) OVER (PARTITION BY device ORDER BY hour) AS change_ms
+FROM hours
+"""

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointerflow.operators import gestures, labels
+from pointerflow.operators import gestures, labels, positions, strokes
 from pointerflow.plans import tables
+from pointerflow.plans.sql_common import DECODED_POSITIONS_CTE
 from pointerflow.sources import templates as tpl
+from pointerflow.sources.shared import keep
 
 
 def _clean_strokes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +71,36 @@ def learn_templates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from pointerflow.operators import learning
 
     return learning.learn_templates(_clean_strokes(spark, data_dir), tables.ordered_points(spark, data_dir))
+
+
+def stroke_segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strokes of every stream: runs of motion between pauses of at least 300 ms."""
+    return strokes.segment(positions.dedupe_positions(tables.valid_points(spark, data_dir)))
+
+
+STROKE_SEGMENTATION_SQL = DECODED_POSITIONS_CTE + """
+, once AS (SELECT DISTINCT ON (key, value) * FROM valid ORDER BY key, value, arrival, "partition", "offset"),
+moved AS (SELECT * FROM once WINDOW w AS (PARTITION BY stream ORDER BY "timestamp", "partition", "offset")
+          QUALIFY (lag((x, y)) OVER w) IS DISTINCT FROM (x, y)),
+steps AS (SELECT stream, "timestamp" AS t, "partition" AS p, "offset" AS o,
+                 coalesce("timestamp"::HUGEINT - lag("timestamp") OVER w >= 300, true) AS starts,
+                 sqrt((x::DOUBLE - lag(x) OVER w) ** 2 + (y::DOUBLE - lag(y) OVER w) ** 2) AS step
+          FROM moved WINDOW w AS (PARTITION BY stream ORDER BY "timestamp", "partition", "offset")),
+runs AS (SELECT *, sum(starts::INT) OVER (PARTITION BY stream ORDER BY t, p, o) AS run FROM steps)
+SELECT stream, min(t) AS start_ms, max(t) AS end_ms, count(*) AS n_points,
+       sum(step) FILTER (WHERE NOT starts) AS distance
+FROM runs GROUP BY stream, run HAVING count(*) > 1
+"""
+
+
+def label_strokes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gesture of every stroke in the data, by templates and limits learned from the hand-labelled ones."""
+    points = tables.ordered_points(spark, data_dir)
+    found = keep(strokes.segment(positions.dedupe_positions(tables.valid_points(spark, data_dir))))
+    return strokes.label(found, _clean_strokes(spark, data_dir), points)
+
+
+def cross_validate_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a tuned detection threshold does on devices it wasn't tuned on, in five folds."""
+    return labels.cross_validated(keep(
+        labels.best_per_stroke(_clean_strokes(spark, data_dir), _nearest_rows(spark, data_dir))))
