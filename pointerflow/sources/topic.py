@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pointerflow.sources.shared import is_file
+from pointerflow.sources.shared import is_file, path_exists
 
 TOPIC_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -64,7 +64,8 @@ def read_topic_stream(
     JSON offset map, and ``max_per_trigger`` bounds offsets per micro-batch.
     From a record folder (or a single record file), every file is read
     once, and ``max_per_trigger`` bounds files per micro-batch; an offset map
-    leaves out the records before it, and ``"latest"`` isn't supported.
+    leaves out the records before it.  A folder doesn't remember where a
+    reader joined it: :func:`joined_at` gives the map for ``"latest"``.
     """
     if kafka is not None:
         reader = spark.readStream.format("kafka").options(**dict(kafka))
@@ -86,6 +87,21 @@ def read_topic_stream(
     return records if starting_offsets == "earliest" else records.where(~before_offsets(starting_offsets))
 
 
+def joined_at(spark: SparkSession, path: str, kept_in: str) -> str:
+    """Offset map that leaves out the records which a folder held when a reader first joined it.
+
+    The map, with one offset per topic partition, is kept in the folder
+    ``kept_in``, so that a restarted reader misses nothing.
+    """
+    if not path_exists(spark, f"{kept_in}/_SUCCESS"):
+        ends = spark.read.schema(TOPIC_SCHEMA).parquet(path).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end"))
+        starts: dict[str, dict[str, int]] = {}
+        for row in ends.collect():
+            starts.setdefault(row["topic"], {})[str(row["partition"])] = row["end"]
+        spark.createDataFrame([(json.dumps(starts),)], "value string").write.mode("append").text(kept_in)
+    return spark.read.text(kept_in).first()[0]
+
+
 def before_offsets(starting_offsets: str) -> Column:
     """True for records before a JSON offset map ``{"topic": {"partition": offset}}``.
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import time
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pointerflow import settings
 from pointerflow.functions import codec, timeconv
 from pointerflow.functions.dtw import TemplateSet
 from pointerflow.operators import gestures, paths, positions, stats
-from pointerflow.sources.shared import path_exists
+from pointerflow.sources import topic
 from pointerflow.streaming import runtime, state
 
 DECODED_SCHEMA = T.StructType([
@@ -147,9 +148,9 @@ def _run_update_log(spark: SparkSession, changes: DataFrame, checkpoint: str, ou
                     keys: list[str], schema: T.StructType) -> DataFrame:
     runtime.run_available(
         changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(runtime.update_log_sink(output))
+        .foreachBatch(runtime.update_log_sink(output, keys))
     )
-    return runtime.read_update_log(spark, output, keys, schema)
+    return runtime.read_latest(spark, output, keys, schema)
 
 
 def window_stats_changes(raw: DataFrame, width: str = settings.WINDOW_WIDTH,
@@ -227,25 +228,28 @@ def position_summary(spark: SparkSession, raw: DataFrame, checkpoint: str, outpu
 GESTURE_COUNT_SCHEMA = T.StructType([
     T.StructField("gesture", T.StringType()),
     T.StructField("hour_start", T.TimestampType()),
+    T.StructField("stream", T.StringType()),
     T.StructField("n_events", T.LongType()),
-    T.StructField("n_streams", T.LongType()),
 ])
 
 
 def gesture_counts(spark: SparkSession, raw_gestures: DataFrame, checkpoint: str, output: str) -> DataFrame:
-    """Live count of gesture events and distinct streams per cleaned gesture name and hour."""
+    """Live count of gesture events and distinct streams per cleaned gesture name and hour.
+
+    Events are counted per stream, and streams when the result is read, so a
+    popular gesture's streams never gather in one row of the state.
+    """
     g = raw_gestures.withColumn("_g", codec.decode_gesture_value("value")).where(
         (F.col("_g.type") == "gesture") & F.col("_g.gesture").isNotNull() & F.col("_g.timestamp").isNotNull()
     )
     name = F.lower(F.regexp_replace(F.col("_g.gesture"), r"^\s+|\s+$", ""))
-    counts = (
-        g.groupBy(name.alias("gesture"),
-                  timeconv.truncate_to_instant("_g.timestamp", timeconv.MS_PER_HOUR).alias("hour_start"))
-        .agg(F.count(F.lit(1)).alias("n_events"),
-             F.collect_set(codec.stream_name("key", "partition")).alias("_streams"))
-        .select("gesture", "hour_start", "n_events", F.size("_streams").cast("bigint").alias("n_streams"))
-    )
-    return _run_update_log(spark, counts, checkpoint, output, ["gesture", "hour_start"], GESTURE_COUNT_SCHEMA)
+    keys = ["gesture", "hour_start", "stream"]
+    counts = g.select(
+        name.alias("gesture"), timeconv.truncate_to_instant("_g.timestamp", timeconv.MS_PER_HOUR).alias("hour_start"),
+        codec.stream_name("key", "partition").alias("stream"),
+    ).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_events"))
+    return _run_update_log(spark, counts, checkpoint, output, keys, GESTURE_COUNT_SCHEMA) \
+        .groupBy("gesture", "hour_start").agg(F.sum("n_events").alias("n_events"), F.count(F.lit(1)).alias("n_streams"))
 
 
 # --- jobs that depend on the order of a stream's points ---------------------------------
@@ -274,6 +278,10 @@ def _carry_folder(checkpoint: str) -> str:
     return os.path.join(checkpoint, "carry")
 
 
+def _appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return runtime.read_appended(spark, path, schema).select(*schema.fieldNames())
+
+
 def _continued(points: DataFrame, carry: DataFrame) -> DataFrame:
     """``points`` with the carried ones (stream, rank, x, y) of their streams placed right before them."""
     first = points.groupBy("stream").agg(F.min("arrival").alias("_first"))
@@ -303,7 +311,7 @@ def path_length(spark: SparkSession, raw: DataFrame, checkpoint: str, output: st
 
     def write(batch: DataFrame, batch_id: int) -> None:
         points = batch.persist()
-        earlier = runtime.read_carry(batch.sparkSession, folder, PATH_CARRY, batch_id)
+        earlier = runtime.read_latest(batch.sparkSession, folder, ["stream"], PATH_CARRY, batch_id)
         before = earlier.select("stream", F.col("n_points").alias("_n"), F.col("distance").alias("_distance"))
         # The carried point has been counted before.
         totals = paths.path_length(_continued(points, earlier)).join(before, "stream", "left").select(
@@ -311,13 +319,12 @@ def path_length(spark: SparkSession, raw: DataFrame, checkpoint: str, output: st
             (F.col("distance") + F.coalesce("_distance", F.lit(0.0))).alias("distance"))
         last = paths.latest_points(points, 1).select("stream", "rank", "x", "y")
         changed = totals.join(last, "stream").select(*PATH_CARRY.fieldNames()).persist()
-        runtime.append_batch(changed.select(*PATH_SCHEMA.fieldNames()), output, batch_id)
-        runtime.write_carry(changed, earlier, folder, batch_id)
+        runtime.write_latest(changed, earlier, folder, ["stream"], batch_id)
         changed.unpersist()
         points.unpersist()
 
     runtime.run_available(_valid_points(raw).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
-    return runtime.read_update_log(spark, output, ["stream"], PATH_SCHEMA)
+    return runtime.read_latest(spark, folder, ["stream"], PATH_CARRY).select(*PATH_SCHEMA.fieldNames())
 
 
 LATEST_SCHEMA = T.StructType([
@@ -330,6 +337,8 @@ LATEST_SCHEMA = T.StructType([
     T.StructField("y", T.IntegerType()),
 ])
 
+NEWEST_SCHEMA = T.StructType([*POINT_SCHEMA.fields, LATEST_SCHEMA["rank"]])
+
 
 def latest_points(spark: SparkSession, raw: DataFrame, checkpoint: str, output: str,
                   n: int = settings.LATEST_POINTS) -> DataFrame:
@@ -338,17 +347,15 @@ def latest_points(spark: SparkSession, raw: DataFrame, checkpoint: str, output:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         points = batch.persist()
-        earlier = runtime.read_carry(batch.sparkSession, folder, POINT_SCHEMA, batch_id)
+        earlier = runtime.read_latest(batch.sparkSession, folder, ["stream"], NEWEST_SCHEMA, batch_id)
         # A late file may bring points older than those carried.
         known = earlier.join(points.select("stream").distinct(), "stream", "left_semi")
-        newest = paths.latest_points(points.unionByName(known), n).persist()
-        runtime.append_batch(newest.select(*LATEST_SCHEMA.fieldNames()), output, batch_id)
-        runtime.write_carry(newest.select(*POINT_SCHEMA.fieldNames()), earlier, folder, batch_id)
-        newest.unpersist()
+        newest = paths.latest_points(points.unionByName(known.drop("rank")), n)
+        runtime.write_latest(newest.select(*NEWEST_SCHEMA.fieldNames()), earlier, folder, ["stream"], batch_id)
         points.unpersist()
 
     runtime.run_available(_valid_points(raw).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
-    return runtime.read_update_log(spark, output, ["stream"], LATEST_SCHEMA)
+    return runtime.read_latest(spark, folder, ["stream"], NEWEST_SCHEMA).select(*LATEST_SCHEMA.fieldNames())
 
 
 EVENT_SCHEMA = T.StructType([
@@ -370,30 +377,61 @@ BUFFER_CARRY = T.StructType([
 ])
 
 
-def gesture_event_sink(output: str, publish: str | None):
+def gesture_event_sink(output: str, publish: str | Mapping[str, str] | None):
     """foreachBatch function: store a micro-batch's gesture events and publish them as topic records.
 
-    A batch replayed after a restart is neither stored nor published again.
+    ``publish`` is a folder of topic records, or the options of a Kafka
+    broker, ``topic`` among them.  A batch replayed after a restart is
+    neither stored nor published to a folder again.  Kafka gets the events of
+    the batch that was cut short again: its sink delivers at least once.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         events = batch.persist()
-        runtime.append_batch(events, output, batch_id)
-        if publish is not None:
-            records = events.select(
-                F.col("stream").cast("binary").alias("key"),
-                codec.encode_gesture_value(F.col("gesture"), F.col("timestamp")).alias("value"),
-                F.col("partition").alias("src_partition"),
-                F.col("offset").alias("src_offset"),
-            )
+        records = events.select(
+            F.col("stream").cast("binary").alias("key"),
+            codec.encode_gesture_value(F.col("gesture"), F.col("timestamp")).alias("value"),
+            F.col("partition").alias("src_partition"),
+            F.col("offset").alias("src_offset"),
+        )
+        if isinstance(publish, str):
             runtime.append_batch(records, publish, batch_id)
+        elif publish is not None and not runtime.finished(batch.sparkSession, output, batch_id):
+            topic.write_topic(records, kafka=publish)
+        runtime.append_batch(events, output, batch_id)
         events.unpersist()
 
     return write
 
 
+PUBLISHED_SCHEMA = T.StructType([
+    T.StructField("src_partition", T.IntegerType()),
+    T.StructField("src_offset", T.LongType()),
+    T.StructField("key", T.BinaryType()),
+    T.StructField("value", T.BinaryType()),
+])
+
+
+def live_gestures(spark: SparkSession, position_topic: str | Mapping[str, str], checkpoint: str, output: str,
+                  publish: str | Mapping[str, str], templates: TemplateSet,
+                  max_per_trigger: int | None = None) -> DataFrame:
+    """Join a running position topic at its latest record, and publish each gesture drawn from then on.
+
+    Both topics are folders of topic records or Kafka options.  A restart
+    goes on where the job stopped.  Returns the records published to a
+    folder, or the stored events if they went to Kafka.
+    """
+    if isinstance(position_topic, str):
+        start = topic.joined_at(spark, position_topic, os.path.join(checkpoint, "joined"))
+        raw = topic.read_topic_stream(spark, position_topic, starting_offsets=start, max_per_trigger=max_per_trigger)
+    else:
+        raw = topic.read_topic_stream(spark, kafka=position_topic, starting_offsets="latest", max_per_trigger=max_per_trigger)
+    events = detect_gestures(spark, raw, checkpoint, output, templates, publish=publish)
+    return _appended(spark, publish, PUBLISHED_SCHEMA) if isinstance(publish, str) else events
+
+
 def detect_gestures(spark: SparkSession, raw: DataFrame, checkpoint: str, output: str,
-                    templates: TemplateSet, *, publish: str | None = None,
+                    templates: TemplateSet, *, publish: str | Mapping[str, str] | None = None,
                     size: int = settings.BUFFER_SIZE,
                     threshold: float = settings.DETECTION_THRESHOLD,
                     idle_timeout_ms: int | None = None) -> DataFrame:
@@ -402,7 +440,8 @@ def detect_gestures(spark: SparkSession, raw: DataFrame, checkpoint: str, output
     Each stream's last ``size - 1`` points are carried across micro-batches
     and restarts.  Every new point's buffer is scored against the templates
     by the operators of the batch jobs; the events of each micro-batch are
-    written to ``output`` and, as gesture-topic records, to ``publish``.
+    written to ``output`` and, as gesture-topic records, to ``publish`` (see
+    :func:`gesture_event_sink`).
     By default a buffer lives as long as its stream; ``idle_timeout_ms``
     clears the buffers of streams idle for that long (processing time),
     which bounds the state but changes results after a pause.
@@ -413,18 +452,18 @@ def detect_gestures(spark: SparkSession, raw: DataFrame, checkpoint: str, output
     def write(batch: DataFrame, batch_id: int) -> None:
         now_ms = time.time_ns() // 1_000_000
         new = batch.persist()
-        earlier = runtime.read_carry(batch.sparkSession, folder, BUFFER_CARRY, batch_id)
+        earlier = runtime.read_latest(batch.sparkSession, folder, ["stream"], BUFFER_CARRY, batch_id)
         if idle_timeout_ms is not None:
             earlier = earlier.where(F.col("seen_ms") > now_ms - idle_timeout_ms)
         points = _continued(new, earlier)
         found = gestures.detect(points, templates, size=size, threshold=threshold).where(F.col("partition") != CARRIED)
         store(gestures.gesture_events(found).select(*EVENT_SCHEMA.fieldNames()), batch_id)
         last = paths.latest_points(points, size - 1).withColumn("seen_ms", F.lit(now_ms).cast("bigint"))
-        runtime.write_carry(last.select(*BUFFER_CARRY.fieldNames()), earlier, folder, batch_id)
+        runtime.write_latest(last.select(*BUFFER_CARRY.fieldNames()), earlier, folder, ["stream"], batch_id)
         new.unpersist()
 
     runtime.run_available(_valid_points(raw).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
-    return runtime.read_batches(spark, output, EVENT_SCHEMA, ["partition", "offset"])
+    return _appended(spark, output, EVENT_SCHEMA)
 
 
 def dedupe_positions(spark: SparkSession, raw: DataFrame, checkpoint: str, output: str,
@@ -480,12 +519,8 @@ def late_positions(spark: SparkSession, raw: DataFrame, checkpoint: str, output:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sess = batch.sparkSession
-        schema = T.StructType([T.StructField("max_ts", T.LongType()),
-                               T.StructField(runtime.BATCH_COL, T.LongType())])
-        carried = None
-        if path_exists(sess, max_dir):
-            earlier = sess.read.schema(schema).parquet(max_dir).where(F.col(runtime.BATCH_COL) < batch_id)
-            carried = earlier.agg(F.max("max_ts")).scalar()
+        schema = T.StructType([T.StructField("max_ts", T.LongType())])
+        carried = runtime.read_appended(sess, max_dir, schema, before=batch_id).agg(F.max("max_ts")).scalar()
         batch = batch.persist()
         late = positions.late_rows(batch, delay_ms, carried_max=carried)
         runtime.append_batch(late.select(*LATE_SCHEMA.fieldNames()), late_dir, batch_id)
@@ -495,7 +530,7 @@ def late_positions(spark: SparkSession, raw: DataFrame, checkpoint: str, output:
     runtime.run_available(
         decoded(raw).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     )
-    return runtime.read_batches(spark, late_dir, LATE_SCHEMA, ["partition", "offset"])
+    return _appended(spark, late_dir, LATE_SCHEMA)
 
 
 SNAPSHOT_SCHEMA = T.StructType([
@@ -538,7 +573,7 @@ def snapshots(spark: SparkSession, raw: DataFrame, checkpoint: str, output: str,
     if interval is not None:
         return writer.trigger(processingTime=interval).start()
     runtime.run_available(writer)
-    return runtime.read_batches(spark, os.path.join(output, "summary"), SNAPSHOT_SCHEMA, ["stream", "tick"])
+    return _appended(spark, os.path.join(output, "summary"), SNAPSHOT_SCHEMA)
 
 
 TICK_CELL_SCHEMA = T.StructType([
@@ -567,7 +602,7 @@ def tick_heatmaps(spark: SparkSession, raw: DataFrame, checkpoint: str, output:
         runtime.append_batch(stats.heatmap(batch, ("stream", "tick_start"), cell), output, batch_id)
 
     runtime.run_available(_ticked(raw).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
-    counts = runtime.read_file_sink(spark, output, TICK_CELL_SCHEMA)
+    counts = _appended(spark, output, TICK_CELL_SCHEMA)
     return counts.groupBy("stream", "tick_start", "cell_x", "cell_y").agg(F.sum("n_points").alias("n_points"))
 
 

@@ -13,18 +13,23 @@ Two sink styles are used:
 * append outputs go to Spark's file sink, which commits each micro-batch
   exactly once through its metadata log;
 * changing results (update mode) go to an *update log*: each micro-batch
-  appends its changed rows tagged with the batch id, and readers take each
-  key's rows from the latest batch that changed it.
+  appends its changed rows, and readers take each key's rows from the latest
+  batch that changed it.  Every so many batches, the rows of all keys are
+  written, so a reader opens only the latest such batch and those after it.
 
-Nothing is overwritten or deleted.  Each micro-batch has a folder of its
-own, and one replayed after a restart finds it written and adds nothing.
+Nothing is overwritten or deleted.  Each attempt at a micro-batch has a
+folder of its own.  Readers see finished attempts only, and a micro-batch
+replayed after a restart adds nothing if an earlier attempt was finished.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,68 +68,67 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
+ATTEMPT_COL = "attempt"
+
+
+def finished(spark: SparkSession, path: str, batch: int | str = "*") -> dict[int, str]:
+    """Folder of the finished attempt at each micro-batch (or at one of them) written to ``path``."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{BATCH_COL}={batch}/{ATTEMPT_COL}=*/_SUCCESS")
+    marks = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    folders = sorted(mark.getPath().getParent().toString() for mark in marks or [])
+    return {int(folder.split("/")[-2].removeprefix(f"{BATCH_COL}=")): folder for folder in folders}
+
+
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Write a micro-batch's rows to its folder in ``path``, unless an earlier attempt has done so."""
-    folder = f"{path}/{BATCH_COL}={batch_id}"
-    if not path_exists(rows.sparkSession, f"{folder}/_SUCCESS"):
-        rows.write.mode("append").parquet(folder)
+    """Write a micro-batch's rows to ``path``, unless an earlier attempt has finished doing so."""
+    if not finished(rows.sparkSession, path, batch_id):
+        rows.write.parquet(f"{path}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={uuid.uuid4().hex}")
 
 
-# Carried rows are written for changed streams only, and every so many micro-batches for all.
-FULL_CARRY_EVERY = 10
+def read_appended(spark: SparkSession, path: str, schema: T.StructType, first: int = 0,
+                  before: int | None = None) -> DataFrame:
+    """Rows of the micro-batches from ``first`` on (and ``before`` another), with the number of their ``batch``."""
+    numbered = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
+    folders = [folder for n, folder in finished(spark, path).items() if n >= first and (before is None or n < before)]
+    if not folders:
+        return spark.createDataFrame([], numbered)
+    return spark.read.schema(numbered).option("basePath", path).parquet(*folders).select(*numbered.fieldNames())
 
 
-def read_carry(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    """What every stream carries into a micro-batch: its rows of the latest earlier one that wrote any."""
-    if batch_id == 0:
-        return spark.createDataFrame([], schema)
-    full = (batch_id - 1) // FULL_CARRY_EVERY * FULL_CARRY_EVERY
-    folders = [f"{path}/{BATCH_COL}={n}" for n in range(full, batch_id)]
-    log = spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])) \
-        .option("basePath", path).parquet(*folders)
-    latest = F.max(BATCH_COL).over(Window.partitionBy("stream"))
-    return log.withColumn("_latest", latest).where(F.col(BATCH_COL) == F.col("_latest")).select(*schema.fieldNames())
-
-
-def write_carry(rows: DataFrame, earlier: DataFrame, path: str, batch_id: int) -> None:
-    """Write what the streams of a micro-batch carry on; ``earlier`` is what they and all others carried into it."""
-    if batch_id % FULL_CARRY_EVERY == 0:
-        rows = rows.unionByName(earlier.join(rows.select("stream").distinct(), "stream", "left_anti"))
+# Changed keys are written by every micro-batch, and all keys by one in so many.
+ALL_KEYS_EVERY = 10
+
+
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType,
+                before: int | None = None) -> DataFrame:
+    """Each key's rows from the latest micro-batch (``before`` another) that wrote any."""
+    known = [n for n in finished(spark, path) if before is None or n < before]
+    first = max(known, default=0) // ALL_KEYS_EVERY * ALL_KEYS_EVERY
+    latest = F.max(BATCH_COL).over(Window.partitionBy(*keys))
+    return read_appended(spark, path, schema, first, before).withColumn("_latest", latest) \
+        .where(F.col(BATCH_COL) == F.col("_latest")).select(*schema.fieldNames())
+
+
+def write_latest(rows: DataFrame, earlier: DataFrame, path: str, keys: Sequence[str], batch_id: int) -> None:
+    """Write the rows of a micro-batch's keys; ``earlier`` has the latest rows of all keys before it."""
+    if batch_id % ALL_KEYS_EVERY == 0:
+        changed = rows.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+        rows = rows.unionByName(earlier.join(changed, same, "left_anti"))
     append_batch(rows, path, batch_id)
 
 
-def update_log_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that appends each micro-batch's changed rows to ``path``."""
+def update_log_sink(path: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes each micro-batch's changed rows to ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, path, batch_id)
+        write_latest(batch, read_latest(batch.sparkSession, path, keys, batch.schema, batch_id), path, keys, batch_id)
 
     return write
 
 
-def read_update_log(spark: SparkSession, path: str, keys: Sequence[str],
-                    schema: T.StructType) -> DataFrame:
-    """Current result of an update log: for each key, the rows of the latest batch that wrote it."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    log = spark.read.schema(full).parquet(path)
-    w = Window.partitionBy(*keys)
-    return (
-        log.withColumn("_latest", F.max(BATCH_COL).over(w))
-        .where(F.col(BATCH_COL) == F.col("_latest"))
-        .dropDuplicates()
-        .drop("_latest", BATCH_COL)
-    )
-
-
 def read_file_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Committed output of a file sink (files of unfinished batches are ignored)."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
-def read_batches(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """Rows appended per micro-batch, one per key (repeats from replayed batches dropped)."""
-    return read_file_sink(spark, path, schema).dropDuplicates(keys)

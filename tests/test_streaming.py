@@ -6,6 +6,8 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from pointerflow.operators import gestures, paths, positions, stats
 from pointerflow.sources import templates as tpl
@@ -77,7 +79,7 @@ def test_stream_path_and_latest_equal_batch(spark, split_dump):
 
 def test_a_busy_stream_is_cut_into_chunks_within_each_micro_batch(spark, split_dump, monkeypatch):
     """No stream is one group of the state store, and what is carried on is complete after any number of batches."""
-    monkeypatch.setattr(runtime, "FULL_CARRY_EVERY", 2)
+    monkeypatch.setattr(runtime, "ALL_KEYS_EVERY", 2)
     tset, valid = tpl.default_template_set(), _batch_valid(spark)
     cases = [
         (lambda s, r, c, o: jobs.detect_gestures(s, r, c, o, tset), gestures.gesture_events(gestures.detect(valid, tset))),
@@ -157,3 +159,61 @@ def test_snapshot_ticks_cover_every_valid_point(spark, split_dump):
     got = ticks.toPandas()
     assert got["tick"].nunique() == len(files)
     assert int(got["n_points"].sum()) == _batch_valid(spark).count()
+
+
+def cut_short(rows, path, batch_id):
+    """Write a micro-batch as an attempt that ended before its last file: rows are there, but no mark of success."""
+    folder = f"{path}/{runtime.BATCH_COL}={batch_id}/{runtime.ATTEMPT_COL}=cut"
+    rows.write.parquet(folder)
+    os.remove(os.path.join(folder, "_SUCCESS"))
+
+
+def test_a_batch_that_was_cut_short_counts_once(spark, split_dump, monkeypatch):
+    """The first attempt at each write of each micro-batch fails after its files were written."""
+    append, tried = runtime.append_batch, set()
+
+    def interrupted(rows, path, batch_id):
+        if (path, batch_id) not in tried:
+            tried.add((path, batch_id))
+            cut_short(rows, path, batch_id)
+            raise OSError("cut short")
+        append(rows, path, batch_id)
+
+    monkeypatch.setattr(runtime, "append_batch", interrupted)
+    tset, valid = tpl.default_template_set(), _batch_valid(spark)
+    cells = stats.heatmap(valid.withColumn("tick_start", F.date_trunc("second", "arrival")), ("stream", "tick_start"))
+    cases = [
+        (lambda r, c, o: jobs.detect_gestures(spark, r, c, o, tset), gestures.gesture_events(gestures.detect(valid, tset))),
+        (lambda r, c, o: jobs.path_length(spark, r, c, o), paths.path_length(valid)),
+        (lambda r, c, o: jobs.latest_points(spark, r, c, o), paths.latest_points(valid)),
+        (lambda r, c, o: jobs.tick_heatmaps(spark, r, c, o), cells),
+        (lambda r, c, o: jobs.snapshots(spark, r, c, o), stats.position_summary(valid)),
+    ]
+    for job, want in cases:
+        base = tempfile.mkdtemp(prefix="cut-")
+        for _ in range(8):
+            try:
+                got = job(topic_io.read_topic_stream(spark, split_dump[0]), f"{base}/checkpoint", f"{base}/out")
+                break
+            except StreamingQueryException:
+                continue
+        columns = [c for c in want.columns if c in got.columns]
+        assert_same(spark_rows(got, columns), spark_rows(want, columns))
+
+
+def test_live_gestures_start_at_the_latest_record(spark, split_dump):
+    _, files = split_dump
+    base = tempfile.mkdtemp(prefix="live-")
+    live = os.path.join(base, "topic")
+    os.makedirs(live)
+    tset, found = tpl.default_template_set(), []
+    for part in (files[:2], files[2:4], [], files[4:]):
+        for f in part:
+            os.link(f, os.path.join(live, os.path.basename(f)))
+        found.append(jobs.live_gestures(spark, live, f"{base}/checkpoint", f"{base}/out", f"{base}/gestures", tset).collect())
+    later = positions.valid_positions(positions.decode_positions(spark.read.schema(topic_io.TOPIC_SCHEMA).parquet(*files[2:])))
+    want = gestures.detect(later, tset).select("partition", "offset", "gesture", "timestamp").collect()
+    assert found[0] == [] and 0 < len(found[1]) == len(found[2]) < len(found[3])
+    message = '{"type": "gesture", "gesture": "%s", "timestamp": %d}'
+    assert sorted((r.src_partition, r.src_offset, bytes(r.value).decode()) for r in found[3]) == sorted(
+        (r.partition, r.offset, message % (r.gesture, r.timestamp)) for r in want)
