@@ -22,7 +22,7 @@ MIN_MS, MAX_MS = -62_135_596_800_000, 253_402_300_799_999
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def _held(ms: Column) -> Column:
+def held(ms: Column) -> Column:
     """Epoch milliseconds, or null where no timestamp can hold them."""
     return F.when(ms.between(MIN_MS, MAX_MS), ms)
 
@@ -33,12 +33,12 @@ def _c(c: Column | str) -> Column:
 
 def instant_from_millis(ms: Column | str) -> Column:
     """Epoch milliseconds as a TIMESTAMP (an instant); null outside the years 1 to 9999."""
-    return F.timestamp_millis(_held(_c(ms)))
+    return F.timestamp_millis(held(_c(ms)))
 
 
 def utc_ntz_from_millis(ms: Column | str) -> Column:
     """Epoch milliseconds as a TIMESTAMP_NTZ holding UTC wall time; null outside the years 1 to 9999."""
-    return F.timestamp_add("MILLISECOND", _held(_c(ms)), F.expr(EPOCH))
+    return F.timestamp_add("MILLISECOND", held(_c(ms)), F.expr(EPOCH))
 
 
 def utc_ntz_from_instant(ts: Column | str) -> Column:
@@ -46,14 +46,19 @@ def utc_ntz_from_instant(ts: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(_c(ts)), F.expr(EPOCH))
 
 
+def _floor_millis_of(micros: Column) -> Column:
+    """Microseconds as milliseconds, rounded down in whole numbers, as doubles are too coarse for far years."""
+    return F.call_function("div", micros - F.pmod(micros, F.lit(1000)), F.lit(1000))
+
+
 def millis_from_utc_ntz(ntz: Column | str) -> Column:
     """A TIMESTAMP_NTZ read as UTC wall time, in epoch milliseconds (floor)."""
-    return F.floor(F.timestamp_diff("MICROSECOND", F.expr(EPOCH), _c(ntz)) / F.lit(1000)).cast("bigint")
+    return _floor_millis_of(F.timestamp_diff("MICROSECOND", F.expr(EPOCH), _c(ntz)))
 
 
 def millis_from_instant(ts: Column | str) -> Column:
     """A TIMESTAMP in epoch milliseconds, truncated toward the past."""
-    return F.floor(F.unix_micros(_c(ts)) / F.lit(1000)).cast("bigint")
+    return _floor_millis_of(F.unix_micros(_c(ts)))
 
 
 def floor_millis(ms: Column | str, unit_ms: int) -> Column:
@@ -68,7 +73,7 @@ def truncate_to_instant(ms: Column | str, unit_ms: int) -> Column:
 
 def utc_date_from_millis(ms: Column | str) -> Column:
     """The UTC calendar date of epoch milliseconds; null outside the years 1 to 9999."""
-    return F.date_from_unix_date(F.floor(_held(_c(ms)) / F.lit(MS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(F.floor(held(_c(ms)) / F.lit(MS_PER_DAY)).cast("int"))
 
 
 def utc_date_from_ntz(ntz: Column | str) -> Column:

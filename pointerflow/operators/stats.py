@@ -28,7 +28,8 @@ def window_stats(
     and count in ``n_points`` while the coordinate aggregates skip them.
     """
     keys = list(keys)
-    start_ms = timeconv.floor_millis(time_ms, width_ms)
+    # Times that no timestamp can hold share one window without bounds.
+    start_ms = timeconv.held(timeconv.floor_millis(time_ms, width_ms))
     return (
         decoded.where(F.col(time_ms).isNotNull())
         .groupBy(*keys, start_ms.alias("_start"))

@@ -49,14 +49,16 @@ SELECT stream, "partition", "offset", "timestamp" AS ts_ms,
 def quarantine_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every position message with the reason it is rejected (null when valid).
 
-    Rejected messages are also written to a quarantine table.
+    The reasons are found once and written; the quarantine table takes the
+    rejected messages from there.
     """
     messages = positions.quarantine(tables.position_messages(spark, data_dir)).select(
         "partition", "offset", "key", "value", "reason"
     )
-    tables.publish(spark, messages.where(F.col("reason").isNotNull()), "quarantine_messages",
-                   tables.table_path(data_dir, "pointer_messages"), "quarantine")
-    return messages
+    source = tables.table_path(data_dir, "pointer_messages")
+    checked = tables.publish(spark, messages, "quarantine_messages", source, "checked")
+    tables.publish(spark, checked.where(F.col("reason").isNotNull()), "quarantine_messages", source, "quarantine")
+    return checked
 
 
 QUARANTINE_MESSAGES_SQL = DECODED_POSITIONS_CTE + """

@@ -84,3 +84,22 @@ def test_tick_distance_ignores_steps_between_ticks(spark):
     valid = positions.valid_positions(positions.decode_positions(topic(spark, rows)))
     got = sorted((r["n_points"], r["distance"]) for r in stats.tick_summaries(valid).collect())
     assert got == [(1, 0.0), (2, 5.0)]
+
+
+def test_times_beyond_any_timestamp_share_a_window_without_bounds(spark):
+    from pointerflow.operators import positions, stats
+
+    far = [BASE_MS * 10 ** 6, BASE_MS * 10 ** 6 + 60_000, -2 ** 62, BASE_MS]
+    rows = topic(spark, [("d", position(t, i, i), 0, i, BASE_MS) for i, t in enumerate(far)])
+    found = stats.window_stats(positions.decode_positions(rows)).collect()
+    assert sorted((r.window_start is None, r.n_points) for r in found) == [(False, 1), (True, 3)]
+
+
+def test_whole_milliseconds_in_far_years(spark):
+    from pointerflow.functions import timeconv
+
+    ms = [253_402_300_799_999 - 7 * i for i in range(50)] + [-62_135_596_800_000 + 3 * i for i in range(50)]
+    df = spark.createDataFrame([(m,) for m in ms], "ms bigint")
+    found = df.select(timeconv.millis_from_instant(timeconv.instant_from_millis("ms")),
+                      timeconv.millis_from_utc_ntz(timeconv.utc_ntz_from_millis("ms"))).collect()
+    assert [tuple(r) for r in found] == [(m, m) for m in ms]
