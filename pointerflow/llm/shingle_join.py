@@ -4,10 +4,10 @@ A text's set holds its distinct runs of five words, as 64-bit hashes.
 XORing the hashes into the parts of a table gives a parity sketch: a hash in
 only one of two sets changes one part, so the number of parts that differ is
 at most the number of hashes that differ.  Sets of similar size are joined on
-equal parts.  Small sets have more parts than hashes that may differ, so
-similar ones surely agree in one.  Larger sets have fewer parts, of which ten
-agree on average even if the sets are only just similar; one such pair in
-20,000 is missed at most, and hardly any closer copies.  A second sketch of
+equal parts.  Small sets have more parts than hashes that may differ, larger
+ones so many that ten agree on average even if the sets are only just
+similar.  About one such pair in 20,000 may still be missed, as its equal
+parts can all be empty or none be equal, and hardly any closer copies.  A second sketch of
 single bits, whose Hamming distance bounds the difference in the same way,
 rejects nearly all pairs that only share a passage; the rest are verified on
 their whole texts.
@@ -41,6 +41,8 @@ SHINGLE_WORDS = 5
 COMMON, OF_ALL = 75, 100
 # Parts in which two sets that are just similar agree on average, unless fewer make sure that one does.
 AGREEING = 10
+# Parts of the smallest sets.
+LEAST_PARTS = 16
 # Sets that share a part are all compared with each other up to this number.
 SMALL_GROUP = 16
 # Shingles of all texts in a block, so that two blocks fit in a task however long the texts are.
@@ -115,7 +117,7 @@ def parts_of(band: int) -> int:
     """Parts of the sets that are joined with smaller ones of ``band``, those whose size has so many bits."""
     smaller = (1 << band) - 1
     differ = most_different(smaller + smaller * OF_ALL // COMMON)
-    return next(parts for parts in count(2) if parts > differ or parts * (1 - 1 / parts) ** differ >= AGREEING)
+    return next(parts for parts in count(LEAST_PARTS) if parts > differ or parts * (1 - 1 / parts) ** differ >= AGREEING)
 
 
 def part_keys(hashes: np.ndarray) -> np.ndarray:
@@ -297,13 +299,14 @@ def in_pairs_of_blocks(members: DataFrame, described: DataFrame) -> GroupedData:
 
 
 def across_groups(members: DataFrame, known: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
-    """Links between different components among the ``members`` (key, id) of large groups.
+    """Links between different components among the ``members`` (id, keys) of large groups.
 
     ``known`` has the ``size`` and ``component_id`` of every set.  Sets often
     share many parts.  Those that may be linked are therefore grouped anew,
     each in one group only, before their texts are compared.
     """
-    possible = keep(in_pairs_of_blocks(members.join(known, "id"), sets.select("id", "sketch")).applyInPandas(
+    located = members.join(known, "id").withColumn("key", F.explode("keys")).drop("keys")
+    possible = keep(in_pairs_of_blocks(located, sets.select("id", "sketch")).applyInPandas(
         possible_links, "a bigint, b bigint").distinct())
     near = components(possible).withColumnRenamed("component_id", "key").join(known, "id")
     texts = documents.select(F.col("doc_id").alias("id"), "text")
@@ -329,7 +332,8 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     found = components(links)
 
     known = keep(sets.select("id", "size").join(found, "id", "left").withColumn("component_id", F.coalesce("component_id", "id")))
-    large = candidates.where("b is null").select("key", F.col("a").alias("id"))
+    # A set has no more keys than parts, so they fit in a row.
+    large = candidates.where("b is null").groupBy(F.col("a").alias("id")).agg(F.collect_list("key").alias("keys"))
     further = keep(across_groups(large, known, sets, documents))
     if not further.isEmpty():
         found = components(found.select(F.col("id").alias("a"), F.col("component_id").alias("b")).union(further))

@@ -113,3 +113,36 @@ def test_embedding_links_match_brute_force(spark):
 
 def test_no_embeddings(spark):
     assert embedding_links.link(spark.createDataFrame([], "vec_id long, embedding array<float>, label int"), 0.9).count() == 0
+
+
+def test_sets_just_similar_share_a_key():
+    """Of pairs exactly at the limit, whatever their size, hardly any have no key in common."""
+    rng = np.random.default_rng(6)
+    for size in (4, 9, 33, 120, 260, 900, 3000):
+        missed = 0
+        for _ in range(300):
+            larger = size + int(rng.integers(0, size // 3 + 1))
+            common = -(-75 * (size + larger) // 175)
+            values = rng.integers(1, 2 ** 62, size + larger - common).astype(np.uint64)
+            a, b = np.unique(values[:size]), np.unique(values[size - common:])
+            if common <= size and 100 * common >= 75 * (size + larger - common):
+                missed += not set(shingle_join.part_keys(a)) & set(shingle_join.part_keys(b))
+        assert missed == 0, (size, missed)
+
+
+def test_large_groups_are_linked_across_blocks(spark, monkeypatch):
+    """Near copies of several made-up texts, all with one long passage in common, in many small blocks."""
+    monkeypatch.setattr(shingle_join, "SMALL_GROUP", 2)
+    monkeypatch.setattr(shingle_join, "BLOCK", 600)
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    passage, originals, rows = [word() for _ in range(40)], [[word() for _ in range(30)] for _ in range(6)], []
+    for i in range(90):
+        copy = list(originals[i % 6])
+        for at in rng.sample(range(30), 2):
+            copy[at] = word()
+        rows.append((i, " ".join(passage + copy)))
+    runs = {i: word_runs(text) for i, text in rows}
+    links = [(a, b) for a in runs for b in runs if a < b and 100 * len(runs[a] & runs[b]) >= 75 * len(runs[a] | runs[b])]
+    found = shingle_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == smallest_reachable(runs, links)
