@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from pointerflow.sources.shared import keep
 
 
+LINKS_PER_TASK = 1_000_000
+
+
 def _smallest(links: DataFrame) -> DataFrame:
     """Links ``(v, u)`` with ``least``, the smallest of ``u`` and what it is linked to."""
     least = links.groupBy("u").agg(F.min("v").alias("least"))
@@ -30,6 +33,8 @@ def components(links: DataFrame) -> DataFrame:
             return stars.select(F.col("u").alias("id"), F.col("v").alias("component_id")).union(
                 stars.select("v", "v")).distinct()
         before = state
+        # Few links need few tasks, and each task of a shuffle writes files of its own.
+        stars = stars.coalesce(1 + state[0] // LINKS_PER_TASK)
         both = stars.union(stars.select("v", "u"))
         large = _smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
         small = _smallest(large)
