@@ -103,7 +103,7 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint of every document, and how like it is to an edited copy and to the next document.
+    """Fingerprint of every document, how like it is to an edited copy and to the next document, and how much the copy kept.
 
     The edited copy ends with the beginning of the next document, in
     descending order of ids, in place of the document's second half.
@@ -122,7 +122,8 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         fingerprints.fingerprint(F.col("sketch")).alias("fingerprint"),
         fingerprints.fingerprint(F.col("edited_sketch")).alias("edited_fingerprint"),
         fingerprints.likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        fingerprints.likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+        fingerprints.likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+        fingerprints.containment(F.col("sketch"), F.col("edited_sketch")).alias("kept_in_edited"))
 
 
 def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
