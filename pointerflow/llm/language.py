@@ -7,6 +7,11 @@ bounded sample of them by follow-the-regularised-leader with L1 and L2
 penalties, which leaves most weights at zero.  A temperature, fitted on
 sampled documents that the regression hasn't seen, turns its outputs into
 honest probabilities.
+
+The regression only knows the languages it was taught, and one of them is
+always the likeliest.  So texts whose sequences are rare in all of them,
+far more so than in the sampled documents, are taken for texts in another
+language.  A text that mixes known languages isn't.
 """
 
 from __future__ import annotations
@@ -26,12 +31,16 @@ from pointerflow.llm.sampling import spread_per
 FEATURE_BITS = 14
 FEATURES = 1 << FEATURE_BITS
 UNKNOWN = "und"
+# A text so many usual deviations stranger than known ones is as likely in another language as not.
+STRANGE = 6.0
 
 
 def term_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Features that occur in a whole text, and how often: its hashed two- and three-letter sequences."""
     letters = np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le", "replace"), np.uint32)
-    letters = np.maximum(letters, 32)  # line breaks and tabs count as blanks
+    # Line breaks, digits and punctuation count as blanks, of which only the first says something.
+    letters = np.where((letters >= ord("a")) & (letters <= ord("z")) | (letters >= 0xAA), letters, np.uint32(32))
+    letters = letters[np.append(True, (letters[1:] != 32) | (letters[:-1] != 32))]
     pairs = letters[:-1] * np.uint32(0x9E3779B1) + letters[1:] * np.uint32(0x85EBCA77)
     triples = pairs[:-1] * np.uint32(0xC2B2AE3D) + letters[2:] * np.uint32(0x27D4EB2F)
     counts = np.bincount(np.concatenate([pairs, triples]) >> np.uint32(32 - FEATURE_BITS), minlength=FEATURES)
@@ -39,15 +48,54 @@ def term_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return present, counts[present]
 
 
+@dataclass
+class UsualTexts:
+    """How surprising each sequence is in the language that uses it most, and how much that differs between texts."""
+
+    surprise: np.ndarray
+    expected: float
+    between: float
+    within: float
+
+    @classmethod
+    def of(cls, rows: list[tuple[np.ndarray, np.ndarray, int]], apart: list[tuple[np.ndarray, np.ndarray, int]],
+           classes: int) -> UsualTexts:
+        """Learn frequencies from ``rows`` (features, counts, class), and differences between texts from ``apart``."""
+        seen = np.zeros((FEATURES, classes))
+        for present, counts, language in rows:
+            seen[present, language] += counts
+        # A sequence that was never seen counts as half a one.
+        surprise = -np.log(((seen + 0.5) / (seen + 0.5).sum(axis=0)).max(axis=1))
+        share = seen.sum(axis=1) / max(seen.sum(), 1)
+        expected = float(surprise @ share)
+        # Each letter is part of five sequences, so they vary together.
+        within = 5 * float(surprise ** 2 @ share - expected ** 2)
+        usual = cls(surprise, expected, 0.0, within)
+        excess = [usual.excess(present, counts) ** 2 - within / counts.sum()
+                  for present, counts, _ in apart if len(counts)]
+        usual.between = float(np.maximum(excess, 0).mean()) if excess else float("inf")
+        return usual
+
+    def excess(self, present: np.ndarray, counts: np.ndarray) -> float:
+        """How much more surprising than usual the sequences of a text are on average."""
+        return float(counts @ self.surprise[present] / max(counts.sum(), 1)) - self.expected
+
+    def known(self, present: np.ndarray, counts: np.ndarray) -> float:
+        """Chance that a text is written in a learned language; it falls with its strangeness for its length."""
+        deviation = np.sqrt(self.between + self.within / max(counts.sum(), 1))
+        return float(1 / (1 + np.exp(min(self.excess(present, counts) / deviation - STRANGE, 100.0))))
+
+
 @dataclass
 class LanguageModel:
-    """Weights per feature and language, inverse document frequencies and the temperature."""
+    """Weights per feature and language, inverse document frequencies, the temperature and usual texts."""
 
     languages: list[str]
     idf: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
+    usual: UsualTexts | None = None
 
     def vector(self, present: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """TF-IDF values of the present features, scaled to length 1."""
@@ -57,8 +105,12 @@ class LanguageModel:
     def logits(self, present: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return self.vector(present, counts) @ self.weights[present] + self.bias
 
-    def probabilities(self, text: str | None) -> np.ndarray:
-        return softmax(self.logits(*term_counts(text)) / self.temperature)
+    def likeliest(self, text: str | None) -> tuple[str, float, float]:
+        """The likeliest language of a text, the probability that it is this one, and that it is any learned one."""
+        present, counts = term_counts(text)
+        chances = softmax(self.logits(present, counts) / self.temperature)
+        known = self.usual.known(present, counts) if self.usual else 1.0
+        return self.languages[chances.argmax()], float(chances.max()) * known, known
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -133,12 +185,18 @@ def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray, int]], classes: i
 
 
 def best_temperature(logits: np.ndarray, targets: np.ndarray) -> float:
-    """The temperature under which the true classes are likeliest."""
+    """The temperature under which the true classes are likeliest.
+
+    As many rows can't prove that errors are rarer than one in their number,
+    so every row counts as a little of each other class too.  Without that,
+    rows that are all predicted correctly would ask for certainty.
+    """
     if not len(targets):
         return 1.0
-    choices = np.geomspace(0.05, 20, 240)
-    rows = np.arange(len(targets))
-    return float(min(choices, key=lambda t: -np.log(softmax(logits / t)[rows, targets] + 1e-12).mean()))
+    classes = logits.shape[1]
+    wanted = (np.eye(classes)[targets] * len(targets) + 1) / (len(targets) + classes)
+    choices = np.geomspace(0.01, 20, 300)
+    return float(min(choices, key=lambda t: -(wanted * np.log(softmax(logits / t) + 1e-12)).sum(axis=1).mean()))
 
 
 def fit(documents: DataFrame, per_language: int = 1500) -> LanguageModel:
@@ -162,27 +220,30 @@ def fit(documents: DataFrame, per_language: int = 1500) -> LanguageModel:
     model.weights, model.bias = follow_the_leader(
         [(p, model.vector(p, c), target) for p, c, target in rows[apart:]], len(languages))
     model.weights = model.weights.astype(np.float32)
+    model.usual = UsualTexts.of(rows[apart:], rows[:apart], len(languages))
     logits = np.array([model.logits(p, c) for p, c, _ in rows[:apart]])
     model.temperature = best_temperature(logits, np.array([target for *_, target in rows[:apart]], int))
     return model
 
 
 def predict(text: Column, model: LanguageModel) -> Column:
-    """``struct<lang_pred string, score double>``: likeliest language of each whole text, and its probability.
+    """``struct<lang_pred string, score double, known double>`` for each whole text.
 
-    A text that is null or has no letter has language ``und`` and score 0,
+    These are its likeliest language, the probability that it is written in
+    this one, and the probability that it is written in any learned one.  A
+    text that is null or has no letter has language ``und`` and 0 for both,
     as has every text if no language was learned.
     """
 
     def likeliest(texts: pa.Array) -> pa.Array:
         release()
-        found = [model.probabilities(t.as_py()) for t in texts]
-        names = pa.array([model.languages[p.argmax()] for p in found], pa.string())
-        return pa.StructArray.from_arrays([names, pa.array([float(p.max()) for p in found], pa.float64())],
-                                          ["lang_pred", "score"])
+        found = [model.likeliest(t.as_py()) for t in texts]
+        columns = [pa.array([row[i] for row in found], kind)
+                   for i, kind in enumerate([pa.string(), pa.float64(), pa.float64()])]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "known"])
 
-    schema = "struct<lang_pred: string, score: double>"
-    unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    schema = "struct<lang_pred: string, score: double, known: double>"
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("known"))
     if not model.languages:
         return unknown
     has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))

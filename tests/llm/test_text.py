@@ -90,8 +90,44 @@ def test_fingerprints_compare_equal_edited_and_other_texts(documents):
         words = (row.text or "").split()
         assert bool(row.sketch) == bool((row.text or "").strip(" \t\n\r\f\x0b")) and row.words == "clash"
         assert len(row.sketch) <= max(1, len(words))
-    kept = sum(len(r.sketch) for r in sketched[-40:]) / sum(max(1, len((r.text or "").split()) - 4) for r in sketched[-40:])
-    assert 0.09 < kept < 0.16
+    kept = [(len(r.sketch), len(r.text.split()) - 4) for r in sketched if r.text and len(r.text.split()) > 400]
+    assert 0.22 < sum(k for k, _ in kept) / sum(n for _, n in kept) < 0.28
+
+
+def test_estimates_from_fingerprints_are_near_the_exact_shares(spark):
+    """Pairs of made-up texts of very unequal lengths, with none to all words in common."""
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
+    rows = []
+    for size in (1, 4, 5, 9, 30, 67, 68, 150, 600, 5000):
+        for length in (size, 3 * size, 4000 + size):
+            whole = [word() for _ in range(length)]
+            for share in (0, 0.3, 0.8, 1):
+                part = whole[:int(share * size)] + [word() for _ in range(size - int(share * size))]
+                rows.append((" ".join(part), " ".join(whole)))
+    rows += [("", "a b"), (None, ""), ("a b", None)]
+    pairs = fingerprints.with_sketch(spark.createDataFrame(rows, "a string, b string"), "a", "part")
+    found = fingerprints.with_sketch(pairs, "b", "whole").select(
+        "a", "b", fingerprints.likeness(F.col("part"), F.col("whole")).alias("likeness"),
+        fingerprints.containment(F.col("part"), F.col("whole")).alias("containment")).collect()
+
+    def shingles(text):
+        words = (text or "").split()
+        return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+    unknown, errors = 0, []
+    for row in found:
+        a, b = shingles(row.a), shingles(row.b)
+        likeness = len(a & b) / len(a | b) if a | b else 1.0
+        containment = len(a & b) / len(a) if a else 1.0
+        if max(len(a), len(b)) < fingerprints.LEAST_KEPT:
+            assert (row.likeness, row.containment) == (likeness, containment)
+        errors.append(row.likeness - likeness)
+        unknown += row.containment is None
+        if row.containment is not None and (len(a) > 60 or containment in (0, 1)):
+            assert abs(row.containment - containment) < 0.2, (len(a), len(b), row)
+        assert row.containment is not None or len(a) < 20 < 1000 < len(b)
+    assert np.abs(errors).max() < 0.16 and np.mean(np.abs(errors)) < 0.03 and unknown < len(rows) / 5
 
 
 def test_licences_are_found_in_any_spelling(spark):
@@ -207,6 +243,36 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert texts.select(language.predict(F.col("text"), none).alias("f")).where("f.lang_pred <> 'und'").count() == 0
 
 
+def test_texts_in_languages_left_out_of_training_are_rejected(spark):
+    """Made-up languages, of which only two are learned; one of the others shares most letters with these.
+
+    Some of the known texts hold keys and numbers, all made up for the test.
+    """
+    rng = random.Random(6)
+    syllables = {"aa": ["ka", "ro", "mi", "tun", "sel"], "bb": ["che", "lü", "wor", "sti", "and"],
+                 "cc": ["mo", "kor", "nit", "la", "sut"], "dd": ["жи", "зна", "мо", "ря", "ле"]}
+
+    def text(lang, words):
+        return " ".join("".join(rng.choice(syllables[lang]) for _ in range(rng.randint(1, 3))) for _ in range(words))
+
+    key = lambda: ' key = "' + "".join(rng.choice("0123456789abcdef") for _ in range(24)) + '" 4111 1111 !!!'
+    known = [(i, text(lang, rng.randint(3, 90)) + (key() if i % 8 == 0 else ""), lang)
+             for i, lang in enumerate(["aa", "bb"] * 150)]
+    model = language.fit(spark.createDataFrame(known, "doc_id long, text string, lang string"))
+    assert 0.01 < model.temperature < 20
+    cases = [(lang, words, text(lang, words)) for lang in syllables for words in (4, 40, 40, 4000)]
+    cases += [("aa", 41, text("aa", 40) + key())]
+    cases += [("mixed", 90, text("aa", 40) + ". " + text("bb", 50))]
+    found = spark.createDataFrame(cases, "lang string, words int, text string").select(
+        "lang", "words", language.predict(F.col("text"), model).alias("f")).select("lang", "words", "f.*").collect()
+    for row in found:
+        if row.lang in ("aa", "bb"):
+            assert row.lang_pred == row.lang and row.score > 0.5, row
+        if row.words > 4:
+            assert (row.known > 0.5) == (row.lang in ("aa", "bb", "mixed")), row
+            assert row.score <= row.known
+
+
 def test_quality_is_learned_and_empty_labels_are_harmless(spark):
     good = made_up_texts(80, seed=8)
     rows = [(i, text if i % 2 else text.upper().replace(" ", "!! "), "clash") for i, text in enumerate(good)]
