@@ -3,6 +3,11 @@
 Each stage reads what the one before it wrote, so a run can be resumed from
 any stage: low-quality documents go, then those in no known language, then
 all but one of each group of near copies; the rest is packed.
+
+Documents without text or letters are in no known language.  Without labels
+every document has the same score, which is enough to stay.  Empty tables
+give an empty result, and columns beyond ``doc_id``, ``text`` and ``lang``
+are handed on as they are.
 """
 
 from __future__ import annotations
@@ -17,8 +22,8 @@ from pointerflow.llm import jobs, language, quality, shingle_join
 from pointerflow.plans.tables import read_table
 from pointerflow.sources.shared import shared_folder
 
-# Least probability of the likeliest language.
-SURE_OF_LANGUAGE = 0.5
+# Least probability that a text is written in any of the known languages.
+KNOWN_LANGUAGE = 0.5
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,11 +33,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents written in one of the languages that the table names, as far as their text tells."""
-    found = language.predict(F.col("text"), language.fit(docs))
-    return docs.withColumn("_language", found).where(
-        (F.col("_language.lang_pred") != language.UNKNOWN) & (F.col("_language.score") >= SURE_OF_LANGUAGE)
-    ).drop("_language")
+    """Documents written in the languages that the table names, as far as their text tells.
+
+    A short text that could be in several of them stays.  If the table
+    names no language, all documents stay.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return docs
+    return docs.where(language.predict(F.col("text"), model)["known"] >= KNOWN_LANGUAGE)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
