@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pointerflow.functions import codec
 from pointerflow.operators import positions
-from tests.helpers import topic
+from tests.helpers import position, topic
 
 # Message values below are made up for the test: valid, partly bad and broken JSON.
 CASES = [
@@ -92,3 +92,9 @@ def test_gesture_encoding_escapes_names(spark):
     df = spark.createDataFrame([('say "hi"\\', 7)], "g string, t bigint")
     b = df.select(codec.encode_gesture_value(F.col("g"), F.col("t")).alias("b")).first()["b"]
     assert json.loads(bytes(b)) == {"type": "gesture", "gesture": 'say "hi"\\', "timestamp": 7}
+
+
+def test_each_message_is_parsed_once(spark):
+    valid = positions.valid_positions(positions.decode_positions(topic(spark, [("d", position(1, 2, 3), 0, 0, 0)])))
+    assert valid._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert [(r["timestamp"], r["x"], r["y"]) for r in valid.collect()] == [(1, 2, 3)]
