@@ -2,7 +2,7 @@ import numpy as np
 from hypothesis import given, settings as hsettings
 from hypothesis import strategies as st
 
-from pointerflow.functions.dtw import TemplateSet, normalise
+from pointerflow.functions.dtw import TemplateSet, banded_table, normalise
 from pointerflow.sources.templates import default_template_set
 
 
@@ -97,3 +97,12 @@ def test_distances_that_matter_are_exact_and_others_are_skipped():
     assert np.array_equal(best.argmin(axis=1), exact.argmin(axis=1)) and np.array_equal(best.min(axis=1), exact.min(axis=1))
     skipped = [plain.compared - t.compared for t in (limited, nearest)]
     assert plain.compared == 340 * 40 and min(skipped) > 500
+
+
+def test_a_band_costs_its_own_cells_only():
+    rng = np.random.default_rng(4)
+    px, py = rng.normal(size=(2, 50, 30)) * 60
+    t = rng.normal(size=(100, 2)) * 60
+    first = np.repeat((2 * np.arange(50) - 2).clip(0)[:, None], 30, axis=1)
+    table, _ = banded_table(px, py, t[:, 0], t[:, 1], first, np.minimum(first + 5, 99))
+    assert table.shape[1] <= 6

@@ -68,3 +68,11 @@ def test_gesture_events_carry_newest_point_time(spark):
     det = gestures.detect(_valid(topic(spark, rows)), tpl.default_template_set())
     ev = sorted((r["offset"], r["type"], r["timestamp"]) for r in gestures.gesture_events(det).collect())
     assert ev == [(49, "gesture", BASE_MS + 490), (50, "gesture", BASE_MS + 500)]
+
+
+def test_approximate_distances_of_full_trajectories_only(spark):
+    rows = [(0, [3] * 50, [3] * 50), (1, [3] * 49, [3] * 49), (2, None, None)]
+    df = spark.createDataFrame(rows, "id int, xs array<int>, ys array<int>").coalesce(1)
+    found = gestures.approx_template_distances(df, tpl.default_template_set()).collect()
+    assert [(r["id"], r["gesture"]) for r in found] == [(0, "circle"), (0, "square"), (0, "zigzag")]
+    assert abs(found[0]["distance"] - 5000) < 1e-6
