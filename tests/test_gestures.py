@@ -70,6 +70,16 @@ def test_gesture_events_carry_newest_point_time(spark):
     assert ev == [(49, "gesture", BASE_MS + 490), (50, "gesture", BASE_MS + 500)]
 
 
+def test_trajectories_of_any_length_are_centred_and_scaled(spark):
+    rows = [(0, [0, 4, 2], [0, 0, 3]), (1, [5, 5], [7, 7]), (2, None, None), (3, [], []), (4, [1, 3, 2], [4, 4, 4])]
+    df = spark.createDataFrame(rows, "id int, xs array<int>, ys array<int>").coalesce(1)
+    normal = gestures.normalize_trajectories(df)
+    assert {r["id"]: (r["px"], r["py"]) for r in normal.collect()} == {
+        0: ([-100, 100, 0], [-50, -50, 100]), 1: ([0, 0], [0, 0]), 2: (None, None), 3: ([], []), 4: ([-100, 100, 0], [0, 0, 0])}
+    plan = normal._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan and plan.count("centred(") == 1
+
+
 def test_approximate_distances_of_full_trajectories_only(spark):
     rows = [(0, [3] * 50, [3] * 50), (1, [3] * 49, [3] * 49), (2, None, None)]
     df = spark.createDataFrame(rows, "id int, xs array<int>, ys array<int>").coalesce(1)
