@@ -149,13 +149,16 @@ class TemplateSet:
         """Distances ``(batch, len(names))`` of normalised trajectories to every template.
 
         Distances above ``limit`` may be infinite instead, and so may those
-        above that of an earlier template if only the nearest one is wanted.
+        above the smallest if only the nearest template is wanted.  Short
+        templates then come first: they cost least, and rule out others.
         """
         out = np.full((px.shape[0], len(self.names)), np.inf)
+        order = sorted(range(len(self.names)), key=lambda t: len(self.points[t])) if nearest_only else range(len(self.names))
         for s in range(0, px.shape[0], BLOCK):
             pxt, pyt = np.ascontiguousarray(px[s:s + BLOCK].T), np.ascontiguousarray(py[s:s + BLOCK].T)
             bound = np.full(pxt.shape[1], limit)
-            for t, points in enumerate(self.points):
+            for t in order:
+                points = self.points[t]
                 bounded = bound.min() < np.inf
                 near = np.flatnonzero(at_least(pxt, pyt, *self._boxes[t]) <= bound) if bounded else np.arange(len(bound))
                 self.compared += len(near)

@@ -85,8 +85,8 @@ def with_scores(valid: DataFrame, templates: TemplateSet, *, size: int = setting
     """Every valid point with the ``extent`` and ``distances`` of its stream's last ``size`` points.
 
     ``distances`` follows the order of ``templates``.  A distance that
-    exceeds ``limit`` may be null, as may one above an earlier template's if
-    only the nearest one is wanted: most of these are ruled out unseen.  Both
+    exceeds ``limit`` may be null, as may any but the smallest if only the
+    nearest template is wanted: most of these are ruled out unseen.  Both
     columns are null for the first ``size - 1`` points of a stream, and
     ``distances`` is null where the extent (largest absolute centred
     coordinate, in pixels) is below ``min_extent``.

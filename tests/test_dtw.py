@@ -99,6 +99,14 @@ def test_distances_that_matter_are_exact_and_others_are_skipped():
     assert plain.compared == 340 * 40 and min(skipped) > 500
 
 
+def test_short_templates_rule_out_long_ones():
+    """Motionless strokes lie nearest to the short template, listed last, which leaves the long one unseen."""
+    far, near = np.full((400, 2), 90.0), np.array([[1.0, 0.0]])
+    tset = TemplateSet(["far", "near"], [far, near])
+    best = tset.score(np.zeros((20, 50)), np.zeros((20, 50)), nearest_only=True)
+    assert (best.argmin(axis=1) == 1).all() and (best[:, 1] == 50).all() and tset.compared == 20
+
+
 def test_a_band_costs_its_own_cells_only():
     rng = np.random.default_rng(4)
     px, py = rng.normal(size=(2, 50, 30)) * 60
