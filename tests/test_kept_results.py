@@ -6,7 +6,7 @@ from pointerflow.plans import labels
 from tests.helpers import BASE_MS, arrival, points
 
 
-@pytest.mark.parametrize("job", [labels.per_gesture_thresholds_job])
+@pytest.mark.parametrize("job", [labels.per_gesture_thresholds_job, labels.tune_detection_threshold_job])
 def test_nothing_stays_cached(spark, tmp_path, job):
     points(spark, "m", [(500, 500)] * 60).write.parquet(f"{tmp_path}/pointer_messages.parquet")
     spark.createDataFrame(
