@@ -11,6 +11,7 @@ from pointerflow.operators import gestures, ordering
 from pointerflow.plans import tables
 from pointerflow.plans.sql_common import DECODED_POSITIONS_CTE
 from pointerflow.sources import templates as tpl
+from pointerflow.sources.shared import keep
 
 _DETECTION_COLUMNS = ["stream", "partition", "offset", "timestamp", "gesture", "distance"]
 
@@ -140,7 +141,7 @@ def publish_gestures_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gesture_episodes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive points detecting the same gesture, collapsed to one episode each."""
-    labelled = tables.reuse(
+    labelled = keep(
         gestures.label_points(tables.ordered_points(spark, data_dir), tpl.default_template_set())
     )
     prev = ordering.with_neighbour(labelled, ["stream"], ["detected"])

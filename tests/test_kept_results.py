@@ -2,11 +2,12 @@
 
 import pytest
 
-from pointerflow.plans import labels
+from pointerflow.plans import gestures, labels
 from tests.helpers import BASE_MS, arrival, points
 
 
-@pytest.mark.parametrize("job", [labels.per_gesture_thresholds_job, labels.tune_detection_threshold_job])
+@pytest.mark.parametrize("job", [labels.per_gesture_thresholds_job, labels.tune_detection_threshold_job,
+                                 gestures.gesture_episodes_job])
 def test_nothing_stays_cached(spark, tmp_path, job):
     points(spark, "m", [(500, 500)] * 60).write.parquet(f"{tmp_path}/pointer_messages.parquet")
     spark.createDataFrame(
