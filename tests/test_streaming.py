@@ -217,3 +217,16 @@ def test_live_gestures_start_at_the_latest_record(spark, split_dump):
     message = '{"type": "gesture", "gesture": "%s", "timestamp": %d}'
     assert sorted((r.src_partition, r.src_offset, bytes(r.value).decode()) for r in found[3]) == sorted(
         (r.partition, r.offset, message % (r.gesture, r.timestamp)) for r in want)
+
+
+@pytest.mark.parametrize("job", [jobs.late_positions])
+def test_micro_batches_are_cached_without_their_messages(spark, monkeypatch, job):
+    folder = tempfile.mkdtemp(prefix="cached-")
+    topic(spark, [("a", position(BASE_MS + 10_000, 1, 2), 0, 0, BASE_MS), ("a", position(BASE_MS, 4, 6), 0, 1, BASE_MS + 1)]) \
+        .write.parquet(f"{folder}/topic")
+    frame, cached = type(spark.range(1)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: (cached.append(df.columns), persist(df, *level))[1])
+    found = job(spark, topic_io.read_topic_stream(spark, f"{folder}/topic"), f"{folder}/checkpoint", f"{folder}/out").collect()
+    assert found[0]["stream"] == "a" and cached
+    assert not any({"key", "value"} & set(columns) for columns in cached)
