@@ -219,7 +219,7 @@ def test_live_gestures_start_at_the_latest_record(spark, split_dump):
         (r.partition, r.offset, message % (r.gesture, r.timestamp)) for r in want)
 
 
-@pytest.mark.parametrize("job", [jobs.late_positions])
+@pytest.mark.parametrize("job", [jobs.late_positions, jobs.snapshots])
 def test_micro_batches_are_cached_without_their_messages(spark, monkeypatch, job):
     folder = tempfile.mkdtemp(prefix="cached-")
     topic(spark, [("a", position(BASE_MS + 10_000, 1, 2), 0, 0, BASE_MS), ("a", position(BASE_MS, 4, 6), 0, 1, BASE_MS + 1)]) \
