@@ -71,6 +71,16 @@ def match_points_to_strokes(strokes: DataFrame, points: DataFrame, *, time_col:
     return sb.join(pb, cond).drop("_b")
 
 
+def with_in_stroke(points: DataFrame, strokes: DataFrame, bucket_ms: int = MATCH_BUCKET_MS) -> DataFrame:
+    """Add ``in_stroke``: whether :func:`match_points_to_strokes` finds a stroke for the point."""
+    times = strokes.select("*", F.explode(F.sequence(F.floor(F.col("start_ms") / bucket_ms), F.floor(F.col("end_ms") / bucket_ms)))
+                           .alias("_b")).groupBy(F.col("device_key").alias("stream"), "_b") \
+        .agg(F.collect_set(F.struct("start_ms", "end_ms")).alias("_strokes"))
+    inside = F.exists("_strokes", lambda s: F.col("timestamp").between(s.start_ms, s.end_ms))
+    return points.withColumn("_b", F.floor(F.col("timestamp") / bucket_ms)).join(times, ["stream", "_b"], "left") \
+        .withColumn("in_stroke", F.coalesce(inside, F.lit(False))).drop("_b", "_strokes")
+
+
 def predicted_per_stroke(strokes: DataFrame, detections: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each stroke with ``predicted``: its most frequent detected gesture, or ``'none'``.
 

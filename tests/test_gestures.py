@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pointerflow.functions.dtw import TemplateSet
 from pointerflow.operators import gestures, positions
@@ -86,3 +87,12 @@ def test_approximate_distances_of_full_trajectories_only(spark):
     found = gestures.approx_template_distances(df, tpl.default_template_set()).collect()
     assert [(r["id"], r["gesture"]) for r in found] == [(0, "circle"), (0, "square"), (0, "zigzag")]
     assert abs(found[0]["distance"] - 5000) < 1e-6
+
+
+def test_only_marked_points_are_scored(spark):
+    valid = _valid(points(spark, "a", [(i * i % 37, i * 5 % 23) for i in range(60)])).withColumn("marked", F.col("offset") > 56)
+    tset = tpl.default_template_set()
+    everywhere = {r["offset"]: r["distances"] for r in gestures.with_scores(valid, tset).collect()}
+    marked = {r["offset"]: r["distances"] for r in gestures.with_scores(valid, tset, where="marked").collect()}
+    assert everywhere[49] and everywhere[56]
+    assert marked == {offset: found if offset > 56 else None for offset, found in everywhere.items()}

@@ -34,3 +34,15 @@ def test_threshold_scores(spark):
     per = {r["gesture"]: (r["threshold"], r["tp"], r["predicted"], r["actual"])
            for r in labels.per_gesture_thresholds(best).collect()}
     assert per == {"circle": (100.0, 1, 1, 1), "zigzag": (400.0, 1, 2, 1)}
+
+
+def test_points_are_marked_where_a_stroke_matches(spark):
+    strokes = spark.createDataFrame([("a", 50_000, 130_000, "circle"), ("a", 60_000, 61_000, "zigzag"), ("b", 5, 5, "circle")],
+                                    "device_key string, start_ms long, end_ms long, label string")
+    points = spark.createDataFrame([(s, t) for s in "abc" for t in (-1, 4, 5, 6, 49_999, 50_000, 60_500, 130_000, 130_001)],
+                                   "stream string, timestamp long")
+    marked = labels.with_in_stroke(points, strokes).collect()
+    matched = {(r["stream"], r["timestamp"]) for r in labels.match_points_to_strokes(strokes, points).collect()}
+    assert len(marked) == 27
+    assert {(r["stream"], r["timestamp"]) for r in marked if r["in_stroke"]} == matched == {
+        ("a", 50_000), ("a", 60_500), ("a", 130_000), ("b", 5)}
