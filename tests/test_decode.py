@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pointerflow.functions import codec
 from pointerflow.operators import positions
-from tests.helpers import position, topic
+from tests.helpers import BASE_MS, position, topic
 
 # Message values below are made up for the test: valid, partly bad and broken JSON.
 CASES = [
@@ -98,3 +98,14 @@ def test_each_message_is_parsed_once(spark):
     valid = positions.valid_positions(positions.decode_positions(topic(spark, [("d", position(1, 2, 3), 0, 0, 0)])))
     assert valid._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
     assert [(r["timestamp"], r["x"], r["y"]) for r in valid.collect()] == [(1, 2, 3)]
+
+
+def test_copies_are_equal_in_every_byte_and_keep_their_values(spark):
+    usual, spaced, more = position(BASE_MS, 1, 2), '{"timestamp":%d,"x":1,"y":2}' % BASE_MS, position(BASE_MS, 1, '2, "z": 3')
+    sent = [("a", usual, 0, 3, 5), ("a", usual, 1, 0, 4), ("a", spaced, 0, 4, 6), ("a", spaced, 0, 5, 7), ("a", more, 0, 6, 8),
+            (None, usual, 1, 7, 9), (None, usual, 2, 1, 9), ("b", usual, 0, 8, 9)]
+    valid = positions.valid_positions(positions.decode_positions(topic(spark, sent)))
+    kept = positions.dedupe_positions(valid)
+    assert sorted(kept.columns) == sorted(valid.columns)
+    assert sorted((r["stream"], bytes(r["value"]).decode(), r["partition"], r["offset"], r["x"], r["y"]) for r in kept.collect()) == sorted([
+        ("a", usual, 1, 0, 1, 2), ("a", spaced, 0, 4, 1, 2), ("a", more, 0, 6, 1, 2), ("p1", usual, 1, 7, 1, 2), ("b", usual, 0, 8, 1, 2)])

@@ -51,3 +51,9 @@ def test_points_are_handed_to_python_once(spark):
     plan = final_plan(gestures.detect_gestures_job(spark, data_dir("sf0.001")))
     assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
     assert not re.search(r"SortMergeJoin \[stream#\d+\]", plan)
+
+
+@pytest.mark.parametrize("job", [activity.dedupe_positions_job])
+def test_retries_are_found_without_shuffling_whole_messages(spark, job):
+    shuffled = re.findall(r" Exchange hashpartitioning\((.*)", final_plan(job(spark, data_dir("sf0.001"))))
+    assert shuffled and not any(re.search(r"\bvalue#", keys) for keys in shuffled)
