@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from pointerflow.plans import activity, gestures
+from pointerflow.plans import activity, gestures, labels
 from tests.compare import data_dir
 
 
@@ -54,7 +54,7 @@ def test_points_are_handed_to_python_once(spark):
 
 
 @pytest.mark.parametrize("job", [activity.dedupe_positions_job, activity.sampling_rate_drift_job, activity.zone_flows_job,
-                                 activity.ingest_quality_report_job])
+                                 activity.ingest_quality_report_job, labels.stroke_segmentation_job])
 def test_retries_are_found_without_shuffling_whole_messages(spark, job):
     shuffled = re.findall(r" Exchange hashpartitioning\((.*)", final_plan(job(spark, data_dir("sf0.001"))))
     assert shuffled and not any(re.search(r"\bvalue#", keys) for keys in shuffled)
