@@ -22,7 +22,9 @@ BLOCK = 1024
 # Diagonals between checks whether trajectories can be given up.
 GIVE_UP_EVERY = 16
 # Boxes around the pieces of a template.
-PIECES = 8
+PIECES = 16
+# Largest coordinate whose distances are first computed in single precision.
+MAX_ROUGH = 1e9
 
 
 def normalise(xs: np.ndarray, ys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,7 +54,7 @@ def dtw_against(pxt: np.ndarray, pyt: np.ndarray, tx: np.ndarray, ty: np.ndarray
     ``i``); ``tx``, ``ty``: ``(m,)``.  Cells on one anti-diagonal
     ``i + j = d`` depend only on the two previous diagonals, so each
     diagonal is one vector step over all its cells and all trajectories.
-    Diagonal ``d`` is stored by ``i``: ``A_d[i] = D[i][d - i]``.  Work
+    All arrays have the same precision.  Diagonal ``d`` is stored by ``i``: ``A_d[i] = D[i][d - i]``.  Work
     arrays are allocated once and reused for every diagonal.
 
     Every warping path crosses one of two neighbouring diagonals.  Once both
@@ -62,11 +64,11 @@ def dtw_against(pxt: np.ndarray, pyt: np.ndarray, tx: np.ndarray, ty: np.ndarray
     n, batch = pxt.shape
     m = len(tx)
     found, rows = np.full(batch, np.inf), np.arange(batch)
-    before2 = np.full((n + 1, batch), np.inf)   # diagonal d - 2
-    before1 = np.full((n + 1, batch), np.inf)   # diagonal d - 1
-    cur = np.empty((n + 1, batch))
+    before2 = np.full((n + 1, batch), np.inf, pxt.dtype)   # diagonal d - 2
+    before1 = np.full((n + 1, batch), np.inf, pxt.dtype)   # diagonal d - 1
+    cur = np.empty_like(before1)
     before2[0] = 0.0                            # D[0][0]
-    cost_buf, dy_buf, best_buf = np.empty((3, min(n, m), batch))
+    cost_buf, dy_buf, best_buf = np.empty((3, min(n, m), batch), pxt.dtype)
     for d in range(2, n + m + 1):
         if bound is not None and d % GIVE_UP_EVERY == 0:
             near = np.minimum(before1.min(axis=0), before2.min(axis=0)) <= bound[rows]
@@ -76,7 +78,7 @@ def dtw_against(pxt: np.ndarray, pyt: np.ndarray, tx: np.ndarray, ty: np.ndarray
                     return found
                 pxt, pyt, before2, before1 = (np.ascontiguousarray(a[:, near]) for a in (pxt, pyt, before2, before1))
                 cur = np.empty_like(before1)
-                cost_buf, dy_buf, best_buf = np.empty((3, min(n, m), len(rows)))
+                cost_buf, dy_buf, best_buf = np.empty((3, min(n, m), len(rows)), pxt.dtype)
         lo, hi = max(1, d - m), min(n, d - 1)   # rows with a cell on this diagonal
         k = hi - lo + 1
         # template points j - 1 = d - i - 1 for i = lo..hi, in that order
@@ -111,12 +113,15 @@ def at_least(pxt: np.ndarray, pyt: np.ndarray, low: np.ndarray, high: np.ndarray
     Every point is warped onto some template point, so it costs at least its
     distance to the nearest box.
     """
-    nearest = np.full(pxt.shape, np.inf)
+    nearest = np.full(pxt.shape, np.inf, pxt.dtype)
+    dx, dy = np.empty((2, *pxt.shape), pxt.dtype)
     for (x0, y0), (x1, y1) in zip(low.T, high.T):
-        dx = np.maximum(np.maximum(x0 - pxt, pxt - x1), 0)
-        dy = np.maximum(np.maximum(y0 - pyt, pyt - y1), 0)
-        np.minimum(nearest, dx * dx + dy * dy, out=nearest)
-    return np.sqrt(nearest).sum(axis=0) * (1 - 1e-9)  # less than any error of rounding
+        np.subtract(pxt, np.clip(pxt, x0, x1, out=dx), out=dx)
+        np.subtract(pyt, np.clip(pyt, y0, y1, out=dy), out=dy)
+        np.multiply(dx, dx, out=dx)
+        np.multiply(dy, dy, out=dy)
+        np.minimum(nearest, np.add(dx, dy, out=dx), out=nearest)
+    return np.sqrt(nearest).sum(axis=0, dtype=np.float64)
 
 
 class TemplateSet:
@@ -149,26 +154,53 @@ class TemplateSet:
         """Distances ``(batch, len(names))`` of normalised trajectories to every template.
 
         Distances above ``limit`` may be infinite instead, and so may those
-        above the smallest if only the nearest template is wanted.  Short
-        templates then come first: they cost least, and rule out others.
+        above the smallest if only the nearest template is wanted.
         """
         out = np.full((px.shape[0], len(self.names)), np.inf)
-        order = sorted(range(len(self.names)), key=lambda t: len(self.points[t])) if nearest_only else range(len(self.names))
-        for s in range(0, px.shape[0], BLOCK):
-            pxt, pyt = np.ascontiguousarray(px[s:s + BLOCK].T), np.ascontiguousarray(py[s:s + BLOCK].T)
-            bound = np.full(pxt.shape[1], limit)
-            for t in order:
-                points = self.points[t]
-                bounded = bound.min() < np.inf
-                near = np.flatnonzero(at_least(pxt, pyt, *self._boxes[t]) <= bound) if bounded else np.arange(len(bound))
-                self.compared += len(near)
+        bounded = nearest_only or limit < np.inf
+        block = 2 * BLOCK if bounded else BLOCK  # single precision takes half the room
+        for s in range(0, px.shape[0], block):
+            pxt, pyt = np.ascontiguousarray(px[s:s + block].T), np.ascontiguousarray(py[s:s + block].T)
+            if bounded:
+                wanted = self._within_reach(pxt, pyt, limit, nearest_only)
+            else:
+                wanted = np.ones((pxt.shape[1], len(self.names)), bool)
+                self.compared += wanted.size
+            for t, points in enumerate(self.points):
+                near = np.flatnonzero(wanted[:, t])
                 if len(near):
-                    out[s + near, t] = dtw_against(pxt[:, near], pyt[:, near], points[:, 0], points[:, 1],
-                                                   bound[near] if bounded else None)
-                if nearest_only:
-                    bound = np.minimum(bound, out[s:s + BLOCK, t])
+                    out[s + near, t] = dtw_against(pxt[:, near], pyt[:, near], points[:, 0], points[:, 1])
         return out
 
+    def _within_reach(self, pxt: np.ndarray, pyt: np.ndarray, limit: float, nearest_only: bool) -> np.ndarray:
+        """Mark the pairs ``(batch, len(names))`` whose exact distance may be wanted.
+
+        Distances are first computed in single precision, which takes about
+        half the time, and count with the largest error that this can make.
+        Short templates come first: they cost least, and rule out others.
+        """
+        largest = max(np.abs(pxt).max(), np.abs(pyt).max(), *(np.abs(p).max() for p in self.points))
+        kind = np.float32 if largest <= MAX_ROUGH else np.float64
+        pxt, pyt = pxt.astype(kind), pyt.astype(kind)
+        least = np.full((pxt.shape[1], len(self.names)), np.inf)
+        bound = np.full(pxt.shape[1], float(limit))
+        for t in sorted(range(len(self.names)), key=lambda t: len(self.points[t])):
+            points = self.points[t].astype(kind)
+            # A path has fewer steps than this. Each adds the rounding of a point distance and of the sum so far.
+            rounding = (len(pxt) + len(points)) * float(np.finfo(kind).eps)
+            fixed = rounding * 16 * largest
+            reach = bound * (1 + rounding) + fixed
+            near = np.arange(len(bound))
+            if reach.min() < np.inf:
+                near = np.flatnonzero(at_least(pxt, pyt, *(b.astype(kind) for b in self._boxes[t])) <= reach)
+            self.compared += len(near)
+            if len(near):
+                rough = dtw_against(pxt[:, near], pyt[:, near], points[:, 0], points[:, 1], reach[near])
+                least[near, t] = rough * (1 - rounding) - fixed
+                if nearest_only:
+                    bound[near] = np.minimum(bound[near], rough * (1 + rounding) + fixed)
+        return least <= bound[:, None]
+
 
 def dtw_table(pxt: np.ndarray, pyt: np.ndarray, tx: np.ndarray, ty: np.ndarray) -> np.ndarray:
     """The whole DTW table of a batch against one template, by anti-diagonals.

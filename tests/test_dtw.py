@@ -2,6 +2,7 @@ import numpy as np
 from hypothesis import given, settings as hsettings
 from hypothesis import strategies as st
 
+from pointerflow.functions import dtw
 from pointerflow.functions.dtw import TemplateSet, banded_table, normalise
 from pointerflow.sources.templates import default_template_set
 
@@ -107,6 +108,30 @@ def test_short_templates_rule_out_long_ones():
     assert (best.argmin(axis=1) == 1).all() and (best[:, 1] == 50).all() and tset.compared == 20
 
 
+def test_only_distances_that_matter_are_computed_in_double_precision(monkeypatch):
+    """Made-up strokes: single precision rules out templates, even if they differ by less than its rounding."""
+    rng = np.random.default_rng(5)
+    walks = np.cumsum(rng.standard_normal((300, 50, 2)), axis=1)
+    px, py, _ = normalise(walks[..., 0], walks[..., 1])
+    shapes = np.stack([px[:12], py[:12]], axis=2)
+    tset = TemplateSet([f"t{i}" for i in range(24)], [*(shapes + 1e-9), *shapes])
+    exact = tset.score(px, py)
+    pairs = {np.float32: 0, np.float64: 0}
+    compute = dtw.dtw_against
+
+    def counted(pxt, *rest):
+        pairs[pxt.dtype.type] += pxt.shape[1]
+        return compute(pxt, *rest)
+
+    monkeypatch.setattr(dtw, "dtw_against", counted)
+    for limit in (1000, np.inf):
+        best = tset.score(px, py, limit=limit, nearest_only=True)
+        found = exact.min(axis=1) <= limit
+        assert np.array_equal(best.min(axis=1)[found], exact.min(axis=1)[found])
+        assert np.array_equal(best.argmin(axis=1)[found], exact.argmin(axis=1)[found])
+    assert 0 < pairs[np.float64] < 300 * 5 < pairs[np.float32]
+
+
 def test_a_band_costs_its_own_cells_only():
     rng = np.random.default_rng(4)
     px, py = rng.normal(size=(2, 50, 30)) * 60
