@@ -25,7 +25,7 @@ more than ``settings.CHUNK_TARGET_ROWS`` rows is cut into finer ones (see
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -240,6 +240,48 @@ def with_run_start(
         "_local", "_carry", "_edge_row", *([] if given else [CHUNK]))
 
 
+def runs(
+    df: DataFrame,
+    keys: Sequence[str],
+    is_start: str,
+    totals: Mapping[str, tuple[Callable[..., Column], Column | str]],
+    *,
+    first: Sequence[str] = (),
+    last: Sequence[str] = (),
+    order: Sequence[str] = settings.ARRIVAL_ORDER,
+    chunk_seconds: int | None = None,
+) -> DataFrame:
+    """One row per run, with ``totals``, ``first_<c>`` and ``last_<c>``: values of its first and last row.
+
+    ``is_start`` is a boolean column that is true on the first row of each
+    run; rows before a key's first start are left out.  ``totals`` names
+    pairs of a function (``F.sum``, ``F.min`` or ``F.max``) and a column.
+    A run is summed up within each chunk.  Only those that reach a chunk's
+    edge, at most two per chunk, are put together afterwards.
+    """
+    keys, order = list(keys), list(order)
+    data = df if CHUNK in df.columns else with_chunks(df, keys, order[0], chunk_seconds)
+    ordered = Window.partitionBy(*keys, CHUNK).orderBy(*_order(order))
+    start = F.when(F.col(is_start), F.struct(*order, *[c for c in first if c not in order]))
+    marked = data.withColumns({
+        "_run": F.last(start, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
+        "_ends": F.coalesce(F.lead(is_start).over(ordered), F.lit(True)),
+        "_edge_row": F.lead(F.lit(1)).over(ordered).isNull(),
+    })
+    parts = marked.groupBy(*keys, CHUNK, "_run").agg(
+        F.max("_edge_row").alias("_last_run"),
+        *[f(c).alias(name) for name, (f, c) in totals.items()],
+        *[F.max(F.when(F.col("_ends"), F.col(c))).alias("last_" + c) for c in last])
+
+    whole = F.col("_run").isNotNull() & ~F.col("_last_run")
+    earlier = Window.partitionBy(*keys).orderBy(F.col(CHUNK), F.col("_run").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    joined = parts.where(~whole).withColumn("_run", F.last("_run", ignorenulls=True).over(earlier)).where("_run is not null") \
+        .groupBy(*keys, "_run").agg(*[f(name).alias(name) for name, (f, _) in totals.items()],
+                                    *[F.max_by("last_" + c, CHUNK).alias("last_" + c) for c in last])
+    found = parts.where(whole).select(joined.columns).unionByName(joined)
+    return found.withColumns({"first_" + c: F.col("_run")[c] for c in first}).drop("_run")
+
+
 def numbered(names: DataFrame, by: str, out: str) -> DataFrame:
     """Add ``out``, the number of rows with a smaller ``by`` (unique, of any type), without one task sorting all rows."""
     ranged = keep(names.repartitionByRange(by).withColumn("_range", F.spark_partition_id()))

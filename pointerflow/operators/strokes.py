@@ -41,12 +41,10 @@ def segment(points: DataFrame, pause_ms: int = PAUSE_MS) -> DataFrame:
     # Times may lie so far apart that their difference exceeds 64 bits.
     goes_on = F.coalesce(F.try_subtract("timestamp", "prev_timestamp") < pause_ms, F.lit(False))
     step = F.when(~F.col("_starts"), geometry.euclidean("prev_x", "prev_y", "x", "y"))
-    runs = ordering.with_run_start(steps.withColumn("_starts", ~goes_on).withColumn("_step", step), ["stream"], "_starts",
-                                   order=EVENT_ORDER)
-    return runs.groupBy("stream", "run_start").agg(
-        F.min("timestamp").alias("start_ms"), F.max("timestamp").alias("end_ms"),
-        F.count(F.lit(1)).alias("n_points"), F.sum("_step").alias("distance"),
-    ).where("n_points > 1").drop("run_start")
+    totals = {"start_ms": (F.min, "timestamp"), "end_ms": (F.max, "timestamp"), "n_points": (F.sum, F.lit(1)),
+              "distance": (F.sum, "_step")}
+    return ordering.runs(steps.withColumn("_starts", ~goes_on).withColumn("_step", step), ["stream"], "_starts", totals,
+                         order=EVENT_ORDER).where("n_points > 1")
 
 
 def shapes(strokes: DataFrame, valid: DataFrame, length: int = 50) -> DataFrame:

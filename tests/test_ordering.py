@@ -127,3 +127,15 @@ def test_bursting_streams_get_finer_chunks(rows, chunk_target):
     sizes = chunks.groupby(["stream", "_chunk"]).size()
     assert chunks.groupby("stream")["_chunk"].apply(lambda c: c.is_monotonic_increasing).all() and len(chunks) == len(pdf)
     assert chunk_target is None or sizes.max() <= 3 * int(chunk_target)
+
+
+def test_runs_are_put_together_across_chunks(spark):
+    """Runs within a chunk, over an edge and over several chunks; rows before the first start belong to none."""
+    rows = [("a", 0, False), ("a", 1, True), ("a", 2, False), ("a", 11, False), ("a", 12, True), ("a", 13, True),
+            ("a", 25, False), ("a", 47, False), ("b", 30, True), ("c", 5, True), ("c", 6, True), ("c", 7, True), ("c", 18, False)]
+    points = spark.createDataFrame(rows, "stream string, t int, s boolean").withColumn("_chunk", F.floor(F.col("t") / 10))
+    got = ordering.runs(points, ["stream"], "s", {"n": (F.sum, F.lit(1)), "low": (F.min, "t"), "high": (F.max, "t")},
+                        first=["t"], last=["t"], order=["t"])
+    found = sorted(tuple(r) for r in got.select("stream", "first_t", "last_t", "n", "low", "high").collect())
+    assert found == [("a", 1, 11, 3, 1, 11), ("a", 12, 12, 1, 12, 12), ("a", 13, 47, 3, 13, 47), ("b", 30, 30, 1, 30, 30),
+                     ("c", 5, 5, 1, 5, 5), ("c", 6, 6, 1, 6, 6), ("c", 7, 18, 2, 7, 18)]

@@ -47,6 +47,15 @@ def test_points_are_read_once_and_shuffled_once_to_find_neighbours(spark):
     assert "Join" not in plan
 
 
+@pytest.mark.parametrize("job, steps", [(labels.stroke_segmentation_job, 3)])
+def test_runs_are_found_without_shuffling_points_twice_for_one_step(spark, job, steps):
+    plan = final_plan(job(spark, data_dir("sf0.001")))
+    # A plan shows what is read twice twice, under the same number.
+    by_chunk = {number for line in plan.splitlines() if "ReusedExchange" not in line
+                for number in re.findall(r" Exchange hashpartitioning\(stream#\d+, _chunk.*plan_id=(\d+)", line)}
+    assert len(by_chunk) == steps and "Join" not in plan
+
+
 def test_points_are_handed_to_python_once(spark):
     plan = final_plan(gestures.detect_gestures_job(spark, data_dir("sf0.001")))
     assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
