@@ -59,27 +59,11 @@ def idle_periods(valid: DataFrame, min_points: int = 50,
         "_is_start",
         F.col("prev_x").isNull() | (F.col("prev_x") != F.col("x")) | (F.col("prev_y") != F.col("y")),
     )
-    runs = ordering.with_run_start(starts, ["stream"], "_is_start", chunk_seconds=chunk_seconds)
-    order = F.struct(*positions.ORDER_KEY)
-    return (
-        runs.groupBy("stream", "run_start")
-        .agg(
-            F.count(F.lit(1)).alias("n_points"),
-            F.min_by(F.struct("partition", "offset", "x", "y", "timestamp"), order).alias("_first"),
-            F.max_by(F.col("timestamp"), order).alias("end_ts"),
-        )
-        .where(F.col("n_points") >= min_points)
-        .select(
-            F.col("_first.partition").alias("first_partition"),
-            F.col("_first.offset").alias("first_offset"),
-            "stream",
-            F.col("_first.x").alias("x"),
-            F.col("_first.y").alias("y"),
-            "n_points",
-            F.col("_first.timestamp").alias("start_ts"),
-            "end_ts",
-        )
-    )
+    runs = ordering.runs(starts, ["stream"], "_is_start", {"n_points": (F.sum, F.lit(1))}, last=["timestamp"],
+                         first=["partition", "offset", "x", "y", "timestamp"], chunk_seconds=chunk_seconds)
+    return runs.where(F.col("n_points") >= min_points).select(
+        "first_partition", "first_offset", "stream", F.col("first_x").alias("x"), F.col("first_y").alias("y"), "n_points",
+        F.col("first_timestamp").alias("start_ts"), F.col("last_timestamp").alias("end_ts"))
 
 
 def trajectory(valid: DataFrame, bucket_ms: int = timeconv.MS_PER_MINUTE) -> DataFrame:
@@ -123,26 +107,11 @@ def sessions(valid: DataFrame, max_gap_ms: int = 30_000,
         "_is_start",
         F.col("prev_timestamp").isNull() | (F.col("timestamp") - F.col("prev_timestamp") > max_gap_ms),
     ).withColumn("_inner_step", F.when(~F.col("_is_start"), F.col("step")))
-    runs = ordering.with_run_start(starts, ["stream"], "_is_start", chunk_seconds=chunk_seconds)
-    order = F.struct(*positions.ORDER_KEY)
-    return (
-        runs.groupBy("stream", "run_start")
-        .agg(
-            F.min_by(F.struct("partition", "offset", "timestamp"), order).alias("_first"),
-            F.max_by("timestamp", order).alias("end_ts"),
-            F.count(F.lit(1)).alias("n_points"),
-            F.sum(F.coalesce("_inner_step", F.lit(0.0))).alias("distance"),
-        )
-        .select(
-            F.col("_first.partition").alias("first_partition"),
-            F.col("_first.offset").alias("first_offset"),
-            "stream",
-            F.col("_first.timestamp").alias("start_ts"),
-            "end_ts",
-            "n_points",
-            "distance",
-        )
-    )
+    totals = {"n_points": (F.sum, F.lit(1)), "distance": (F.sum, F.coalesce("_inner_step", F.lit(0.0)))}
+    runs = ordering.runs(starts, ["stream"], "_is_start", totals, first=["partition", "offset", "timestamp"],
+                         last=["timestamp"], chunk_seconds=chunk_seconds)
+    return runs.select("first_partition", "first_offset", "stream", F.col("first_timestamp").alias("start_ts"),
+                       F.col("last_timestamp").alias("end_ts"), "n_points", "distance")
 
 
 # Width of the slices of event time that zone crossings are found in: 2**16 ms, about a minute.
