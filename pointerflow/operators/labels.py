@@ -50,25 +50,32 @@ def clean_labels(labels: DataFrame) -> DataFrame:
     )
 
 
+def time_bucket(time_ms: str, bucket_ms: int = MATCH_BUCKET_MS) -> Column:
+    """Number of the time bucket of an event time."""
+    return F.floor(F.col(time_ms) / bucket_ms)
+
+
 def match_points_to_strokes(strokes: DataFrame, points: DataFrame, *, time_col: str = "timestamp",
                             stream_col: str = "stream",
-                            bucket_ms: int = MATCH_BUCKET_MS) -> DataFrame:
+                            bucket_ms: int = MATCH_BUCKET_MS, bucket: str | None = None) -> DataFrame:
     """Pairs of stroke and point where the point's stream is the stroke's device and its time is inside.
 
     An interval join: each stroke is listed under every time bucket it
     overlaps and each point under its own bucket, so the equi-join on
-    (device, bucket) only pairs a point with the strokes near it.
+    (device, bucket) only pairs a point with the strokes near it.  ``bucket``
+    names a column for the bucket in which they met.
     """
     sb = strokes.withColumn(
-        "_b", F.explode(F.sequence(F.floor(F.col("start_ms") / bucket_ms), F.floor(F.col("end_ms") / bucket_ms)))
+        "_b", F.explode(F.sequence(time_bucket("start_ms", bucket_ms), time_bucket("end_ms", bucket_ms)))
     ).alias("s")
-    pb = points.withColumn("_b", F.floor(F.col(time_col) / bucket_ms)).alias("p")
+    pb = points.withColumn("_b", time_bucket(time_col, bucket_ms)).alias("p")
     cond = (
         (F.col("s.device_key") == F.col("p." + stream_col))
         & (F.col("s._b") == F.col("p._b"))
         & F.col("p." + time_col).between(F.col("s.start_ms"), F.col("s.end_ms"))
     )
-    return sb.join(pb, cond).drop("_b")
+    pairs = sb.join(pb, cond)
+    return (pairs if bucket is None else pairs.withColumn(bucket, F.col("s._b"))).drop("_b")
 
 
 def with_in_stroke(points: DataFrame, strokes: DataFrame, bucket_ms: int = MATCH_BUCKET_MS) -> DataFrame:

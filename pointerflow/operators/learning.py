@@ -36,13 +36,24 @@ _SHAPE = T.StructType([
 
 
 def stroke_points(strokes: DataFrame, valid: DataFrame) -> DataFrame:
-    """Each stroke with ``xs`` and ``ys``: its device's valid points inside it, in arrival order."""
+    """Each stroke with ``xs`` and ``ys``: its device's valid points inside it, in arrival order.
+
+    Points are gathered where they met their stroke, within a time bucket.
+    Only strokes that reach into another bucket are put together afterwards.
+    """
     pairs = labels.match_points_to_strokes(
-        strokes, valid.select("stream", "timestamp", "arrival", "partition", "offset", "x", "y")
+        strokes, valid.select("stream", "timestamp", "arrival", "partition", "offset", "x", "y"), bucket="_bucket"
     )
-    pts = F.array_sort(F.collect_list(F.struct("arrival", "partition", "offset", "x", "y")))
-    return pairs.groupBy(*labels.STROKE, "label").agg(pts.alias("_p")).select(
-        *labels.STROKE, "label", F.col("_p.x").alias("xs"), F.col("_p.y").alias("ys")
+    stroke, order = [*labels.STROKE, "label"], ["arrival", "partition", "offset", "x", "y"]
+    parts = pairs.groupBy("device_key", "_bucket", "start_ms", "end_ms", "label").agg(
+        F.collect_list(F.struct(*order)).alias("_p"))
+    whole = labels.time_bucket("start_ms") == labels.time_bucket("end_ms")
+    # An array for each field takes less room on the way than one of structs.
+    fields = F.struct(*[F.col(f"_p.{c}").alias(c) for c in order])
+    joined = parts.where(~whole).withColumn("_p", fields).groupBy(*stroke).agg(F.flatten(F.transform(
+        F.collect_list("_p"), lambda p: F.arrays_zip(*[p[c].alias(c) for c in order]))).alias("_p"))
+    return parts.where(whole).select(*stroke, "_p").unionByName(joined).withColumn("_p", F.array_sort("_p")).select(
+        *stroke, F.col("_p.x").alias("xs"), F.col("_p.y").alias("ys")
     )
 
 
@@ -63,6 +74,12 @@ def shape_udf(length: int):
     return shape
 
 
+def shapes(strokes: DataFrame, valid: DataFrame, length: int = 50) -> DataFrame:
+    """``strokes`` (device_key, start_ms, end_ms, label) with their points ``px, py`` scaled to one size."""
+    return stroke_points(strokes, valid).withColumn("_s", shape_udf(length)("xs", "ys")).select(
+        *labels.STROKE, "label", "_s.px", "_s.py")
+
+
 @F.pandas_udf(T.StructType([T.StructField(name, T.ArrayType(T.DoubleType())) for name in ("sx", "sy", "n")]))
 def aligned(label: pd.Series, px: pd.Series, py: pd.Series, average_x: pd.Series, average_y: pd.Series) -> pd.DataFrame:
     """Sums of a stroke's points warped onto each point of its gesture's average, and their number."""
@@ -89,12 +106,12 @@ def learn_templates(strokes: DataFrame, valid: DataFrame, *, length: int = 50,
     ``y`` and ``n_strokes``, the number of strokes averaged.
     """
     named = strokes.where(F.col("label") != F.lit("none"))
-    shaped = (
-        stroke_points(named, valid)
-        .withColumn("_s", shape_udf(length)(F.col("xs"), F.col("ys")))
-        .select("label", F.col("_s.px").alias("px"), F.col("_s.py").alias("py"))
-    )
-    shaped = keep(shaped)
+    return templates_of(keep(shapes(named, valid, length)), rounds=rounds)
+
+
+def templates_of(shaped: DataFrame, *, rounds: int = 5) -> DataFrame:
+    """The template table of :func:`learn_templates`, from the :func:`shapes` of labelled strokes."""
+    shaped = shaped.where(F.col("label") != F.lit("none")).select("label", "px", "py")
     found = averages(
         shaped.select("label", F.posexplode(F.arrays_zip("px", "py")).alias("i", "p"))
         .groupBy("label", "i")

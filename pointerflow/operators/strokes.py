@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointerflow.functions import geometry
@@ -31,27 +31,62 @@ def segment(points: DataFrame, pause_ms: int = PAUSE_MS) -> DataFrame:
     stroke is a run of at least two other points, each less than ``pause_ms``
     after the one before, so standing still and sending nothing both end it.
     """
-    columns = ["stream", "timestamp", "partition", "offset", "x", "y"]
-    ordered = ordering.with_event_chunks(points.select(*columns))
-    placed = ordering.with_neighbour(ordered, ["stream"], ["x", "y"], order=EVENT_ORDER)
-    still = F.coalesce((F.col("x") == F.col("prev_x")) & (F.col("y") == F.col("prev_y")), F.lit(False))
-    moving = placed.where(~still).select(*columns, ordering.CHUNK)
+    parts = _parts(ordering.with_event_chunks(points.select("stream", *EVENT_ORDER, "x", "y")), pause_ms)
+    whole = (F.col("_place") > 2) & ~F.col("_closes")
+    columns = ["stream", "start_ms", "end_ms", "n_points", "distance"]
 
-    steps = ordering.with_neighbour(moving, ["stream"], ["timestamp", "x", "y"], order=EVENT_ORDER)
+    # What lies at a chunk's edges, at most three parts, is put together with that of other chunks.
+    by_time = Window.partitionBy("stream").orderBy(ordering.CHUNK, "_run")
+    opens = F.col("_place") == 1
+    edges = parts.where(~whole).withColumns({"_prev_x": F.lag("_last_x").over(by_time), "_prev_y": F.lag("_last_y").over(by_time)})
+    moved = edges.where(~(opens & _same_place("_prev_x", "_prev_y", "_first_x", "_first_y"))).withColumns({
+        "_step": F.when(opens, geometry.euclidean("_prev_x", "_prev_y", "_first_x", "_first_y")).otherwise(F.col("_step")),
+        "_goes_on": (F.col("_place") <= 2) & _soon_after("start_ms", F.lag("end_ms").over(by_time), pause_ms)})
+    joined = moved.withColumn("_run", F.last(F.when(~F.col("_goes_on"), F.col("_run")), ignorenulls=True).over(
+        by_time.rowsBetween(Window.unboundedPreceding, 0))).groupBy("stream", "_run").agg(
+        F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("n_points").alias("n_points"),
+        F.sum(F.coalesce("distance", F.lit(0.0)) + F.when(F.col("_goes_on"), F.col("_step")).otherwise(0.0)).alias("distance"))
+    return parts.where(whole).select(columns).unionByName(joined.select(columns)).where("n_points > 1")
+
+
+def _same_place(x0: str, y0: str, x1: str, y1: str) -> Column:
+    return F.coalesce((F.col(x0) == F.col(x1)) & (F.col(y0) == F.col(y1)), F.lit(False))
+
+
+def _soon_after(time_ms: str, before_ms: Column, pause_ms: int) -> Column:
     # Times may lie so far apart that their difference exceeds 64 bits.
-    goes_on = F.coalesce(F.try_subtract("timestamp", "prev_timestamp") < pause_ms, F.lit(False))
-    step = F.when(~F.col("_starts"), geometry.euclidean("prev_x", "prev_y", "x", "y"))
-    totals = {"start_ms": (F.min, "timestamp"), "end_ms": (F.max, "timestamp"), "n_points": (F.sum, F.lit(1)),
-              "distance": (F.sum, "_step")}
-    return ordering.runs(steps.withColumn("_starts", ~goes_on).withColumn("_step", step), ["stream"], "_starts", totals,
-                         order=EVENT_ORDER).where("n_points > 1")
+    return F.coalesce(F.try_subtract(F.col(time_ms), before_ms) < pause_ms, F.lit(False))
+
 
+def _parts(points: DataFrame, pause_ms: int) -> DataFrame:
+    """Strokes as far as each chunk alone shows them, so that its points are shuffled once.
 
-def shapes(strokes: DataFrame, valid: DataFrame, length: int = 50) -> DataFrame:
-    """``strokes`` (device_key, start_ms, end_ms, label) that move, with their points ``px, py`` scaled to one size."""
-    found = learning.stroke_points(strokes, valid).withColumn("_s", learning.shape_udf(length)("xs", "ys"))
-    return found.select(*labels.STROKE, "label", "_s.px", "_s.py").where(F.exists("px", lambda v: v != 0) | F.exists(
-        "py", lambda v: v != 0))
+    Only earlier chunks tell whether a chunk's first point moves, and so
+    whether the next that does goes on from it: each of the two opens a part.
+    ``_place`` numbers the point that opens a part, ``_step`` leads to it, and
+    ``_closes`` marks the chunk's last part.
+    """
+    part = ["stream", ordering.CHUNK]
+    ordered = Window.partitionBy(*part).orderBy(*EVENT_ORDER)
+    placed = points.withColumns({"_opens": F.row_number().over(ordered) == 1, "_prev_x": F.lag("x").over(ordered),
+                                 "_prev_y": F.lag("y").over(ordered)})
+    moving = placed.where(F.col("_opens") | ~_same_place("_prev_x", "_prev_y", "x", "y")).withColumns({
+        "_place": F.row_number().over(ordered), "_last": F.lead(F.lit(1)).over(ordered).isNull(),
+        "_starts": ~_soon_after("timestamp", F.lag("timestamp").over(ordered), pause_ms)})
+    starts = F.col("_starts") | (F.col("_place") <= 2)
+    step = geometry.euclidean("_prev_x", "_prev_y", "x", "y")
+    run = F.last(F.when(starts, F.struct(*EVENT_ORDER)), ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    return moving.withColumn("_run", run).groupBy(*part, "_run").agg(
+        F.min("timestamp").alias("start_ms"), F.max("timestamp").alias("end_ms"), F.count(F.lit(1)).alias("n_points"),
+        F.sum(F.when(~starts, step)).alias("distance"), F.max(F.when(starts, step)).alias("_step"),
+        F.min("_place").alias("_place"), F.max("_last").alias("_closes"),
+        *[F.max(F.when(F.col("_opens"), F.col(c))).alias("_first_" + c) for c in "xy"],
+        *[F.max(F.when(F.col("_last"), F.col(c))).alias("_last_" + c) for c in "xy"])
+
+
+def moving(shaped: DataFrame) -> DataFrame:
+    """Shapes (px, py) of strokes whose points aren't all in one place."""
+    return shaped.where(F.exists("px", lambda v: v != 0) | F.exists("py", lambda v: v != 0))
 
 
 def template_distances(names: list[str], priorities: list[int], points: list[np.ndarray]):
@@ -98,12 +133,15 @@ def label(strokes: DataFrame, labelled: DataFrame, valid: DataFrame) -> DataFram
     distance at which each still counts; other strokes are ``'none'``.
     ``distance`` is that to the nearest template, null if there is none.
     """
-    templates = keep(learning.learn_templates(labelled, valid))
-    known = with_nearest(shapes(labelled, valid), templates)
+    # One search finds the points of both kinds; strokes to be named have no label yet.
+    unknown = strokes.select(F.col("stream").alias("device_key"), "start_ms", "end_ms", F.lit(None).cast("string").alias("label"))
+    shaped = keep(learning.shapes(labelled.select(*labels.STROKE, "label").where("label is not null").unionByName(unknown), valid))
+    examples = shaped.where("label is not null")
+    templates = keep(learning.templates_of(examples))
+    known = with_nearest(moving(examples), templates)
     limits = labels.per_gesture_thresholds(keep(known.where("best_distance is not null"))).select(
         F.col("gesture").alias("best_gesture"), "threshold")
-    unknown = strokes.select(F.col("stream").alias("device_key"), "start_ms", "end_ms", F.lit("").alias("label"))
-    found = with_nearest(shapes(unknown, valid), templates).join(limits, "best_gesture", "left")
+    found = with_nearest(moving(shaped.where("label is null")), templates).join(limits, "best_gesture", "left")
     near = F.col("best_distance") <= F.col("threshold") + ROUNDING
     return unknown.drop("label").join(found, list(labels.STROKE), "left").select(
         F.col("device_key").alias("stream"), "start_ms", "end_ms",

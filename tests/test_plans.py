@@ -47,7 +47,7 @@ def test_points_are_read_once_and_shuffled_once_to_find_neighbours(spark):
     assert "Join" not in plan
 
 
-@pytest.mark.parametrize("job, steps", [(labels.stroke_segmentation_job, 3), (activity.pointer_sessions_job, 2)])
+@pytest.mark.parametrize("job, steps", [(labels.stroke_segmentation_job, 1), (activity.pointer_sessions_job, 2)])
 def test_runs_are_found_without_shuffling_points_twice_for_one_step(spark, job, steps):
     plan = final_plan(job(spark, data_dir("sf0.001")))
     # A plan shows what is read twice twice, under the same number.

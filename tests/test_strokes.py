@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pointerflow.functions.dtw import TemplateSet
-from pointerflow.operators import labels, positions, stats, strokes
+from pointerflow.operators import labels, learning, positions, stats, strokes
 from tests.helpers import BASE_MS, position, topic
 
 BEST = "device_key string, start_ms bigint, end_ms bigint, label string, best_gesture string, best_distance double"
@@ -32,6 +32,41 @@ def test_pauses_and_standing_still_end_a_stroke(spark):
     assert found == {("d", 0, 399, 3, 9.0), ("d", 699, 999, 3, 2.0), ("d", 5000, 5299, 2, 1.0)}
 
 
+def test_strokes_across_slices_of_event_time_equal_those_of_one_pass(spark):
+    rng, slice_ms = random.Random(3), 1 << 16
+    samples = []
+    for device in range(12):
+        t, x = BASE_MS, 0
+        for _ in range(150):
+            t += rng.choice([50, 299, 300, slice_ms - 200, slice_ms, 2 * slice_ms] if device % 2 else [0, 200, 290, 20_000])
+            x += rng.choice([0, 0, 1, 2])
+            samples.append((f"d{device}", t, x, 0))
+    expected = set()
+    for device in {s[0] for s in samples}:
+        own = [s for s in samples if s[0] == device]
+        moves = [b for a, b in zip([None, *own], own) if a is None or a[2] != b[2]]
+        runs = []
+        for a, b in zip([None, *moves], moves):
+            if a is None or b[1] - a[1] >= 300:
+                runs.append([])
+            runs[-1].append(b)
+        expected |= {(device, r[0][1], r[-1][1], len(r), float(r[-1][2] - r[0][2])) for r in runs if len(r) > 1}
+    found = [tuple(r) for r in strokes.segment(decoded(spark, samples)).select(
+        "stream", "start_ms", "end_ms", "n_points", "distance").collect()]
+    assert len(found) == len(expected) > 100 and set(found) == expected
+
+
+def test_points_of_a_stroke_that_lasts_minutes(spark):
+    times = [BASE_MS + 7_000 * i for i in range(40)]
+    points = decoded(spark, [("d", t, i, -i) for i, t in enumerate(times)][::-1])
+    table = spark.createDataFrame([("d", times[0], times[-1], "a"), ("d", times[1], times[2], "b"), ("d", times[9], times[30], None)],
+                                  "device_key string, start_ms bigint, end_ms bigint, label string")
+    found = learning.stroke_points(table, points)
+    assert {(r.label, tuple(r.xs), tuple(r.ys)) for r in found.collect()} == {
+        (label, tuple(xs), tuple(-x for x in xs)) for label, xs in (
+            ("a", range(39, -1, -1)), ("b", (2, 1)), (None, range(30, 8, -1)))}
+
+
 def test_the_nearest_of_many_templates(spark, monkeypatch):
     monkeypatch.setattr(strokes, "TEMPLATES_AT_ONCE", 3)
     rng = np.random.default_rng(5)
